@@ -220,7 +220,11 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
     for i, j in pairs:
         n = F.col(f"n_{i}_{j}")
         den = F.col(f"sx_{i}_{j}") * F.col(f"sy_{i}_{j}")
-        r = F.when((n >= 2) & (den > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"cv_{i}_{j}") / den)))
+        ok = (n >= 2) & (den > 0)
+        if i == j:
+            r = F.when(ok, F.lit(1.0))
+        else:
+            r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"cv_{i}_{j}") / den)))
         entries.append(((cols[i], cols[j]), n, r))
         if i != j:
             entries.append(((cols[j], cols[i]), n, r))
