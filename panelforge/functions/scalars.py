@@ -17,7 +17,7 @@ def parse_date_strict(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Text -> DATE. Text that does not parse raises an error naming it
     (``to_date`` under ANSI mode), instead of turning into NULL."""
     c = col_of(c)
-    parsed = F.try_to_date(c, F.lit(fmt))
+    parsed = F.try_to_date(c, fmt)
     return F.when(c.isNull(), F.lit(None).cast("date")).otherwise(
         F.coalesce(
             parsed,
@@ -28,7 +28,7 @@ def parse_date_strict(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
 
 def parse_date_lenient(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Text -> DATE, NULL where the text does not parse."""
-    return F.try_to_date(col_of(c), F.lit(fmt))
+    return F.try_to_date(col_of(c), fmt)
 
 
 def to_double(c: str | Column) -> Column:

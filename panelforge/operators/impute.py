@@ -60,49 +60,66 @@ def fill_constant(df: DataFrame, value: float = 0.0, cols: Sequence[str] | None
     return df.fillna(value, subset=list(cols) if cols else None)
 
 
-def impute_time_bucket(
+def fit_time_buckets(
     df: DataFrame,
     keys: Sequence[str],
     day: str,
     measures: Sequence[str],
     width: int = 14,
-) -> DataFrame:
-    """Fill missing measures with the group's mean over roughly ``width``-day
-    buckets of an integer day index.
-
-    lo, hi = the least and greatest day; span = hi − lo; n = floor(span /
-    width) evenly spaced edges e_i = lo + i·span/(n − 1), shared by all
-    groups. A bucket's mean uses rows strictly between its edges; a NULL on
-    a row with e_i ≤ day ≤ e_(i+1) takes the mean of the lowest such bucket
-    that has one. Edge tests compare (day − lo)·(n − 1) with i·span in exact
-    integers. n < 2 leaves everything as it is.
-
-    The bounds are one aggregate joined as a single row; bucket means are one
-    grouped aggregate; the fill is two equi-joins on (keys, bucket), as each
-    row looks up the (at most two) buckets whose closed range holds it.
+) -> tuple[DataFrame, DataFrame]:
+    """Fit the bucket means of ``impute_time_buckets``.
+
+    lo, hi = the least and greatest day of ``df``; span = hi − lo; n =
+    floor(span / width) evenly spaced edges e_i = lo + i·span/(n − 1), shared
+    by all groups. A bucket's mean per group and measure uses the rows
+    strictly between its two edges. Edge tests compare (day − lo)·(n − 1)
+    with i·span in exact integers.
+
+    Returns a one-row bounds table and a (keys, bucket) -> means table.
     """
     keys = list(keys)
-    cols = df.columns
     bounds = df.agg(F.min(day).alias("__lo"), F.max(day).alias("__hi")).select(
         "__lo",
         (F.col("__hi") - F.col("__lo")).alias("__span"),
         F.floor((F.col("__hi") - F.col("__lo")) / F.lit(width)).cast("long").alias("__n"),
     )
+    staged = _bucketed(df, bounds, day)
+    m1 = F.col("__n") - 1
+    inside = staged.where((F.col("__n") >= 2) & ~F.col("__edge") & (F.col("__b") >= 0) & (F.col("__b") < m1))
+    means = inside.groupBy(*keys, F.col("__b").alias("__bucket")).agg(
+        *[F.avg(F.col(m)).alias(f"__m_{i}") for i, m in enumerate(measures)]
+    )
+    return bounds, means
+
+
+def _bucketed(df: DataFrame, bounds: DataFrame, day: str) -> DataFrame:
+    from panelforge.operators.encode import with_scalars
+
     rel = (F.col(day) - F.col("__lo")).cast("long")
     m1 = F.col("__n") - 1
     span = F.col("__span").cast("long")
-    # Index of the bucket a row falls in or on the lower edge of: floor(rel·(n−1)/span).
+    # Bucket a row falls in, or whose lower edge it sits on: floor(rel·(n−1)/span).
     base = F.when(span > 0, F.floor(rel * m1 / span)).cast("long")
     on_edge = (span > 0) & ((rel * m1) % span == 0)
-    staged = df.crossJoin(bounds).withColumns({"__b": base, "__edge": on_edge})
+    return with_scalars(df, bounds).withColumns({"__b": base, "__edge": on_edge})
 
-    # Bucket means: rows strictly inside bucket i (not on an edge).
-    inside = staged.where((F.col("__n") >= 2) & ~F.col("__edge") & (F.col("__b") >= 0) & (F.col("__b") < m1))
-    means = inside.groupBy(*keys, F.col("__b").alias("__bucket")).agg(
-        *[F.avg(F.col(m)).alias(f"__m_{i}") for i, m in enumerate(measures)]
-    )
 
-    # A row on edge i lies in buckets i − 1 and i; the lower one wins.
+def apply_time_buckets(
+    df: DataFrame,
+    bounds: DataFrame,
+    means: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    measures: Sequence[str],
+) -> DataFrame:
+    """Fill NULL measures with fitted bucket means: a row with e_i ≤ day ≤
+    e_(i+1) takes the mean of the lowest such bucket that has one; other
+    rows and present values are unchanged. Two equi-joins on (keys, bucket)
+    look up the bucket below an edge and the bucket above it."""
+    keys = list(keys)
+    cols = df.columns
+    staged = _bucketed(df, bounds, day)
+    m1 = F.col("__n") - 1
     lower = means.select(
         *keys, (F.col("__bucket") + 1).alias("__b"), *[F.col(f"__m_{i}").alias(f"__lo_{i}") for i in range(len(measures))]
     )
@@ -119,5 +136,14 @@ def impute_time_bucket(
     return out.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in cols])
 
 
+def impute_time_buckets(
+    df: DataFrame, keys: Sequence[str], day: str, measures: Sequence[str], width: int = 14
+) -> DataFrame:
+    """Fill missing measures with the group's mean over roughly ``width``-day
+    buckets of an integer day index (fit and apply on the same rows)."""
+    bounds, means = fit_time_buckets(df, keys, day, measures, width)
+    return apply_time_buckets(df, bounds, means, keys, day, measures)
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str = "rank") -> DataFrame:
     return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
