@@ -27,10 +27,14 @@ def series_window(keys: Sequence[str], date: str) -> Window:
     return Window.partitionBy(*keys).orderBy(date)
 
 
-def cluster_by_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash-partition rows by the series keys once, so every later grouping
-    or window on those keys (or a superset) reuses the partitioning."""
-    return df.repartition(*[F.col(k) for k in keys])
+def cluster_by_series(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by the series keys once, so every later grouping,
+    window or grouped kernel on those keys (or a superset) reuses the
+    partitioning. The count is fixed (default: the session's shuffle
+    partitions) so that adaptive coalescing cannot pack all series, and the
+    per-series kernels that follow, into a single task."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *[F.col(k) for k in keys])
 
 
 def resample_daily(

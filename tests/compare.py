@@ -38,8 +38,8 @@ def _norm(v, digits):
         return v.date()
     if isinstance(v, dt.datetime):
         return v.date()
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
-        return _norm(v.item(), digits)
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
