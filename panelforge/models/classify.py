@@ -11,9 +11,10 @@ query with every training row:
    Any k rows of a cell c lie within d(q, p_c) + kth_r(c) of a query q, so
    θ_q = min_c d(q, p_c) + kth_r(c) bounds q's k-th neighbour distance.
 3. A training row x of cell c can be within θ_q of q only if
-   |d(q, p_c) − r_x| ≤ θ_q (triangle inequality). Cells are cut into rings
-   of ``r``; each query lists the (cell, ring) pairs that can hold such rows
-   and is equi-joined to the training rows of those rings only.
+   |d(q, p_c) − r_x| ≤ θ_q (triangle inequality), which is tested
+   within each cell; each query is equi-joined to the cells that can hold
+   such rows only, and a first pass over the query's own cell tightens θ_q
+   to an actual k-th distance.
 4. Exact distances on the candidates; the k nearest by (distance, id) vote.
 
 Every training row is a candidate in principle; the bounds only skip rows
@@ -33,22 +34,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from panelforge.session import ship_package
 
-RINGS_PER_CELL = 32
 PIVOT_SEED = 17
+# Target training rows per pivot cell, and the bounds on the pivot count.
+ROWS_PER_CELL = 16
+MIN_PIVOTS, MAX_PIVOTS = 8, 1024
 
 
 def features_array(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     return df.withColumn(out, F.array(*[F.col(f"`{c}`").cast("double") for c in cols]))
 
 
-def _pivot_distances(pivots: np.ndarray):
+def _pivot_distances(pivots: np.ndarray, chunk: int = 256):
     piv = pivots.astype(float)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def dist(feats: pd.Series) -> pd.Series:
-        X = np.stack(feats.to_numpy()) if len(feats) else np.zeros((0, piv.shape[1]))
-        d = np.sqrt(np.maximum(((X[:, None, :] - piv[None, :, :]) ** 2).sum(axis=2), 0.0))
-        return pd.Series(list(d))
+        if len(feats) == 0:
+            return pd.Series([], dtype=object)
+        X = np.stack(feats.to_numpy())
+        out = np.empty((len(X), len(piv)))
+        # Differences, not the ‖x‖² + ‖p‖² − 2x·p expansion: the pruning
+        # tests compare these distances with exact ones, so they must not
+        # lose digits to cancellation. Row chunks bound the temporary size.
+        for i in range(0, len(X), chunk):
+            diff = X[i:i + chunk, None, :] - piv[None, :, :]
+            out[i:i + chunk] = np.sqrt((diff * diff).sum(axis=2))
+        return pd.Series(list(out))
 
     return dist
 
@@ -67,18 +78,23 @@ def knn_neighbours(
     n_pivots: int | None = None,
 ) -> DataFrame:
     """The k nearest training rows of every query row: (query id, rank,
-    neighbour id, label, distance), ordered by (distance, neighbour id)."""
+    neighbour id, label, distance), ordered by (distance, neighbour id).
+
+    Phase 1 joins each query to the training rows of its own cell and takes
+    the k-th smallest exact distance there; with the per-cell bound of the
+    module docstring this gives θ_q. Phase 2 joins each query to every cell
+    that can hold a row within θ_q, keeps rows with |d(q, p_c) − r_x| ≤ θ_q,
+    and ranks exact distances."""
     ship_package(train.sparkSession)
     spark = train.sparkSession
     tr = train.select(F.col(id_col).alias("__id"), F.col(label).alias("__y"), F.col(feats).alias("__f"))
     qr = query.select(F.col(id_col).alias("__qid"), F.col(feats).alias("__qf"))
     n_train = tr.count()
     if n_train == 0:
-        schema = "qid long, rank int, nid long, label int, dist double"
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "qid long, rank int, nid long, label int, dist double")
     if n_pivots is None:
-        n_pivots = int(min(256, max(4, n_train // (50 * k))))
-    # Pivot vectors: a bounded, seeded choice of training rows (n_pivots × dims).
+        n_pivots = int(min(MAX_PIVOTS, max(MIN_PIVOTS, n_train // ROWS_PER_CELL)))
+    # Pivot vectors: a bounded, seeded choice of training rows (at most MAX_PIVOTS × dims).
     pick = F.xxhash64(F.col("__id"), F.lit(PIVOT_SEED))
     piv_rows = tr.select("__f", pick.alias("__h")).orderBy("__h").limit(n_pivots).collect()
     pivots = np.array([r["__f"] for r in piv_rows], dtype=float)
@@ -86,55 +102,57 @@ def knn_neighbours(
     dist = _pivot_distances(pivots)
 
     def with_cells(df: DataFrame, f: str, prefix: str) -> DataFrame:
-        d = df.withColumn(f"{prefix}dp", dist(F.col(f)))
-        return d.withColumn(f"{prefix}cell", F.array_position(F.col(f"{prefix}dp"), F.array_min(F.col(f"{prefix}dp"))).cast("int") - 1)
+        dp = f"{prefix}dp"
+        d = df.withColumn(dp, dist(F.col(f)))
+        cell = (F.array_position(F.col(dp), F.array_min(F.col(dp))) - 1).cast("int")
+        return d.withColumn(f"{prefix}cell", cell)
 
-    tcells = with_cells(tr, "__f", "__t").withColumn("__r", F.element_at(F.col("__tdp"), F.col("__tcell") + 1))
-    tcells = tcells.drop("__tdp").persist()
+    tcells = with_cells(tr, "__f", "__t")
+    tcells = tcells.withColumn("__r", F.element_at(F.col("__tdp"), F.col("__tcell") + 1)).drop("__tdp").persist()
     w = Window.partitionBy("__tcell").orderBy("__r")
     kth = tcells.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= k)
-    stats = tcells.groupBy("__tcell").agg(F.count(F.lit(1)).alias("n"), F.max("__r").alias("radius")).join(
-        kth.groupBy("__tcell").agg(F.max("__r").alias("kth"), F.count(F.lit(1)).alias("nk")), "__tcell"
-    )
+    stats = tcells.groupBy("__tcell").agg(
+        F.count(F.lit(1)).alias("n"), F.min("__r").alias("rmin"), F.max("__r").alias("rmax")
+    ).join(kth.groupBy("__tcell").agg(F.max("__r").alias("kth")), "__tcell")
     # One row per pivot cell: bounded by the number of pivots.
-    cell_rows = stats.collect()
-    radius = np.zeros(P)
-    kth_r = np.full(P, np.inf)
-    for r in cell_rows:
+    rmin, rmax, kth_r = np.zeros(P), np.full(P, -1.0), np.full(P, np.inf)
+    for r in stats.collect():
         c = int(r["__tcell"])
-        radius[c] = float(r["radius"])
-        if int(r["nk"]) >= k:
+        rmin[c], rmax[c] = float(r["rmin"]), float(r["rmax"])
+        if int(r["n"]) >= k:
             kth_r[c] = float(r["kth"])
-    width = np.where(radius > 0, radius / RINGS_PER_CELL, 1.0)
-    rings_of = F.floor(F.col("__r") / F.element_at(F.array(*[F.lit(float(x)) for x in width]), F.col("__tcell") + 1)).cast("int")
-    train_rings = tcells.withColumn("__ring", F.least(rings_of, F.lit(RINGS_PER_CELL)))
 
-    qcells = with_cells(qr, "__qf", "__q")
+    qcells = with_cells(qr, "__qf", "__q").persist()
+    # Phase 1: exact k-th distance within the query's own cell.
+    own = qcells.join(tcells.select("__tcell", "__id", "__f"), qcells["__qcell"] == tcells["__tcell"])
+    own = own.select("__qid", F.sqrt(_sqdist("__qf", "__f")).alias("__d"))
+    own_k = own.withColumn("__rk", F.row_number().over(Window.partitionBy("__qid").orderBy("__d"))).where(
+        F.col("__rk") == k
+    ).select("__qid", F.col("__d").alias("__own"))
     kth_arr = F.array(*[F.lit(float(x) if np.isfinite(x) else None).cast("double") for x in kth_r])
-    rad_arr = F.array(*[F.lit(float(x)) for x in radius])
-    wid_arr = F.array(*[F.lit(float(x)) for x in width])
-    # θ_q: best bound over cells with at least k rows; with none, every ring qualifies.
     bounds = F.zip_with(F.col("__qdp"), kth_arr, lambda d, t: d + t)
-    theta = F.coalesce(F.array_min(F.filter(bounds, lambda b: b.isNotNull())), F.lit(float("inf")))
-    qb = qcells.withColumn("__theta", theta * (1 + 1e-9) + 1e-12)
-    idx = F.sequence(F.lit(0), F.lit(P - 1))
+    bound = F.array_min(F.filter(bounds, lambda b: b.isNotNull()))
+    theta = F.coalesce(F.least(bound, F.col("__own")), bound, F.col("__own"), F.lit(float("inf")))
+    qb = qcells.join(own_k, "__qid", "left").withColumn("__theta", theta * (1 + 1e-9) + 1e-12)
 
-    def ring_span(i):
-        d = F.element_at(F.col("__qdp"), i + 1)
-        lo = F.greatest(d - F.col("__theta"), F.lit(0.0))
-        hi = F.least(d + F.col("__theta"), F.element_at(rad_arr, i + 1))
-        wd = F.element_at(wid_arr, i + 1)
-        first = F.floor(lo / wd).cast("int")
-        last = F.least(F.floor(hi / wd).cast("int"), F.lit(RINGS_PER_CELL))
-        return F.when(lo <= hi, F.transform(F.sequence(first, last), lambda g: F.struct(i.alias("cell"), g.alias("ring"))))
-
-    spans = F.flatten(F.filter(F.transform(idx, ring_span), lambda a: a.isNotNull()))
-    probes = qb.select("__qid", "__qf", "__theta", F.explode(spans).alias("__p")).select(
-        "__qid", "__qf", "__theta", F.col("__p.cell").alias("__tcell"), F.col("__p.ring").alias("__ring")
+    # Phase 2: every cell whose [rmin, rmax] meets [d(q, p_c) − θ, d(q, p_c) + θ].
+    lo_arr = F.array(*[F.lit(float(x)) for x in rmin])
+    hi_arr = F.array(*[F.lit(float(x)) for x in rmax])
+    idx = F.sequence(F.lit(0), F.lit(P - 1))
+    reach = F.filter(
+        idx,
+        lambda i: (F.element_at(hi_arr, i + 1) >= 0)
+        & (F.element_at(F.col("__qdp"), i + 1) - F.col("__theta") <= F.element_at(hi_arr, i + 1))
+        & (F.element_at(F.col("__qdp"), i + 1) + F.col("__theta") >= F.element_at(lo_arr, i + 1)),
+    )
+    probes = qb.select(
+        "__qid", "__qf", "__qdp", "__theta", F.explode(reach).alias("__tcell")
+    ).withColumn("__dq", F.element_at(F.col("__qdp"), F.col("__tcell") + 1)).drop("__qdp")
+    pairs = probes.join(tcells.select("__tcell", "__id", "__y", "__f", "__r"), "__tcell")
+    pairs = pairs.where(F.abs(F.col("__dq") - F.col("__r")) <= F.col("__theta"))
+    cand = pairs.select("__qid", "__id", "__y", F.sqrt(_sqdist("__qf", "__f")).alias("__d"), "__theta").where(
+        F.col("__d") <= F.col("__theta")
     )
-    pairs = probes.join(train_rings.select("__tcell", "__ring", "__id", "__y", "__f"), ["__tcell", "__ring"])
-    d2 = _sqdist("__qf", "__f")
-    cand = pairs.select("__qid", "__id", "__y", F.sqrt(d2).alias("__d"), "__theta").where(F.col("__d") <= F.col("__theta"))
     ranked = cand.withColumn(
         "__rank", F.row_number().over(Window.partitionBy("__qid").orderBy("__d", "__id"))
     ).where(F.col("__rank") <= k)

@@ -72,22 +72,31 @@ def svm_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regularization_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both linear models for every C, fitted on one cached training side.
+    The twelve fits are independent, so they are submitted as concurrent
+    Spark jobs from a small thread pool."""
+    from concurrent.futures import ThreadPoolExecutor
+
     rows, _, _ = _standardized(spark, tables_dir)
     split = _split(rows).persist()
     train = split.where(F.col("split") == "train").persist()
     n = train.count()
+    models = {"logistic": (classify.fit_logistic, classify.score_logistic), "svm": (classify.fit_svm, classify.score_svm)}
+    grid = [(name, C) for C in SWEEP_CS for name in models]
+
+    def fit(task):
+        name, C = task
+        return task, models[name][0](train, C, n=n)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        fitted = dict(pool.map(fit, grid))
     out = None
-    for C in SWEEP_CS:
-        for name, fit, score in (
-            ("logistic", classify.fit_logistic, classify.score_logistic),
-            ("svm", classify.fit_svm, classify.score_svm),
-        ):
-            model = fit(train, C, n=n)
-            pred = score(model, split).join(split.select("PassengerId", "split"), "PassengerId")
-            acc = classify.accuracy_by(pred, split, "PassengerId", "Survived", ["split"]).select(
-                F.lit(name).alias("model"), F.lit(float(C)).alias("C"), "split", "n", "accuracy"
-            )
-            out = acc if out is None else out.unionByName(acc)
+    for (name, C), model in fitted.items():
+        pred = models[name][1](model, split).join(split.select("PassengerId", "split"), "PassengerId")
+        acc = classify.accuracy_by(pred, split, "PassengerId", "Survived", ["split"]).select(
+            F.lit(name).alias("model"), F.lit(float(C)).alias("C"), "split", "n", "accuracy"
+        )
+        out = acc if out is None else out.unionByName(acc)
     return out
 
 

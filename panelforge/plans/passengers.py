@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelforge.functions.scalars import bin_values, extract_title, leading_code
 from panelforge.operators import encode, impute, profile
 from panelforge.sources import csv_io
-from panelforge.sources.storage import fresh_folder
+from panelforge.sources.storage import cut_lineage, fresh_folder
 from panelforge.sources.tables import HOLDOUT, PASSENGER_SCHEMA, PASSENGERS, read_table
 
 # Age bands: edges and labels (right-closed, first band holds its lower edge).
@@ -117,21 +117,21 @@ def fill_deck(df: DataFrame, by_fare_class: DataFrame) -> DataFrame:
 
 
 def fit_fills(labelled: DataFrame) -> tuple[PassengerFills, DataFrame]:
-    """Fit every statistic in order, each on the rows as filled so far;
-    returns the statistics and the labelled rows filled with them."""
-    df = with_bands(labelled)
-    emb = impute.fit_mode(df, [], "Embarked")
-    df = fill_embarked(df, emb)
-    df = with_titles(df)
-    band = impute.fit_mode(df, ["Title"], "Cat_age")
-    df = fill_band(df, band)
-    age = impute.fit_mean(df.where(F.col("Cat_age").isNotNull()), ["Cat_age"], "Age")
-    df = fill_age(df, age)
-    df = with_deck(df)
-    deck = impute.fit_mode(df, ["Cat_fare", "Pclass"], "deck", where=F.col("deck").isin(DONOR_DECKS))
-    df = fill_deck(df, deck)
-    levels = encode.fit_levels(df, ["Sex", "Embarked", "Pclass", "Title"])
-    return PassengerFills(emb, band, age, deck, levels), df
+    """Fit every statistic on the labelled rows, each seeing the earlier
+    fills it depends on: titles and the age-band mode use the raw bands, the
+    age mean uses the filled bands, the deck mode the raw fare bands. Each
+    statistics table is small and is checkpointed, so the fill joins that
+    follow read a stored table instead of nesting the fitting plan."""
+    base = with_deck(with_titles(with_bands(labelled)))
+    emb = cut_lineage(impute.fit_mode(base, [], "Embarked"))
+    band = cut_lineage(impute.fit_mode(base, ["Title"], "Cat_age"))
+    banded = fill_band(base, band)
+    age = cut_lineage(impute.fit_mean(banded.where(F.col("Cat_age").isNotNull()), ["Cat_age"], "Age"))
+    deck = cut_lineage(impute.fit_mode(base, ["Cat_fare", "Pclass"], "deck", where=F.col("deck").isin(DONOR_DECKS)))
+    fills = PassengerFills(emb, band, age, deck, {})
+    filled = apply_fills(labelled, fills)
+    fills.levels = encode.fit_levels(filled, ["Sex", "Embarked", "Pclass", "Title"])
+    return fills, filled
 
 
 def apply_fills(rows: DataFrame, fills: PassengerFills) -> DataFrame:

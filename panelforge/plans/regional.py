@@ -31,7 +31,7 @@ from panelforge.functions.scalars import parse_date_strict, recode, to_double
 from panelforge.operators import impute, profile
 from panelforge.operators.encode import with_scalars
 from panelforge.sources import manifest
-from panelforge.sources.storage import fresh_folder, path_exists
+from panelforge.sources.storage import cut_lineage, fresh_folder, path_exists
 from panelforge.sources.tables import (
     CASE_COLUMNS,
     CASES,
@@ -349,8 +349,15 @@ def model_filter(panel: DataFrame, rows: DataFrame | None = None) -> DataFrame:
 
 def clean(panel: DataFrame) -> CleanPanel:
     """Model rows and scoring rows, filled with bucket means fitted on the
-    model rows, then remaining numeric NULLs -> 0."""
-    model_rows = model_filter(panel)
+    model rows, then remaining numeric NULLs -> 0.
+
+    The panel and the model rows are each read several times (origin,
+    provinces, bucket fit, fill, scoring rows), so both are checkpointed to
+    the shared checkpoint folder: later stages read small stored tables
+    instead of re-running the joins, and lost executors cannot force a
+    recomputation from the raw tables."""
+    panel = cut_lineage(panel)
+    model_rows = cut_lineage(model_filter(panel))
     bounds, means = impute.fit_time_buckets(model_rows, ["prname"], "date_num", IMPUTED, BUCKET_DAYS)
     filled = impute.apply_time_buckets(model_rows, bounds, means, ["prname"], "date_num", IMPUTED)
     newest = model_filter(panel, latest_rows(panel))
