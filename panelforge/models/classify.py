@@ -4,17 +4,18 @@ logistic regression and a linear support-vector classifier.
 k-NN has no MLlib estimator. It is computed exactly, without pairing every
 query with every training row:
 
-1. A fixed number of training rows are chosen as pivots by a seeded hash
-   (a bounded table of pivot vectors). Every row gets its distances to all
-   pivots; its cell is the nearest pivot and ``r`` its distance to it.
+1. Training rows chosen by a seeded hash serve as pivots (at most
+   MAX_PIVOTS vectors, broadcast). A row's cell is its nearest pivot and
+   ``r`` its distance to it.
 2. Per cell: row count, radius (largest ``r``) and the k-th smallest ``r``.
    Any k rows of a cell c lie within d(q, p_c) + kth_r(c) of a query q, so
    θ_q = min_c d(q, p_c) + kth_r(c) bounds q's k-th neighbour distance.
-3. A training row x of cell c can be within θ_q of q only if
-   |d(q, p_c) − r_x| ≤ θ_q (triangle inequality), which is tested
-   within each cell; each query is equi-joined to the cells that can hold
-   such rows only, and a first pass over the query's own cell tightens θ_q
-   to an actual k-th distance.
+3. A first pass over the query's own cell tightens θ_q to an actual k-th
+   distance. A training row x of cell c can then be within θ_q of q only if
+   |d(q, p_c) − r_x| ≤ θ_q (triangle inequality) and q lies within θ_q of
+   the bisector between p_c and q's own pivot (Voronoi bound). Cells are
+   cut into rings of ``r``; each query lists the (cell, ring) pairs that
+   pass both tests and is equi-joined to those rings' rows only.
 4. Exact distances on the candidates; the k nearest by (distance, id) vote.
 
 Every training row is a candidate in principle; the bounds only skip rows
@@ -38,30 +39,41 @@ PIVOT_SEED = 17
 # Target training rows per pivot cell, and the bounds on the pivot count.
 ROWS_PER_CELL = 16
 MIN_PIVOTS, MAX_PIVOTS = 8, 1024
+# Rings of distance-to-pivot per cell.
+RINGS = 8
+# Pruning tests compare computed distances; this slack keeps them conservative.
+REL_SLACK, ABS_SLACK = 1e-7, 1e-9
 
 
 def features_array(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     return df.withColumn(out, F.array(*[F.col(f"`{c}`").cast("double") for c in cols]))
 
 
-def _pivot_distances(pivots: np.ndarray, chunk: int = 256):
-    piv = pivots.astype(float)
+_EPS = np.finfo(float).eps
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def dist(feats: pd.Series) -> pd.Series:
-        if len(feats) == 0:
-            return pd.Series([], dtype=object)
-        X = np.stack(feats.to_numpy())
-        out = np.empty((len(X), len(piv)))
-        # Differences, not the ‖x‖² + ‖p‖² − 2x·p expansion: the pruning
-        # tests compare these distances with exact ones, so they must not
-        # lose digits to cancellation. Row chunks bound the temporary size.
-        for i in range(0, len(X), chunk):
-            diff = X[i:i + chunk, None, :] - piv[None, :, :]
-            out[i:i + chunk] = np.sqrt((diff * diff).sum(axis=2))
-        return pd.Series(list(out))
 
-    return dist
+def _distances(X: np.ndarray, piv: np.ndarray, piv_sq: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Euclidean distances from rows to pivots through one matrix product
+    (‖x‖² + ‖p‖² − 2x·p), with a per-row bound on their rounding error.
+
+    The squared distance is off by at most (dims + 4)·ε·(‖x‖² + ‖p‖²)·2,
+    so a distance is off by at most the square root of that; pruning tests
+    add this bound, which keeps them conservative (exactness of the final
+    neighbours never depends on these distances)."""
+    if piv_sq is None:
+        piv_sq = (piv * piv).sum(axis=1)
+    x_sq = (X * X).sum(axis=1)
+    d2 = x_sq[:, None] + piv_sq[None, :] - 2.0 * (X @ piv.T)
+    err2 = 2.0 * (X.shape[1] + 4) * _EPS * (x_sq + piv_sq.max(initial=0.0))
+    return np.sqrt(np.maximum(d2, 0.0)), np.sqrt(err2)
+
+
+def _exact_distances(A: np.ndarray, B: np.ndarray) -> np.ndarray:
+    out = np.empty((len(A), len(B)))
+    for i in range(len(A)):
+        diff = B - A[i]
+        out[i] = np.sqrt((diff * diff).sum(axis=1))
+    return out
 
 
 def _sqdist(a: str, b: str):
@@ -80,13 +92,12 @@ def knn_neighbours(
     """The k nearest training rows of every query row: (query id, rank,
     neighbour id, label, distance), ordered by (distance, neighbour id).
 
-    Phase 1 joins each query to the training rows of its own cell and takes
-    the k-th smallest exact distance there; with the per-cell bound of the
-    module docstring this gives θ_q. Phase 2 joins each query to every cell
-    that can hold a row within θ_q, keeps rows with |d(q, p_c) − r_x| ≤ θ_q,
-    and ranks exact distances."""
+    Pivot vectors, their pairwise distances and per-cell statistics are
+    bounded by the pivot count and travel as broadcast variables; the rows
+    themselves only meet through equi-joins on cell (and ring) ids."""
     ship_package(train.sparkSession)
     spark = train.sparkSession
+    sc = spark.sparkContext
     tr = train.select(F.col(id_col).alias("__id"), F.col(label).alias("__y"), F.col(feats).alias("__f"))
     qr = query.select(F.col(id_col).alias("__qid"), F.col(feats).alias("__qf"))
     n_train = tr.count()
@@ -99,59 +110,112 @@ def knn_neighbours(
     piv_rows = tr.select("__f", pick.alias("__h")).orderBy("__h").limit(n_pivots).collect()
     pivots = np.array([r["__f"] for r in piv_rows], dtype=float)
     P = len(pivots)
-    dist = _pivot_distances(pivots)
-
-    def with_cells(df: DataFrame, f: str, prefix: str) -> DataFrame:
-        dp = f"{prefix}dp"
-        d = df.withColumn(dp, dist(F.col(f)))
-        cell = (F.array_position(F.col(dp), F.array_min(F.col(dp))) - 1).cast("int")
-        return d.withColumn(f"{prefix}cell", cell)
-
-    tcells = with_cells(tr, "__f", "__t")
-    tcells = tcells.withColumn("__r", F.element_at(F.col("__tdp"), F.col("__tcell") + 1)).drop("__tdp").persist()
-    w = Window.partitionBy("__tcell").orderBy("__r")
+    piv_bc = sc.broadcast(pivots)
+
+    @F.pandas_udf("cell int, r double, err double")
+    def nearest(f: pd.Series) -> pd.DataFrame:
+        if len(f) == 0:
+            return pd.DataFrame({"cell": pd.Series([], dtype="int32"), "r": pd.Series([], dtype=float),
+                                 "err": pd.Series([], dtype=float)})
+        d, err = _distances(np.stack(f.to_numpy()), piv_bc.value)
+        c = d.argmin(axis=1)
+        return pd.DataFrame({"cell": c.astype("int32"), "r": d[np.arange(len(c)), c], "err": err})
+
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Spread rows over all tasks before the distance kernels (inputs may sit in few partitions).
+    tcells = tr.repartition(parts).withColumn("__n", nearest(F.col("__f"))).select(
+        "__id", "__y", "__f", "__n.cell", "__n.r", "__n.err"
+    ).persist()
+    w = Window.partitionBy("cell").orderBy("r")
     kth = tcells.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= k)
-    stats = tcells.groupBy("__tcell").agg(
-        F.count(F.lit(1)).alias("n"), F.min("__r").alias("rmin"), F.max("__r").alias("rmax")
-    ).join(kth.groupBy("__tcell").agg(F.max("__r").alias("kth")), "__tcell")
+    stats_df = tcells.groupBy("cell").agg(
+        F.count(F.lit(1)).alias("n"), F.min("r").alias("rmin"), F.max("r").alias("rmax"), F.max("err").alias("err")
+    ).join(kth.groupBy("cell").agg(F.max("r").alias("kth")), "cell")
     # One row per pivot cell: bounded by the number of pivots.
     rmin, rmax, kth_r = np.zeros(P), np.full(P, -1.0), np.full(P, np.inf)
-    for r in stats.collect():
-        c = int(r["__tcell"])
+    train_err = 0.0
+    for r in stats_df.collect():
+        c = int(r["cell"])
         rmin[c], rmax[c] = float(r["rmin"]), float(r["rmax"])
+        train_err = max(train_err, float(r["err"]))
         if int(r["n"]) >= k:
             kth_r[c] = float(r["kth"])
-
-    qcells = with_cells(qr, "__qf", "__q").persist()
-    # Phase 1: exact k-th distance within the query's own cell.
-    own = qcells.join(tcells.select("__tcell", "__id", "__f"), qcells["__qcell"] == tcells["__tcell"])
-    own = own.select("__qid", F.sqrt(_sqdist("__qf", "__f")).alias("__d"))
+    width = np.where(rmax > rmin, (rmax - rmin) / RINGS, 1.0)
+    cells_bc = sc.broadcast(
+        {"rmin": rmin, "rmax": rmax, "kth": kth_r, "width": width, "pp": _exact_distances(pivots, pivots),
+         "train_err": train_err}
+    )
+    ring_of = F.least(
+        F.floor((F.col("r") - F.col("__rmin")) / F.col("__w")).cast("int"), F.lit(RINGS - 1)
+    )
+    ring_table = spark.createDataFrame(
+        [(int(c), float(rmin[c]), float(width[c])) for c in range(P)], "cell int, __rmin double, __w double"
+    )
+    # The per-cell table has one row per pivot (bounded), so it is broadcast.
+    train_rings = tcells.join(F.broadcast(ring_table), "cell").withColumn("ring", ring_of).drop("__rmin", "__w")
+
+    qcells = qr.repartition(parts).withColumn("__n", nearest(F.col("__qf"))).select(
+        "__qid", "__qf", F.col("__n.cell").alias("cell")
+    ).persist()
+    # Phase 1: the exact k-th distance among the query's own cell.
+    own = qcells.join(tcells.select("cell", "__f"), "cell").select("__qid", F.sqrt(_sqdist("__qf", "__f")).alias("__d"))
     own_k = own.withColumn("__rk", F.row_number().over(Window.partitionBy("__qid").orderBy("__d"))).where(
         F.col("__rk") == k
     ).select("__qid", F.col("__d").alias("__own"))
-    kth_arr = F.array(*[F.lit(float(x) if np.isfinite(x) else None).cast("double") for x in kth_r])
-    bounds = F.zip_with(F.col("__qdp"), kth_arr, lambda d, t: d + t)
-    bound = F.array_min(F.filter(bounds, lambda b: b.isNotNull()))
-    theta = F.coalesce(F.least(bound, F.col("__own")), bound, F.col("__own"), F.lit(float("inf")))
-    qb = qcells.join(own_k, "__qid", "left").withColumn("__theta", theta * (1 + 1e-9) + 1e-12)
-
-    # Phase 2: every cell whose [rmin, rmax] meets [d(q, p_c) − θ, d(q, p_c) + θ].
-    lo_arr = F.array(*[F.lit(float(x)) for x in rmin])
-    hi_arr = F.array(*[F.lit(float(x)) for x in rmax])
-    idx = F.sequence(F.lit(0), F.lit(P - 1))
-    reach = F.filter(
-        idx,
-        lambda i: (F.element_at(hi_arr, i + 1) >= 0)
-        & (F.element_at(F.col("__qdp"), i + 1) - F.col("__theta") <= F.element_at(hi_arr, i + 1))
-        & (F.element_at(F.col("__qdp"), i + 1) + F.col("__theta") >= F.element_at(lo_arr, i + 1)),
+
+    probe_type = "theta double, slack double, probes array<struct<cell:int, ring:int, dq:double>>"
+
+    @F.pandas_udf(probe_type)
+    def probes(f: pd.Series, cell: pd.Series, own_d: pd.Series) -> pd.DataFrame:
+        if len(f) == 0:
+            return pd.DataFrame({"theta": pd.Series([], dtype=float), "slack": pd.Series([], dtype=float),
+                                 "probes": pd.Series([], dtype=object)})
+        st = cells_bc.value
+        dq, q_err = _distances(np.stack(f.to_numpy()), piv_bc.value)
+        own_c = cell.to_numpy().astype(int)
+        # θ: the own-cell k-th distance, or any cell's k rows via the triangle inequality.
+        bound = np.min(dq + st["kth"][None, :], axis=1) + q_err + st["train_err"]
+        theta = np.fmin(own_d.to_numpy(dtype=float, na_value=np.nan), bound)
+        # Rounding bounds of the query's and the training rows' pivot distances.
+        tol = q_err + st["train_err"]
+        slack = theta * (1 + REL_SLACK) + ABS_SLACK + tol
+        occupied = st["rmax"][None, :] >= 0
+        ring_ok = (dq - slack[:, None] <= st["rmax"][None, :]) & (dq + slack[:, None] >= st["rmin"][None, :])
+        # Voronoi bound: x in cell c is no closer to q than q's distance to the
+        # bisector of p_c and q's own pivot; the squared distances carry an
+        # error of at most 2·d·tol + tol², divided by 2·|p_c − p_own|.
+        pp = st["pp"][own_c]
+        d_own = dq[np.arange(len(own_c)), own_c]
+        sq_err = 2 * (dq + d_own[:, None]) * tol[:, None] + 2 * tol[:, None] ** 2
+        with np.errstate(divide="ignore", invalid="ignore"):
+            plane = np.where(pp > 0, (dq * dq - d_own[:, None] ** 2 - sq_err) / (2 * pp), 0.0)
+        reach = occupied & ring_ok & (plane <= slack[:, None])
+        out = []
+        for i in range(len(dq)):
+            cs = np.nonzero(reach[i])[0]
+            lo = np.floor((dq[i, cs] - slack[i] - st["rmin"][cs]) / st["width"][cs])
+            hi = np.floor((dq[i, cs] + slack[i] - st["rmin"][cs]) / st["width"][cs])
+            lo = np.clip(lo, 0, RINGS - 1).astype(int)
+            hi = np.clip(hi, 0, RINGS - 1).astype(int)
+            out.append([
+                {"cell": int(c), "ring": int(g), "dq": float(dq[i, c])}
+                for c, a, b in zip(cs, lo, hi) for g in range(a, b + 1)
+            ])
+        return pd.DataFrame({"theta": theta, "slack": slack, "probes": out})
+
+    qb = qcells.join(own_k, "__qid", "left").withColumn("__p", probes(F.col("__qf"), F.col("cell"), F.col("__own")))
+    exploded = qb.select(
+        "__qid", "__qf", F.col("__p.theta").alias("__theta"), F.col("__p.slack").alias("__slack"),
+        F.explode("__p.probes").alias("__pr"),
+    )
+    probe_rows = exploded.select(
+        "__qid", "__qf", "__theta", "__slack", F.col("__pr.cell").alias("cell"), F.col("__pr.ring").alias("ring"),
+        F.col("__pr.dq").alias("__dq"),
     )
-    probes = qb.select(
-        "__qid", "__qf", "__qdp", "__theta", F.explode(reach).alias("__tcell")
-    ).withColumn("__dq", F.element_at(F.col("__qdp"), F.col("__tcell") + 1)).drop("__qdp")
-    pairs = probes.join(tcells.select("__tcell", "__id", "__y", "__f", "__r"), "__tcell")
-    pairs = pairs.where(F.abs(F.col("__dq") - F.col("__r")) <= F.col("__theta"))
+    pairs = probe_rows.join(train_rings.select("cell", "ring", "__id", "__y", "__f", "r"), ["cell", "ring"])
+    pairs = pairs.where(F.abs(F.col("__dq") - F.col("r")) <= F.col("__slack"))
     cand = pairs.select("__qid", "__id", "__y", F.sqrt(_sqdist("__qf", "__f")).alias("__d"), "__theta").where(
-        F.col("__d") <= F.col("__theta")
+        F.col("__d") <= F.col("__theta") * (1 + 1e-12) + 1e-15
     )
     ranked = cand.withColumn(
         "__rank", F.row_number().over(Window.partitionBy("__qid").orderBy("__d", "__id"))
