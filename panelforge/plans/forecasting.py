@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelforge.models import forecast, timeseries
 from panelforge.plans.demand import CUTOFF, FORECAST_END, SERIES, daily_series
-from panelforge.sources.storage import fresh_folder
+from panelforge.sources.storage import cut_lineage, fresh_folder
 
 SEASON = 365
 ACF_LAGS = 40
@@ -87,8 +87,10 @@ def forecast_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recursive regression, its two-pass rewrite, Holt–Winters and seasonal
-    ARIMA, scored and ranked per store and overall."""
-    s = daily_series(spark, tables_dir)
+    ARIMA, scored and ranked per store and overall. The daily series feeds
+    five consumers, so it is checkpointed once (keeping its partitioning by
+    series) instead of being rebuilt from the raw rows for each."""
+    s = cut_lineage(daily_series(spark, tables_dir))
     models = {
         "recursive_regression": forecast.recursive_regression(s, SERIES, "date", "sales", CUTOFF, FORECAST_END),
         "two_pass": forecast.two_pass(s, SERIES, "date", "sales", CUTOFF, FORECAST_END),

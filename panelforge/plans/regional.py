@@ -180,8 +180,8 @@ def weather_readings(spark: SparkSession, tables_dir: str, years=YEARS, as_of: s
     files = manifest.station_years(stations, years)
     raw = read_table(spark, tables_dir, WEATHER)
     cols = ["station_id", "date_time", "year"] + [m for m, _ in WEATHER_MEASURES]
-    # Exact repeats collapse: rows equal in (station_id, date_time) are copies.
-    readings = raw.select(*cols).where(F.col("date_time") < F.lit(as_of)).dropDuplicates(["station_id", "date_time"])
+    # A reading row repeated exactly counts once (hash aggregation on the row).
+    readings = raw.select(*cols).where(F.col("date_time") < F.lit(as_of)).distinct()
     joined = readings.join(files, ["station_id", "year"])
     return joined.select(
         "Province",
