@@ -67,6 +67,24 @@ def sarima_residual_diagnostics(spark: SparkSession, tables_dir: str) -> DataFra
     return timeseries.residual_diagnostics(fit, SERIES, "date", "residual", ACF_LAGS)
 
 
+def store_sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal ARIMA fitted to each store's gap-free daily totals (all its
+    items summed), forecast over the last quarter of 2017, with the store
+    forecasts added up to an overall forecast per day. Rows: level 'store'
+    or 'total', store (NULL for the total), date, step, forecast."""
+    from panelforge.operators import windows
+    from panelforge.plans.demand import dedupe_panel, raw_demand
+
+    panel = dedupe_panel(raw_demand(spark, tables_dir))
+    per_store = panel.groupBy("store", "date").agg(F.sum(F.coalesce(F.col("sales"), F.lit(0)).cast("long")).alias("sales"))
+    series = windows.resample_daily(windows.cluster_by_series(per_store, ["store"]), ["store"], "date", "sales")
+    fit = forecast.sarima(series, ["store"], "date", "sales", CUTOFF, FORECAST_END, SARIMA_ORDER, SARIMA_SEASONAL)
+    stores = fit.where(F.col("step").isNotNull()).select("store", "date", "step", "forecast")
+    totals = forecast.bottom_up(stores.withColumn("item", F.lit(0)), "store", "date", "forecast", ["store", "item"])
+    steps = stores.select("date", "step").distinct()
+    return totals.join(steps, "date").select("level", "store", "date", "step", "forecast")
+
+
 def tbats_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.tbats(daily_series(spark, tables_dir), SERIES, "date", "sales", CUTOFF, TBATS_STEPS, TBATS_START)
 

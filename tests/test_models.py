@@ -189,3 +189,14 @@ def test_grouped_kernels_reject_moving_average_orders(spark):
     with pytest.raises(ValueError):
         forecast.sarima(df, ["store", "item"], "date", "sales", "2020-01-01", "2020-01-05", (1, 1, 1), (0, 0, 0, 7))
     assert F is not None
+
+
+def test_store_sarima_totals_add_up(spark, sf001):
+    from panelforge.plans import forecasting
+
+    out = forecasting.store_sarima_forecast(spark, sf001)
+    stores = out.where("level = 'store'").groupBy("date").agg(F.sum("forecast").alias("s"), F.count("*").alias("n"))
+    total = out.where("level = 'total'").select("date", F.col("forecast").alias("t"))
+    rows = stores.join(total, "date").collect()
+    assert len(rows) == 92
+    assert all(r["t"] is None or abs(r["s"] - r["t"]) < 1e-6 * max(1.0, abs(r["t"])) for r in rows)

@@ -12,9 +12,12 @@ from panelforge.sources.storage import cut_lineage, fresh_folder
 from panelforge.sources.tables import PASSENGER_SCHEMA
 
 
+def _key(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
 def _same(a, b):
-    key = lambda r: tuple((v is None, str(v)) for v in r)
-    return sorted(map(tuple, a.collect()), key=key) == sorted(map(tuple, b.collect()), key=key)
+    return sorted(map(tuple, a.collect()), key=_key) == sorted(map(tuple, b.collect()), key=_key)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
