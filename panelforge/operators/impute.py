@@ -48,7 +48,13 @@ def fill_from(
     keys = list(keys)
     cols = df.columns
     s = stats.select(*keys, F.col(stat).alias("__stat"))
-    joined = df.join(s, keys, "left") if keys else df.crossJoin(s)
+    if keys:
+        joined = df.join(s, keys, "left")
+    else:
+        from panelforge.operators.encode import with_scalars
+
+        # Without keys the statistic is a single row, attached by broadcast.
+        joined = with_scalars(df, s)
     value = F.col("__stat") if transform is None else transform(F.col("__stat"))
     target = F.col(col).isNull() if when is None else when
     filled = F.when(target & F.col("__stat").isNotNull(), value).otherwise(F.col(col))
