@@ -1,73 +1,36 @@
 """Province-day weather means maintained over a stream of station readings
 that may arrive in any order, late, or more than once.
 
-Readings are joined to the static station → province table (stream-static
-join), limited to days before ``as_of``, and grouped by (Province, Date).
-The state of a province-day is the set of stations already counted; a
-reading from a station not yet counted adds its values to the running sums
-and counts of the ten measures and is emitted as a delta row, while a
-repeated reading (same station and day) changes nothing. With no watermark,
-late readings are always applied.
-
-Deltas go to an append-only parquet sink that shares the query checkpoint
-with the state store; the means are read back as sums of deltas divided by
-counts (``read_means``).
+Readings are joined to the static station -> province table (a
+stream-static join) and limited to days before ``as_of``. The stream keeps
+one piece of state per (station, day) through a native streaming
+deduplication with no watermark, so a reading that arrives again in a later
+batch is dropped and late readings are always accepted. First arrivals go to
+an append-only parquet sink, which shares the query checkpoint with the
+state store (exactly once across stops and restarts). The means are the
+averages of the non-null measures of the stored readings per (Province,
+Date) (``read_means``). State is keyed per station-day, so no province,
+however many stations it has, becomes a hot key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panelforge.functions.scalars import to_double
-from panelforge.session import ship_package
-
-
-def _delta_schema(names: Sequence[str]) -> T.StructType:
-    fields = [T.StructField("Province", T.StringType()), T.StructField("Date", T.DateType())]
-    for n in names:
-        fields += [T.StructField(f"sum_{n}", T.DoubleType()), T.StructField(f"cnt_{n}", T.LongType())]
-    return T.StructType(fields)
-
-
-STATE_SCHEMA = T.StructType([T.StructField("stations", T.ArrayType(T.LongType()))])
 
 
-def _updater(names: Sequence[str]):
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        province, day = key
-        seen = set(int(s) for s in state.get[0]) if state.exists else set()
-        sums = np.zeros(len(names))
-        cnts = np.zeros(len(names), dtype=np.int64)
-        changed = False
-        for pdf in batches:
-            fresh = pdf.drop_duplicates("station_id")
-            for _, row in fresh.iterrows():
-                sid = int(row["station_id"])
-                if sid in seen:
-                    continue
-                seen.add(sid)
-                changed = True
-                vals = row[list(names)].to_numpy(dtype=float, na_value=np.nan)
-                ok = ~np.isnan(vals)
-                sums[ok] += vals[ok]
-                cnts += ok
-        state.update((sorted(seen),))
-        if changed:
-            out = {"Province": [province], "Date": [day]}
-            for i, n in enumerate(names):
-                out[f"sum_{n}"] = [float(sums[i])]
-                out[f"cnt_{n}"] = [int(cnts[i])]
-            yield pd.DataFrame(out)
-
-    return update
+def _reading_schema(names: Sequence[str]) -> T.StructType:
+    return T.StructType(
+        [T.StructField("station_id", T.LongType()), T.StructField("Province", T.StringType()),
+         T.StructField("Date", T.DateType())]
+        + [T.StructField(n, T.DoubleType()) for n in names]
+    )
 
 
 def weather_rollup_stream(
@@ -84,8 +47,6 @@ def weather_rollup_stream(
     """Start the stream over station-reading parquet files in ``source_dir``.
     ``stations`` is a static (station_id, Province) table; ``measures`` maps
     raw reading columns to roll-up names."""
-    ship_package(spark)
-    names = [n for _, n in measures]
     rows = (
         spark.readStream.schema(source_schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -93,14 +54,11 @@ def weather_rollup_stream(
         .where(F.col("date_time") < F.lit(as_of))
     )
     readings = rows.join(stations, "station_id").select(
-        "Province", F.to_date("date_time").alias("Date"), "station_id", *[to_double(m).alias(n) for m, n in measures]
-    )
-    schema = _delta_schema(names)
-    deltas = readings.groupBy("Province", "Date").applyInPandasWithState(
-        _updater(names), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        "station_id", "Province", F.to_date("date_time").alias("Date"), *[to_double(m).alias(n) for m, n in measures]
     )
+    first_seen = readings.dropDuplicates(["station_id", "Date"])
     return (
-        deltas.writeStream.format("parquet")
+        first_seen.writeStream.format("parquet")
         .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
@@ -110,10 +68,5 @@ def weather_rollup_stream(
 
 
 def read_means(spark: SparkSession, sink_dir: str, names: Sequence[str]) -> DataFrame:
-    d = spark.read.schema(_delta_schema(names)).parquet(sink_dir)
-    agg = d.groupBy("Province", "Date").agg(
-        *[F.sum(f"sum_{n}").alias(f"s_{n}") for n in names], *[F.sum(f"cnt_{n}").alias(f"c_{n}") for n in names]
-    )
-    return agg.select(
-        "Province", "Date", *[F.when(F.col(f"c_{n}") > 0, F.col(f"s_{n}") / F.col(f"c_{n}")).alias(n) for n in names]
-    )
+    d = spark.read.schema(_reading_schema(names)).parquet(sink_dir)
+    return d.groupBy("Province", "Date").agg(*[F.avg(n).alias(n) for n in names])
