@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,6 +57,9 @@ class Lattice:
                 self.pieces[piece.replace(SPACE, " ")] = (i, -math.log(i + 1))
                 self.text.append(piece.replace(SPACE, " ").encode())
         self.longest = max(map(len, self.pieces), default=1)
+        # Pieces, and with None what longer pieces begin with.
+        self.begun: dict[str, tuple[tuple[int], float] | None] = {p[:i]: None for p in self.pieces for i in range(1, len(p))}
+        self.begun.update({p: ((i,), score) for p, (i, score) in self.pieces.items()})
         self.byte_score = -math.log(n + 1)
         letters = sorted({c for p in self.pieces for c in p})
         self.letter = np.zeros(0x110000, np.int16)
@@ -64,37 +68,65 @@ class Lattice:
         for p in self.pieces:
             at = self.letter[[ord(c) for c in p]]
             self.joined[at[:-1], at[1:]] = True
-        self.known: dict[bytes, tuple] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the cache: the number of each part seen, and by number its best
+        ids, their score, and what the second best segmentation costs."""
+        self.known: dict[bytes, int] = {}
+        self.ids, self.begins = array("i"), array("q", [0])
+        self.scores, self.losses = array("d"), array("d")
+
+    def learn(self, parts: list[bytes]) -> np.ndarray:
+        """Numbers of the parts in the cache, solving those not seen before."""
+        if len(self.known) > CACHED_PARTS:
+            self.forget()
+        known = self.known
+        for part in parts:
+            if part not in known:
+                found = self.best(part.decode())
+                known[part] = len(known)
+                self.ids.extend(found[0][1])
+                self.begins.append(len(self.ids))
+                self.scores.append(found[0][0])
+                self.losses.append(found[0][0] - found[1][0] if len(found) > 1 else math.inf)
+        return np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
 
     def best(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
         """Up to ``n_best`` segmentations of a part, best first: (score, ids).
         Equal scores are ordered by where the last pieces begin."""
-        size, pieces, longest = len(part), self.pieces, self.longest
+        size, longest, get = len(part), self.longest, self.begun.get
         ahead = [0.0] + [-math.inf] * size
         arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
-        for end in range(1, size + 1):
-            top = -math.inf
-            for start in range(max(0, end - longest), end):
-                got = pieces.get(part[start:end])
-                if got is not None:
-                    arcs[end].append((start, got[1], (got[0],)))
-                    if ahead[start] + got[1] > top:
-                        top = ahead[start] + got[1]
-            if part[end - 1] not in pieces:
-                spelled = tuple(self.byte_ids[b] for b in part[end - 1].encode())
+        for start in range(size):
+            for end in range(start + 1, min(size, start + longest) + 1):
+                got = get(part[start:end], 0)
+                if not got:
+                    if got == 0:
+                        break
+                    continue
+                arcs[end].append((start, got[1], got[0]))
+                if ahead[start] + got[1] > ahead[end]:
+                    ahead[end] = ahead[start] + got[1]
+            if not get(part[start]):
+                spelled = tuple(self.byte_ids[b] for b in part[start].encode())
                 score = self.byte_score * len(spelled)
-                arcs[end].append((end - 1, score, spelled))
-                top = max(top, ahead[end - 1] + score)
-            ahead[end] = top
+                arcs[start + 1].append((start, score, spelled))
+                ahead[start + 1] = max(ahead[start + 1], ahead[start] + score)
+        # Every estimate is the score of a whole segmentation, so no more of the
+        # open ends are kept than segmentations are still wanted.
         found: list[tuple[float, tuple[int, ...]]] = []
-        waiting = [(-ahead[size], size, 0.0, ())]
+        waiting = [(ahead[size], size, 0.0, ())]
         while waiting and len(found) < self.n_best:
-            _, at, behind, ids = heapq.heappop(waiting)
+            _, at, behind, ids = waiting.pop()
             if at == 0:
                 found.append((behind, ids))
                 continue
             for start, score, own in arcs[at]:
-                heapq.heappush(waiting, (-(ahead[start] + behind + score), start, behind + score, own + ids))
+                score += behind
+                waiting.append((ahead[start] + score, start, score, own + ids))
+            waiting.sort()
+            del waiting[: len(found) - self.n_best]
         return found
 
     def cuts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,19 +147,11 @@ class Lattice:
         """Up to ``n_best`` segmentations of each whole text: (score, ids)."""
         data, cuts, firsts = self.cuts([" " + (t or "") for t in texts])
         parts = slices(data, cuts)
-        names = parts.dictionary.to_pylist()
-        if len(self.known) > CACHED_PARTS:
-            self.known.clear()
-        for name in names:
-            if name not in self.known:
-                self.known[name] = self.best(name.decode())
-        options = [self.known[name] for name in names]
-        ids = np.array([i for o in options for i in o[0][1]], np.int32)
-        sizes = np.array([len(o[0][1]) for o in options])
-        begins = np.cumsum(sizes) - sizes
-        score = np.array([o[0][0] for o in options])
-        # What the second best segmentation of a part costs.
-        loss = np.array([o[0][0] - o[1][0] if len(o) > 1 else np.inf for o in options])
+        numbers = self.learn(parts.dictionary.to_pylist())
+        ids, begins = self.ids, np.frombuffer(self.begins, np.int64)
+        sizes = np.diff(begins)[numbers]
+        begins = begins[numbers]
+        score, loss = (np.frombuffer(x, np.float64)[numbers] for x in (self.scores, self.losses))
         which = parts.indices.to_numpy()
         ends = np.append(firsts[1:], len(which))
         result = []
@@ -135,22 +159,22 @@ class Lattice:
             own = which[first:last]
             lengths = sizes[own]
             place = np.cumsum(lengths) - lengths
-            best = ids[np.arange(lengths.sum()) + np.repeat(begins[own] - place, lengths)]
+            best = np.frombuffer(ids, np.int32)[np.arange(lengths.sum()) + np.repeat(begins[own] - place, lengths)]
             total = float(score[own].sum())
             found = [(total, best)]
             if self.n_best > 1:
-                found += self._runners_up(options, own, loss[own], total, best, place, lengths)
+                found += self._runners_up(parts.dictionary, own, loss[own], total, best, place, lengths)
             result.append(found)
         return result
 
-    def _runners_up(self, options, own, loss, total, best, place, lengths):
+    def _runners_up(self, names, own, loss, total, best, place, lengths):
         """The next best segmentations of a text. Only the parts whose second
         choice costs least can differ from the best one."""
         few = self.n_best - 1
         open_parts = np.argpartition(loss, few - 1)[:few] if len(loss) > few else np.arange(len(loss))
         changes: list[tuple[float, tuple]] = [(0.0, ())]
         for p in sorted(open_parts[np.isfinite(loss[open_parts])].tolist()):
-            choices = options[own[p]]
+            choices = self.best(names[int(own[p])].as_py().decode())
             changes = heapq.nsmallest(few + 1, [(c + choices[0][0] - s, done + ((p, ids),) * (j > 0)) for c, done in changes for j, (s, ids) in enumerate(choices)], key=lambda x: x[0])
         runners = []
         for cost, done in changes[1:]:
@@ -163,7 +187,7 @@ class Lattice:
 
     def join(self, ids) -> str:
         """The text of a segmentation, without the space the model adds."""
-        return b"".join([self.text[i] for i in ids])[1:].decode("utf-8", "replace")
+        return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def lattice(model: bytes, n_best: int) -> Lattice:
@@ -224,7 +248,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", i
 def check_segmentations(docs: DataFrame, model_file: str, n_best: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode, decode and compare in one pass. Per row: its id, ``n_pieces`` of
     the best segmentation, ``scores`` of the ``n_best``, and ``exact``: whether
-    every one of them spells the text again."""
+    the best one spells the text again."""
     model = _model(docs, model_file)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +258,7 @@ def check_segmentations(docs: DataFrame, model_file: str, n_best: int, id_col: s
                 part = batch.slice(first, last - first)
                 texts = part.column(1).to_pylist()
                 found = own.segment(texts)
-                exact = [all(own.join(i.tolist()) == (t or "") for _, i in f) for t, f in zip(texts, found)]
+                exact = [own.join(f[0][1].tolist()) == (t or "") for t, f in zip(texts, found)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(f[0][1]) for f in found], pa.int64()), pa.array([[s for s, _ in f] for f in found], pa.list_(pa.float64())), pa.array(exact, pa.bool_())], ["id", "n_pieces", "scores", "exact"])
 
     kind = docs.schema[id_col].dataType

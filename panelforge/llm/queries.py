@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import decontamination, personal_data, pieces, token_counts, toxicity, url_filter, vector_search
+from panelforge.llm import decontamination, near_duplicates, personal_data, pieces, token_counts, toxicity, url_filter, vector_search
 from panelforge.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -93,6 +93,11 @@ def embedding_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best segmentations of every document: their scores, the pieces
-    of the best one, and whether each spells the text again."""
+    of the best one, and whether it spells the text again."""
     docs = read_table(spark, tables_dir, "documents")
     return pieces.check_segmentations(docs, tokenizer_path("piece_bpe_32k.model"), SEGMENTATIONS)
+
+
+def document_similarity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of similar texts it belongs to."""
+    return near_duplicates.similar_texts(read_table(spark, tables_dir, "documents"))
