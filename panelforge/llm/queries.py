@@ -8,11 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import decontamination, near_duplicates, personal_data, pieces, token_counts, toxicity, url_filter, vector_search
+from panelforge.llm import decontamination, near_duplicates, personal_data, pieces, token_counts, token_files, toxicity, url_filter, vector_search
+from panelforge.sources.storage import fresh_folder
 from panelforge.sources.tables import read_table
 
 TOXIC_FROM = 0.7
 TOKEN_LIMIT = 2048
+END_OF_DOCUMENT = 2
 NEIGHBOURS = 10
 SEGMENTATIONS = 3
 # (verdict, host, path prefix)
@@ -101,3 +103,12 @@ def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_similarity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of similar texts it belongs to."""
     return near_duplicates.similar_texts(read_table(spark, tables_dir, "documents"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents to compressed token files, read these, and report
+    where each document lies and the checksum of its ids."""
+    folder = fresh_folder(spark, "token-files")
+    docs = read_table(spark, tables_dir, "documents")
+    token_files.write_token_files(docs, tokenizer_path("byte_bpe_50k.json"), END_OF_DOCUMENT, folder)
+    return token_files.read_token_files(spark, folder, token_files.checksums, "ids_crc32 bigint")
