@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import decontamination, near_duplicates, personal_data, pieces, token_counts, token_files, toxicity, url_filter, vector_search
+from panelforge.llm import decontamination, near_duplicates, personal_data, pieces, repeated_passages, token_counts, token_files, toxicity, url_filter, vector_search
 from panelforge.sources.storage import fresh_folder
 from panelforge.sources.tables import read_table
 
@@ -37,19 +37,19 @@ def held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
-def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """Classifier fitted on the labelled documents that are not held out. The
     sample is chosen among ids, so only its texts are moved."""
-    labels = read_table(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & ~held_out())
+    labels = labels.where(F.col("toxic").isNotNull() & ~held_out())
     ids = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.TRAINING_ROWS)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return toxicity.train(docs.join(F.broadcast(ids), "doc_id"))
+    return toxicity.train(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; those from 0.7 on count as toxic."""
-    scored = toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    docs = read_table(spark, tables_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, read_table(spark, tables_dir, "labels")))
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
@@ -112,3 +112,10 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     token_files.write_token_files(docs, tokenizer_path("byte_bpe_50k.json"), END_OF_DOCUMENT, folder)
     return token_files.read_token_files(spark, folder, token_files.checksums, "ids_crc32 bigint")
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What of every document an earlier one holds already, and a checksum of
+    the rest."""
+    cut = repeated_passages.without_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

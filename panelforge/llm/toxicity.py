@@ -156,6 +156,13 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     return Model(slot, np.frombuffer(found[0]["weights"], np.float64), found[0]["bias"])
 
 
+def scores(texts: pa.Array, model: Model) -> np.ndarray:
+    """Score of each text, by its distinct n-grams."""
+    row, feature = ngram_hits(texts.to_pylist(), model.slot)
+    margin = model.bias + np.bincount(row, model.weights[feature], minlength=len(texts))
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+
+
 def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id and ``score`` from 0 to 1, higher where toxic is
     likelier, judged by the whole text. NULL and empty texts get the score of a
@@ -167,9 +174,23 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
         for batch in batches:
             for first, last in by_bytes(batch.column(1), PART_BYTES):
                 part = batch.slice(first, last - first)
-                row, feature = ngram_hits(part.column(1).to_pylist(), shared.value.slot)
-                margin = shared.value.bias + np.bincount(row, shared.value.weights[feature], minlength=len(part))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))], ["id", "score"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores(part.column(1), shared.value))], ["id", "score"])
 
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("score", T.DoubleType())])
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(score, schema).withColumnRenamed("id", id_col)
+
+
+def drop_toxic(docs: DataFrame, model: Model, limit: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose score is below
+    ``limit``. Rows are judged where they are, so nothing is shuffled."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in by_bytes(batch.column(place), PART_BYTES):
+                part = batch.slice(first, last - first)
+                yield part.filter(pa.array(scores(part.column(place), shared.value) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
