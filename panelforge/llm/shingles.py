@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from panelforge.llm.text_batches import WHITESPACE, flat_bytes
+from panelforge.llm.text_batches import WHITESPACE, by_bytes, flat_bytes
 
 SHINGLE_WORDS = 5
 
@@ -28,16 +28,19 @@ def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarra
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     space = WHITESPACE[data]
     first = ~space
-    first[1:] &= space[:-1] | (np.isin(np.arange(1, len(data)), starts) if len(starts) > 2 else False)
+    edge = np.zeros(len(data) + 1, bool)
+    edge[starts] = True
+    first[1:] &= space[:-1] | edge[1:-1]
     begin = np.flatnonzero(first)
     if not len(begin):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     # Each byte weighs by its place in the word; white space weighs nothing.
     small = data + np.where((data >= 65) & (data <= 90), np.uint8(32), np.uint8(0))
-    place = np.arange(len(data)) - np.repeat(begin, np.diff(np.append(begin, len(data)))) if begin[0] == 0 else np.arange(len(data)) - begin[np.maximum(np.cumsum(first) - 1, 0)]
-    longest = int(place.max()) + 1
-    power = np.cumprod(np.full(max(longest, 1), 0x9E3779B97F4A7C15, np.uint64))
-    value = np.where(space, np.uint64(0), (small.astype(np.uint64) + np.uint64(1)) * power[np.maximum(place, 0)])
+    place = np.arange(begin[0], len(data)) - np.repeat(begin, np.diff(np.append(begin, len(data))))
+    power = np.cumprod(np.full(int(place.max()) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    value = np.zeros(len(data), np.uint64)
+    value[begin[0] :] = (small[begin[0] :].astype(np.uint64) + np.uint64(1)) * power[place]
+    value[space] = 0
     word = mix(np.add.reduceat(value, begin))
     edge = np.searchsorted(begin, starts)
     count = np.diff(edge)
@@ -55,3 +58,11 @@ def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarra
     new[1:] = (row[1:] != row[:-1]) | (state[1:] != state[:-1])
     row, state = row[new], state[new]
     return state, np.searchsorted(row, np.arange(len(texts) + 1))
+
+
+def shingle_sets_of_many(texts: pa.Array, part_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``shingle_sets``, a part of the texts after the other, so that little
+    more than the sets is held at once."""
+    found = [shingle_sets(texts.slice(first, last - first)) for first, last in by_bytes(texts, part_bytes)]
+    hashes = np.concatenate([h for h, _ in found]) if found else np.zeros(0, np.uint64)
+    return hashes, np.concatenate([[0], np.cumsum(np.concatenate([np.diff(e) for _, e in found] or [[]]))]).astype(np.int64)
