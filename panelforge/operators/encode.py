@@ -43,11 +43,16 @@ def one_hot(df: DataFrame, levels: Mapping[str, Sequence], keep: bool = True) ->
     return out if keep else out.drop(*levels.keys())
 
 
+def named(column: str):
+    """A column by its exact name, which may hold dots or backticks."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def fit_standardizer(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row: mean and population sd of each column (sd 0 is replaced by 1)."""
     aggs = []
     for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
+        x = named(c).cast("double")
         sd = F.stddev_pop(x)
         aggs += [F.avg(x).alias(f"__mu{i}"), F.when((sd.isNull()) | (sd == 0), F.lit(1.0)).otherwise(sd).alias(f"__sd{i}")]
     return df.agg(*aggs)
@@ -56,8 +61,8 @@ def fit_standardizer(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def standardize(df: DataFrame, stats: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(x − mean) / sd with statistics from ``fit_standardizer``."""
     joined = with_scalars(df, stats)
-    new = {c: (F.col(c).cast("double") - F.col(f"__mu{i}")) / F.col(f"__sd{i}") for i, c in enumerate(cols)}
-    return joined.select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in df.columns])
+    new = {c: (named(c).cast("double") - F.col(f"__mu{i}")) / F.col(f"__sd{i}") for i, c in enumerate(cols)}
+    return joined.select(*[new[c].alias(c) if c in new else named(c) for c in df.columns])
 
 
 def hash_unit(id_col: str, seed: int):

@@ -12,6 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# NULL is written as this mark, so that it differs from an empty text. Spaces
+# around a value are part of it, and a quoted value may hold line breaks.
+FORMAT = {
+    "header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(
@@ -25,7 +31,7 @@ def write_csv(
     funnels all rows into one task); ``partition_by`` writes one folder per
     key value."""
     out = df.coalesce(1) if single_file else df
-    w = out.write.mode(mode).option("header", "true").option("quote", '"').option("escape", '"')
+    w = out.write.mode(mode).options(**FORMAT).option("quoteAll", "true")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
@@ -34,7 +40,7 @@ def write_csv(
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV with a declared schema (inference only when none is
     given, at the cost of an extra pass)."""
-    r = spark.read.option("header", "true").option("quote", '"').option("escape", '"').option("multiLine", "false")
+    r = spark.read.options(**FORMAT).option("multiLine", "true")
     if schema is None:
         return r.option("inferSchema", "true").csv(path)
     return r.option("enforceSchema", "false").schema(schema).option("mode", "FAILFAST").csv(path)

@@ -42,8 +42,11 @@ def pair_by_rank(left: DataFrame, right: DataFrame, left_name: str, right_name:
     j = a.join(b, "rank", "full")
     mismatch = F.col(left_name).isNull() | F.col(right_name).isNull()
     err = F.raise_error(F.lit("the two name lists differ in length; refusing to pair part of them"))
-    rank = F.when(mismatch, err).otherwise(F.col("rank")).cast("int")
-    return j.select(rank.alias("rank"), left_name, right_name)
+    # Every column carries the check, so it holds whichever of them is used.
+    return j.select(
+        F.when(mismatch, err).otherwise(F.col("rank")).cast("int").alias("rank"),
+        *[F.when(mismatch, err).otherwise(F.col(c)).cast("string").alias(c) for c in (left_name, right_name)],
+    )
 
 
 def members_by_group(df: DataFrame, key: str, member: str) -> DataFrame:

@@ -6,8 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from panelforge.operators.encode import fit_standardizer, standardize
 from panelforge.plans import passengers, regional
 from panelforge.sources import csv_io
+from panelforge.sources.manifest import pair_by_rank
 from panelforge.sources.storage import cut_lineage, fresh_folder
 from panelforge.sources.tables import PASSENGER_SCHEMA
 
@@ -40,6 +42,27 @@ def test_csv_keeps_quotes_commas_empty_text_and_nulls(spark):
     assert got[0][3] is None and got[1][3] == 1.5
 
 
+def test_csv_keeps_spaces_line_breaks_and_empty_text(spark):
+    # Made-up names.
+    rows = [(1, " Poe, Mr. A ", "", 1.0), (2, "Roe,\nMrs. B", None, None), (3, None, " ", 2.0)]
+    df = spark.createDataFrame(rows, "id long, name string, note string, v double")
+    path = fresh_folder(spark, "csv-test")
+    csv_io.write_csv(df, path)
+    assert sorted(map(tuple, csv_io.read_csv(spark, path, df.schema).collect())) == rows
+
+
+def test_name_lists_of_different_length_are_an_error(spark):
+    names = lambda *n: spark.createDataFrame([(x,) for x in n], "name string")
+    for column in ("a", "b"):
+        with pytest.raises(Exception, match="differ in length"):
+            pair_by_rank(names("x", "y"), names("X", "Y", "Z"), "a", "b").select(column).collect()
+
+
+def test_standardizing_accepts_dots_in_column_names(spark):
+    df = spark.createDataFrame([(1.0,), (3.0,)], ["Title_J."])
+    assert sorted(r[0] for r in standardize(df, fit_standardizer(df, ["Title_J."]), ["Title_J."]).collect()) == [-1.0, 1.0]
+
+
 def test_refresh_replaces_only_flagged_years(spark, sf001):
     folder = fresh_folder(spark, "refresh-test")
     full = regional.refresh_rollup(spark, sf001, folder, [2020, 2021])
