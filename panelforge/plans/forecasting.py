@@ -18,9 +18,6 @@ from panelforge.sources.storage import cut_lineage, fresh_folder
 
 SEASON = 365
 ACF_LAGS = 40
-# TBATS is fitted from this day on and forecasts this many days ahead.
-TBATS_START = "2015-01-01"
-TBATS_STEPS = 93
 SARIMA_ORDER = (6, 1, 0)
 SARIMA_SEASONAL = (3, 1, 0, 7)
 
@@ -63,7 +60,8 @@ def sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sarima_residual_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fit = sarima_fit(spark, tables_dir).where(F.col("step").isNull())
+    # Five diagnostics read the residuals, so the models are fitted once and stored.
+    fit = cut_lineage(sarima_fit(spark, tables_dir).where(F.col("step").isNull()))
     return timeseries.residual_diagnostics(fit, SERIES, "date", "residual", ACF_LAGS)
 
 
@@ -79,18 +77,14 @@ def store_sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_store = panel.groupBy("store", "date").agg(F.sum(F.coalesce(F.col("sales"), F.lit(0)).cast("long")).alias("sales"))
     series = windows.resample_daily(windows.cluster_by_series(per_store, ["store"]), ["store"], "date", "sales")
     fit = forecast.sarima(series, ["store"], "date", "sales", CUTOFF, FORECAST_END, SARIMA_ORDER, SARIMA_SEASONAL)
-    stores = fit.where(F.col("step").isNotNull()).select("store", "date", "step", "forecast")
+    stores = cut_lineage(fit.where(F.col("step").isNotNull()).select("store", "date", "step", "forecast"))
     totals = forecast.bottom_up(stores.withColumn("item", F.lit(0)), "store", "date", "forecast", ["store", "item"])
     steps = stores.select("date", "step").distinct()
     return totals.join(steps, "date").select("level", "store", "date", "step", "forecast")
 
 
-def tbats_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast.tbats(daily_series(spark, tables_dir), SERIES, "date", "sales", CUTOFF, TBATS_STEPS, TBATS_START)
-
-
 def bottom_up_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecast.bottom_up(recursive_regression_forecast(spark, tables_dir))
+    return forecast.bottom_up(cut_lineage(recursive_regression_forecast(spark, tables_dir)))
 
 
 def forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +128,6 @@ def demand_forecast_leaderboard(spark: SparkSession, tables_dir: str, folder: st
         "holt_winters": forecast.holt_winters(s, SERIES, "date", "sales", CUTOFF, FORECAST_END, SEASON),
         "sarima": forecast.sarima(s, SERIES, "date", "sales", CUTOFF, FORECAST_END, SARIMA_ORDER, SARIMA_SEASONAL)
         .where(F.col("step").isNotNull()),
-        "tbats": forecast.tbats(s, SERIES, "date", "sales", CUTOFF, TBATS_STEPS, TBATS_START),
     }
     stored = {}
     for name, fc in fits.items():

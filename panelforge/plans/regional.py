@@ -178,7 +178,7 @@ def weather_readings(spark: SparkSession, tables_dir: str, years=YEARS, as_of: s
     province attached."""
     stations = station_provinces(spark, tables_dir)
     files = manifest.station_years(stations, years)
-    raw = read_table(spark, tables_dir, WEATHER)
+    raw = read_table(spark, tables_dir, WEATHER).where(F.col("year").isin(list(years)))
     cols = ["station_id", "date_time", "year"] + [m for m, _ in WEATHER_MEASURES]
     # A reading row repeated exactly counts once (hash aggregation on the row).
     readings = raw.select(*cols).where(F.col("date_time") < F.lit(as_of)).distinct()
@@ -197,8 +197,8 @@ def rollup_readings(readings: DataFrame) -> DataFrame:
     return readings.groupBy("Province", "Date").agg(*[F.avg(n).alias(n) for _, n in WEATHER_MEASURES])
 
 
-def weather_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollup_readings(weather_readings(spark, tables_dir))
+def weather_rollup(spark: SparkSession, tables_dir: str, years=YEARS) -> DataFrame:
+    return rollup_readings(weather_readings(spark, tables_dir, years))
 
 
 def store_rollup(rollup: DataFrame, folder: str) -> None:
@@ -220,16 +220,14 @@ def weather_station_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_rollup(spark: SparkSession, tables_dir: str, folder: str, years) -> DataFrame:
     """Recompute the stored roll-up for flagged ``years`` only.
 
-    The folder is registered as a partitioned parquet table and each flagged
-    year is replaced by ``INSERT OVERWRITE ... PARTITION (year = y)``: Spark
-    replaces every stored province partition of that year (removing those
-    that get no rows) and leaves other years untouched. A rerun rewrites the
-    same years from the same input, so a stopped run is healed by running
-    again.
+    Only these years are read. Their stored partitions are replaced after the
+    new rows are complete, so a run that is stopped while it computes leaves
+    the folder as it was; other years are never touched. A rerun gives the
+    same folder.
     """
     from panelforge.sources.refresh import overwrite_years
 
-    fresh = weather_rollup(spark, tables_dir).withColumn("year", F.year("Date"))
+    fresh = weather_rollup(spark, tables_dir, list(years)).withColumn("year", F.year("Date"))
     overwrite_years(spark, fresh, folder, list(years), ROLLUP_SCHEMA)
     return read_rollup(spark, folder)
 
@@ -298,6 +296,17 @@ def integrated_panel(spark: SparkSession, tables_dir: str, rollup: DataFrame | N
     return integrate(cases(spark, tables_dir), population(spark, tables_dir), r)
 
 
+def latest_panel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest row of each province of the integrated panel."""
+    return latest_rows(integrated_panel(spark, tables_dir))
+
+
+def cleaned_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that the case model is fitted on: numbered days and provinces,
+    gaps filled."""
+    return clean(integrated_panel(spark, tables_dir)).rows
+
+
 def temperature_case_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     panel = integrated_panel(spark, tables_dir)
     per = profile.correlation_matrix(panel, ["MeanTemp", "numtoday"], by=["prname"])
@@ -449,6 +458,7 @@ class RegionalJob:
 
     def __init__(self, spark: SparkSession, tables_dir: str, folder: str):
         self.spark, self.tables_dir, self.folder = spark, tables_dir, folder
+        self._clean: CleanPanel | None = None
 
     def _stage(self, name: str, build, partition_by=()) -> DataFrame:
         path = f"{self.folder}/{name}"
@@ -460,12 +470,12 @@ class RegionalJob:
         return self.spark.read.parquet(path)
 
     def rollup(self) -> DataFrame:
-        df = self._stage(
+        self._stage(
             "weather_rollup",
             lambda: weather_rollup(self.spark, self.tables_dir).withColumn("year", F.year("Date")),
             ("year", "Province"),
         )
-        return df.select(*[f.name for f in ROLLUP_SCHEMA.fields]).withColumn("Date", F.col("Date").cast("date"))
+        return read_rollup(self.spark, f"{self.folder}/weather_rollup")
 
     def panel(self) -> DataFrame:
         return self._stage(
@@ -474,9 +484,11 @@ class RegionalJob:
         )
 
     def cleaned(self) -> CleanPanel:
-        rows = self._stage("model_rows", lambda: clean(self.panel()).rows)
-        scoring = self._stage("scoring_rows", lambda: clean(self.panel()).scoring)
-        return CleanPanel(rows, scoring)
+        def fresh() -> CleanPanel:
+            self._clean = self._clean or clean(self.panel())
+            return self._clean
+
+        return CleanPanel(self._stage("model_rows", lambda: fresh().rows), self._stage("scoring_rows", lambda: fresh().scoring))
 
     def model(self) -> PipelineModel:
         path = f"{self.folder}/model"

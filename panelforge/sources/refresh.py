@@ -1,11 +1,7 @@
 """Partition-wise refresh of stored tables.
 
-A stored table is a folder of parquet files partitioned by ``year`` (and
-more keys below it). Refreshing a set of years replaces exactly those years'
-partitions and nothing else, through Spark's own ``INSERT OVERWRITE`` with a
-static ``year`` partition: Spark removes the old partitions of that year,
-including those that get no new rows, and writes the new ones through its
-commit protocol. Other years are never touched.
+A stored table is a folder of parquet files partitioned by ``year`` and one more
+key. Refreshing a set of years replaces exactly those years' partitions.
 """
 
 from __future__ import annotations
@@ -13,13 +9,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelforge.sources.storage import fresh_folder, path_exists
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+def _ddl(fields: Sequence[T.StructField]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
 
 def overwrite_years(
@@ -30,30 +28,38 @@ def overwrite_years(
     schema: T.StructType,
     sub_partition: str = "Province",
 ) -> None:
-    """Replace the stored partitions of each year in ``years`` with ``rows``
-    of that year (``rows`` carries a ``year`` column). Each year is one
-    write job; rerunning with the same input gives the same folder."""
+    """Replace the stored partitions of ``years`` with ``rows`` of those years
+    (``rows`` carries a ``year`` column).
+
+    The new rows are first stored elsewhere, so whatever stops their
+    computation leaves the old partitions whole. Spark then replaces each
+    partition that has new rows when its write is complete. Partitions left
+    without rows go last. Rerunning with the same input gives the same folder."""
+    fields = [*[f for f in schema.fields if f.name != sub_partition], T.StructField("year", T.IntegerType()), schema[sub_partition]]
+    full, keys = T.StructType(fields), ["year", sub_partition]
+    wanted = F.col("year").isin([int(y) for y in years])
+    staged = fresh_folder(spark, "refreshed-years")
+    rows.where(wanted).select(*full.names).write.parquet(staged)
+    new = spark.read.schema(full).parquet(staged)
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(folder)
+    if not path_exists(spark, folder):
+        return
+    stored = spark.read.schema(full).parquet(folder).where(wanted).select(*keys).distinct()
+    # One row for each partition that has lost all its rows.
+    stale = stored.join(new.select(*keys).distinct(), keys, "left_anti").collect()
+    if stale:
+        _empty(spark, folder, fields, sub_partition, stale)
+
+
+def _empty(spark: SparkSession, folder: str, fields: Sequence[T.StructField], sub_partition: str, stale: Sequence[Row]) -> None:
+    """Overwrite stored partitions with no rows, through a table over the folder."""
     table = f"refresh_{uuid.uuid4().hex[:12]}"
-    data_cols = [f for f in schema.fields if f.name != sub_partition]
-    full = T.StructType(data_cols + [T.StructField("year", T.IntegerType()), schema[sub_partition]])
-    spark.sql(
-        f"CREATE TABLE {table} ({_ddl(full)}) USING parquet "
-        f"PARTITIONED BY (year, `{sub_partition}`) LOCATION '{folder}'"
-    )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.sql(f"CREATE TABLE {table} ({_ddl(fields)}) USING parquet PARTITIONED BY (year, `{sub_partition}`) LOCATION '{folder}'")
     try:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        for y in years:
-            view = f"{table}_y{int(y)}"
-            part = rows.where(F.col("year") == int(y)).select(*[f.name for f in data_cols], sub_partition)
-            part.createOrReplaceTempView(view)
-            cols = ", ".join(f"`{f.name}`" for f in data_cols)
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (year = {int(y)}, `{sub_partition}`) "
-                f"SELECT {cols}, `{sub_partition}` FROM {view}"
-            )
-            spark.catalog.dropTempView(view)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields[:-2])
+        for row in stale:
+            name = str(row[sub_partition]).replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year = {row['year']}, `{sub_partition}` = '{name}') SELECT {nothing} WHERE false")
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         # Dropping an external table keeps its files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")

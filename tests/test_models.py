@@ -143,14 +143,15 @@ def test_sarima_recovers_an_ar1_on_differences():
     assert res[3][0] == pytest.approx(0.6, abs=0.05)
 
 
-def test_tbats_recovers_two_seasons():
-    rng = np.random.default_rng(2)
-    t = np.arange(900)
-    y = 20 + 5 * np.sin(2 * np.pi * t / 7) + 3 * np.sin(2 * np.pi * t / 365.25) + rng.normal(scale=0.3, size=900)
-    fc, desc = kernels.tbats_fit_forecast(y, steps=14)
-    h = np.arange(900, 914)
-    truth = 20 + 5 * np.sin(2 * np.pi * h / 7) + 3 * np.sin(2 * np.pi * h / 365.25)
-    assert np.mean(np.abs(fc - truth)) < 0.6
+def test_short_series_get_a_holt_winters_forecast():
+    t = np.arange(500)
+    y = 10 + 0.02 * t + 4 * np.sin(2 * np.pi * t / 365)
+    fc, _, _ = kernels.holt_winters_additive(y, 365, 60)
+    h = np.arange(500, 560)
+    assert np.max(np.abs(fc - (10 + 0.02 * h + 4 * np.sin(2 * np.pi * h / 365)))) < 0.5
+    fc, _, _ = kernels.holt_winters_additive(np.full(20, 3.0), 365, 5)
+    assert fc == pytest.approx(np.full(5, 3.0))
+    assert kernels.holt_winters_additive(np.array([]), 365, 5) is None
 
 
 def test_one_series_alone_equals_the_same_series_in_a_panel(spark):

@@ -88,6 +88,24 @@ def test_refresh_replaces_only_flagged_years(spark, sf001):
     assert sorted(map(tuple, again.collect()), key=str) == before
 
 
+def test_a_stopped_refresh_leaves_the_old_year_whole(spark, sf001):
+    folder = fresh_folder(spark, "stopped-refresh-test")
+    before = sorted(map(tuple, regional.refresh_rollup(spark, sf001, folder, [2020, 2021]).collect()), key=str)
+    from panelforge.sources.refresh import overwrite_years
+
+    rows = regional.read_rollup(spark, folder).withColumn("year", F.year("Date"))
+    # Made up for the test: a row in the middle of the year stops the job.
+    stops = rows.withColumn("MaxTemp", F.when(F.dayofyear("Date") == 30, F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("MaxTemp")))
+    with pytest.raises(Exception, match="stopped"):
+        overwrite_years(spark, stops, folder, [2021], regional.ROLLUP_SCHEMA)
+    assert sorted(map(tuple, regional.read_rollup(spark, folder).collect()), key=str) == before
+
+
+def test_refresh_reads_only_flagged_years(spark, sf001):
+    plan = regional.weather_rollup(spark, sf001, [2021])._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(year,2021)" in plan or "In(year, [2021])" in plan
+
+
 def test_regional_job_resumes_from_stored_stages(spark, sf001):
     folder = fresh_folder(spark, "regional-job-test")
     first = regional.regional_case_forecast_job(spark, sf001, folder)
