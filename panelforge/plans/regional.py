@@ -176,9 +176,13 @@ def weather_readings(spark: SparkSession, tables_dir: str, years=YEARS, as_of: s
     """Distinct station-day readings of inventory stations in the manifest
     years, before ``as_of``, with measures as doubles and the station's
     province attached."""
-    stations = station_provinces(spark, tables_dir)
+    return station_readings(read_table(spark, tables_dir, WEATHER), station_provinces(spark, tables_dir), years, as_of)
+
+
+def station_readings(raw: DataFrame, stations: DataFrame, years=YEARS, as_of: str = AS_OF) -> DataFrame:
+    """The same from any raw readings and (station_id, Province) rows."""
     files = manifest.station_years(stations, years)
-    raw = read_table(spark, tables_dir, WEATHER).where(F.col("year").isin(list(years)))
+    raw = raw.where(F.col("year").isin(list(years)))
     cols = ["station_id", "date_time", "year"] + [m for m, _ in WEATHER_MEASURES]
     # A reading row repeated exactly counts once (hash aggregation on the row).
     readings = raw.select(*cols).where(F.col("date_time") < F.lit(as_of)).distinct()
@@ -445,6 +449,48 @@ def next_day_case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_next_day(model, c.rows, c.scoring)
 
 
+def least_squares(rows: DataFrame, predictors: list[str]) -> PipelineModel:
+    """Least squares of new cases with an intercept and no penalty."""
+    assembler = VectorAssembler(inputCols=predictors, outputCol="features", handleInvalid="error")
+    lr = LinearRegression(featuresCol="features", labelCol=TARGET, solver="normal", regParam=0.0)
+    return Pipeline(stages=[assembler, lr]).fit(rows.withColumn(TARGET, F.col(TARGET).cast("double")))
+
+
+def backtest(panel: DataFrame, rows: DataFrame) -> DataFrame:
+    """Next-day predictions for the last fifth of the modelled days, by models
+    of the days before it with and without weather, beside the cases that
+    ``panel`` then reports. Both inputs should be stored; they are read often."""
+    last = rows.agg((F.max("date_num") * 0.8).alias("__from"))
+    dated = with_scalars(rows, last)
+    train = cut_lineage(dated.where(F.col("date_num") < F.col("__from")).drop("__from"))
+    tried = dated.where(F.col("date_num") >= F.col("__from")).drop("__from").withColumn("date_num", F.col("date_num") + 1)
+    tried = tried.withColumn("date", F.date_add("date", 1))
+    for name, predictors in (("prediction", PREDICTORS), ("prediction_no_weather", [p for p in PREDICTORS if p != "MaxTemp"])):
+        scored = least_squares(train, predictors).transform(tried)
+        tried = scored.withColumn("__p", F.col("prediction")).select(*tried.columns, F.col("__p").alias(f"__{name}"))
+    found = tried.select("prname", "date", F.col("__prediction").alias("prediction"), F.col("__prediction_no_weather").alias("prediction_no_weather"))
+    found = found.join(panel.select("prname", "date", F.col(TARGET).alias("actual")), ["prname", "date"])
+    error = 100.0 * F.abs(F.col("actual") - F.col("prediction")) / F.col("actual")
+    return found.select("prname", "date", "actual", "prediction", "prediction_no_weather", F.when(F.col("actual") > 0, error).alias("pct_error"))
+
+
+def backtest_errors(found: DataFrame) -> DataFrame:
+    """Each province's mean absolute error with and without weather."""
+    errors = {n: F.avg(F.abs(F.col("actual") - F.col(p))) for n, p in (("mae", "prediction"), ("mae_no_weather", "prediction_no_weather"))}
+    return found.groupBy("prname").agg(*[e.alias(n) for n, e in errors.items()])
+
+
+def next_day_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backtest over the integrated panel. The errors by province are
+    stored beside its rows."""
+    panel = cut_lineage(integrated_panel(spark, tables_dir))
+    folder = fresh_folder(spark, "case-backtest")
+    backtest(panel, cut_lineage(clean(panel).rows)).write.parquet(f"{folder}/days")
+    found = spark.read.parquet(f"{folder}/days")
+    backtest_errors(found).write.parquet(f"{folder}/errors")
+    return found
+
+
 # ---------------------------------------------------------------- the stored job
 
 
