@@ -312,7 +312,8 @@ def cleaned_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def temperature_case_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    panel = integrated_panel(spark, tables_dir)
+    # Stored, as both matrices read it.
+    panel = cut_lineage(integrated_panel(spark, tables_dir).select("prname", "MeanTemp", "numtoday"))
     per = profile.correlation_matrix(panel, ["MeanTemp", "numtoday"], by=["prname"])
     overall = profile.correlation_matrix(panel, ["MeanTemp", "numtoday"])
     pick = (F.col("col_a") == "MeanTemp") & (F.col("col_b") == "numtoday")
