@@ -18,6 +18,11 @@ query with every training row:
    pass both tests and is equi-joined to those rings' rows only.
 4. Exact distances on the candidates; the k nearest by (distance, id) vote.
 
+Of equal vectors only the k smallest ids can be neighbours, so the others are
+left out first. Where cells still grow large, their rings are split by pivots of
+their own until no part holds more than CELL_ROWS rows; queries then go down to
+the parts whose balls they can reach.
+
 Every training row is a candidate in principle; the bounds only skip rows
 that provably cannot be among the k nearest.
 """
@@ -34,6 +39,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from panelforge.session import ship_package
+from panelforge.sources.storage import cut_lineage
 
 PIVOT_SEED = 17
 # Target training rows per pivot cell, and the bounds on the pivot count.
@@ -41,6 +47,9 @@ ROWS_PER_CELL = 16
 MIN_PIVOTS, MAX_PIVOTS = 8, 1024
 # Rings of distance-to-pivot per cell.
 RINGS = 8
+# Rings of cells with more rows than this are split, each by so many pivots.
+CELL_ROWS = 512
+FAN_OUT = 32
 # Pruning tests compare computed distances; this slack keeps them conservative.
 REL_SLACK, ABS_SLACK = 1e-7, 1e-9
 
@@ -76,8 +85,37 @@ def _exact_distances(A: np.ndarray, B: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sqdist(a: str, b: str):
-    return F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+def _sqdist(a, b):
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def _to_nearest_part(rows: DataFrame, parts: DataFrame, feats: str) -> DataFrame:
+    """Rows of split nodes in the nearest part of their node, ``far`` from its pivot."""
+    near = F.array_min(F.transform("parts", lambda c: F.struct(F.sqrt(_sqdist(feats, c["p"])).alias("far"), c["part"].alias("part"))))
+    moved = rows.join(parts, "node").withColumn("__near", near)
+    return moved.select(*[c for c in rows.columns if c not in ("node", "far")], F.col("__near.part").alias("node"), F.col("__near.far").alias("far"))
+
+
+def _split_large_nodes(rows: DataFrame, k: int, most: int) -> list[tuple[DataFrame, DataFrame | None]]:
+    """Split every node with more than ``most`` rows by pivots of its own, and
+    its parts again, until all are small. Gives for each level the rows and the
+    split nodes with their parts (number, pivot, radius); the last level has no
+    split node. Rows of split nodes are found on the next level only."""
+    fan_out = max(FAN_OUT, 2 * k)
+    levels = []
+    while True:
+        large = cut_lineage(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("node"))
+        if large.isEmpty():
+            return [*levels, (rows, None)]
+        inside = rows.join(large, "node", "left_semi")
+        order = Window.partitionBy("node").orderBy(F.xxhash64("__id", F.lit(PIVOT_SEED)), "__id")
+        chosen = inside.withColumn("__i", F.row_number().over(order)).where(F.col("__i") <= fan_out)
+        pivots = cut_lineage(chosen.select("node", (F.col("node") * fan_out + F.col("__i") - 1).alias("part"), F.col("__f").alias("p")))
+        listed = lambda df, *more: df.groupBy("node").agg(F.collect_list(F.struct("part", "p", *more)).alias("parts"))
+        moved = cut_lineage(_to_nearest_part(inside, listed(pivots), "__f"))
+        radius = moved.groupBy(F.col("node").alias("part")).agg(F.max("far").alias("radius"))
+        levels.append((rows.join(large, "node", "left_anti"), cut_lineage(listed(pivots.join(radius, "part"), "radius"))))
+        rows = moved
 
 
 def knn_neighbours(
@@ -88,6 +126,7 @@ def knn_neighbours(
     label: str = "Survived",
     feats: str = "features",
     n_pivots: int | None = None,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """The k nearest training rows of every query row: (query id, rank,
     neighbour id, label, distance), ordered by (distance, neighbour id).
@@ -99,6 +138,8 @@ def knn_neighbours(
     spark = train.sparkSession
     sc = spark.sparkContext
     tr = train.select(F.col(id_col).alias("__id"), F.col(label).alias("__y"), F.col(feats).alias("__f"))
+    copies = Window.partitionBy("__f").orderBy("__id")
+    tr = tr.withColumn("__copy", F.row_number().over(copies)).where(F.col("__copy") <= k).drop("__copy").persist()
     qr = query.select(F.col(id_col).alias("__qid"), F.col(feats).alias("__qf"))
     n_train = tr.count()
     if n_train == 0:
@@ -134,10 +175,12 @@ def knn_neighbours(
     # One row per pivot cell: bounded by the number of pivots.
     rmin, rmax, kth_r = np.zeros(P), np.full(P, -1.0), np.full(P, np.inf)
     train_err = 0.0
+    large = np.zeros(P, bool)
     for r in stats_df.collect():
         c = int(r["cell"])
         rmin[c], rmax[c] = float(r["rmin"]), float(r["rmax"])
         train_err = max(train_err, float(r["err"]))
+        large[c] = int(r["n"]) > max(cell_rows, k)
         if int(r["n"]) >= k:
             kth_r[c] = float(r["kth"])
     width = np.where(rmax > rmin, (rmax - rmin) / RINGS, 1.0)
@@ -145,20 +188,34 @@ def knn_neighbours(
         {"rmin": rmin, "rmax": rmax, "kth": kth_r, "width": width, "pp": _exact_distances(pivots, pivots),
          "train_err": train_err}
     )
-    ring_of = F.least(
+    # A query may lie outside all rings of its cell; it then belongs to the nearest.
+    ring_of = F.greatest(F.lit(0), F.least(
         F.floor((F.col("r") - F.col("__rmin")) / F.col("__w")).cast("int"), F.lit(RINGS - 1)
-    )
+    ))
     ring_table = spark.createDataFrame(
-        [(int(c), float(rmin[c]), float(width[c])) for c in range(P)], "cell int, __rmin double, __w double"
+        [(int(c), float(rmin[c]), float(width[c]), bool(large[c])) for c in range(P)],
+        "cell int, __rmin double, __w double, large boolean",
     )
+    node = (F.col("cell") * RINGS + F.col("ring")).cast("long")
     # The per-cell table has one row per pivot (bounded), so it is broadcast.
-    train_rings = tcells.join(F.broadcast(ring_table), "cell").withColumn("ring", ring_of).drop("__rmin", "__w")
+    train_rings = tcells.join(F.broadcast(ring_table), "cell").withColumn("ring", ring_of).select(
+        "__id", "__y", "__f", "r", node.alias("node")
+    )
+    levels = _split_large_nodes(train_rings, k, max(cell_rows, k)) if large.any() else [(train_rings, None)]
 
     qcells = qr.repartition(parts).withColumn("__n", nearest(F.col("__qf"))).select(
-        "__qid", "__qf", F.col("__n.cell").alias("cell")
+        "__qid", "__qf", F.col("__n.cell").alias("cell"), F.col("__n.r").alias("r")
     ).persist()
-    # Phase 1: the exact k-th distance among the query's own cell.
-    own = qcells.join(tcells.select("cell", "__f"), "cell").select("__qid", F.sqrt(_sqdist("__qf", "__f")).alias("__d"))
+    # Phase 1: the exact k-th distance among the query's own cell, or its own part of a large one.
+    distance = F.sqrt(_sqdist("__qf", "__f"))
+    placed = qcells.join(F.broadcast(ring_table), "cell").withColumn("ring", ring_of)
+    own = placed.where(~F.col("large")).join(tcells.select("cell", "__f"), "cell").select("__qid", distance.alias("__d"))
+    if large.any():
+        at = placed.where("large").select("__qid", "__qf", node.alias("node"))
+        for rows, parts_of in levels:
+            own = own.union(at.join(rows.select("node", "__f"), "node").select("__qid", distance.alias("__d")))
+            if parts_of is not None:
+                at = _to_nearest_part(at, parts_of, "__qf").drop("far")
     own_k = own.withColumn("__rk", F.row_number().over(Window.partitionBy("__qid").orderBy("__d"))).where(
         F.col("__rk") == k
     ).select("__qid", F.col("__d").alias("__own"))
@@ -209,10 +266,17 @@ def knn_neighbours(
         F.explode("__p.probes").alias("__pr"),
     )
     probe_rows = exploded.select(
-        "__qid", "__qf", "__theta", "__slack", F.col("__pr.cell").alias("cell"), F.col("__pr.ring").alias("ring"),
+        "__qid", "__qf", "__theta", "__slack", (F.col("__pr.cell") * RINGS + F.col("__pr.ring")).cast("long").alias("node"),
         F.col("__pr.dq").alias("__dq"),
     )
-    pairs = probe_rows.join(train_rings.select("cell", "ring", "__id", "__y", "__f", "r"), ["cell", "ring"])
+    pairs = None
+    for rows, parts_of in levels:
+        met = probe_rows.join(rows.select("node", "__id", "__y", "__f", "r"), "node")
+        pairs = met if pairs is None else pairs.unionByName(met)
+        if parts_of is not None:
+            within = lambda c: F.sqrt(_sqdist("__qf", c["p"])) - c["radius"] <= F.col("__slack")
+            reached = F.explode(F.transform(F.filter("parts", within), lambda c: c["part"])).alias("node")
+            probe_rows = probe_rows.join(parts_of, "node").select(*[c for c in probe_rows.columns if c != "node"], reached)
     pairs = pairs.where(F.abs(F.col("__dq") - F.col("r")) <= F.col("__slack"))
     cand = pairs.select("__qid", "__id", "__y", F.sqrt(_sqdist("__qf", "__f")).alias("__d"), "__theta").where(
         F.col("__d") <= F.col("__theta") * (1 + 1e-12) + 1e-15

@@ -26,14 +26,14 @@ def _frame(spark, ids, X, y=None):
     return spark.createDataFrame(rows, "PassengerId long, Survived int, features array<double>")
 
 
-@pytest.mark.parametrize("k,n_pivots", [(1, None), (3, None), (3, 5), (10, 40)])
-def test_knn_equals_brute_force(spark, k, n_pivots):
+@pytest.mark.parametrize("k,n_pivots,cell_rows", [(1, None, 512), (3, 5, 512), (10, 40, 512), (3, 1, 3), (10, 2, 20)])
+def test_knn_equals_brute_force(spark, k, n_pivots, cell_rows):
     X, y = _rows_with_ties(300, 4, 1)
     Q, _ = _rows_with_ties(80, 4, 2)
     Q[0] = X[4]  # a query that coincides with training rows
     train = _frame(spark, np.arange(300), X, y)
     query = _frame(spark, np.arange(1000, 1080), Q)
-    got = classify.knn_neighbours(train, query, k, n_pivots=n_pivots).toPandas()
+    got = classify.knn_neighbours(train, query, k, n_pivots=n_pivots, cell_rows=cell_rows).toPandas()
     for qi, q in enumerate(Q):
         d = np.sqrt(((X - q) ** 2).sum(axis=1))
         want = list(np.lexsort((np.arange(300), d))[:k])
