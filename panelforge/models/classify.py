@@ -383,6 +383,8 @@ def fit_logistic(train: DataFrame, C: float, label: str = "Survived", feats: str
         beta = beta - step
         if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(beta))):
             break
+    else:
+        raise RuntimeError(f"the logistic regression has not converged after {max_iter} steps")
     return LogisticModel(beta[:-1], beta[-1], it)
 
 

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def exact_names(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Build ``query(spark, ...)`` with column names told apart by case, as
+    columns named for levels may differ in nothing else."""
+
+    @wraps(query)
+    def build(spark, *args, **kwargs):
+        setting = "spark.sql.caseSensitive"
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "true")
+        try:
+            return query(spark, *args, **kwargs)
+        finally:
+            spark.conf.set(setting, before)
+
+    return build
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a single-row aggregate to every row. The right
     side is one row by construction, so it is broadcast."""

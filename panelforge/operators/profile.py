@@ -9,6 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.sources.storage import cut_lineage
+
+QUARTILES = (0.25, 0.5, 0.75)
+
 
 def _stack(df: DataFrame, entries: Sequence[tuple[str, Sequence[Column]]], names: Sequence[str]) -> DataFrame:
     """Unpivot: one output row per entry, each entry a name and its columns."""
@@ -44,10 +48,36 @@ def duplicate_audit(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
+def quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(``column_name``, ``q25``, ``q50``, ``q75``): exact, with linear
+    interpolation, for each column that has values.
+
+    Distinct values are sorted across all tasks. The counts of the tasks before
+    tell where the ranks of a task begin, so none holds a whole column."""
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
+    counts = df.select(F.inline(values)).where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    # Stored, as a repeated range partitioning may cut elsewhere.
+    dealt = cut_lineage(counts.repartitionByRange("column_name", "v").withColumn("task", F.spark_partition_id()))
+    before = Window.partitionBy("column_name").orderBy("task")
+    totals = dealt.groupBy("column_name", "task").agg(F.sum("n").alias("own"))
+    totals = totals.select("column_name", "task", (F.sum("own").over(before) - F.col("own")).alias("ahead"), F.sum("own").over(Window.partitionBy("column_name")).alias("total"))
+    end = F.col("ahead") + F.sum("n").over(Window.partitionBy("column_name", "task").orderBy("v"))
+    ranked = dealt.join(totals, ["column_name", "task"]).withColumn("end", end)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("end")) & (rank >= F.col("end") - F.col("n")), F.col("v")))
+
+    found = []
+    for i, q in enumerate(QUARTILES):
+        place = (F.col("total") - 1) * q
+        found += [at(F.floor(place)).alias(f"lo{i}"), at(F.ceil(place)).alias(f"hi{i}"), F.first(place - F.floor(place)).alias(f"part{i}")]
+    between = lambda i: F.when(F.col(f"part{i}") == 0, F.col(f"lo{i}")).otherwise((1 - F.col(f"part{i}")) * F.col(f"lo{i}") + F.col(f"part{i}") * F.col(f"hi{i}"))
+    return ranked.groupBy("column_name").agg(*found).select("column_name", *[between(i).alias(f"q{int(100 * q)}") for i, q in enumerate(QUARTILES)])
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles (linear interpolation) and
-    max per numeric column. Exact ``percentile`` keeps a value -> count map,
-    so its memory follows the number of distinct values, not rows."""
+    max per numeric column."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
@@ -56,7 +86,6 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.avg(x).alias(f"m{i}"),
             F.stddev_samp(x).alias(f"s{i}"),
             F.min(x).alias(f"lo{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
             F.max(x).alias(f"hi{i}"),
         ]
     agg = df.agg(*aggs)
@@ -68,15 +97,13 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                 F.col(f"m{i}"),
                 F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}")),
                 F.col(f"lo{i}"),
-                F.col(f"q{i}")[0],
-                F.col(f"q{i}")[1],
-                F.col(f"q{i}")[2],
                 F.col(f"hi{i}"),
             ],
         )
         for i, c in enumerate(cols)
     ]
-    return _stack(agg, entries, ["column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"])
+    found = _stack(agg, entries, ["column_name", "count", "mean", "std", "min", "max"]).join(quartiles(df, cols), "column_name", "left")
+    return found.select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def long_values(df: DataFrame, cols: Sequence[str], as_text: bool = True) -> DataFrame:
@@ -306,7 +333,6 @@ def profile_table(df: DataFrame, numeric: Sequence[str], text: Sequence[str], hi
         x = F.col(c).cast("double")
         aggs += [
             F.count(x).alias(f"nn{i}"),
-            F.count_distinct(x).alias(f"nd{i}"),
             F.count_if(x == 0).alias(f"z{i}"),
             F.skewness(x).alias(f"sk{i}"),
             F.kurtosis(x).alias(f"ku{i}"),
@@ -315,7 +341,7 @@ def profile_table(df: DataFrame, numeric: Sequence[str], text: Sequence[str], hi
         ]
     for i, c in enumerate(text):
         s = F.col(c)
-        aggs += [F.count(s).alias(f"tn{i}"), F.count_distinct(s).alias(f"td{i}"), F.count_if(s == "").alias(f"te{i}")]
+        aggs += [F.count(s).alias(f"tn{i}"), F.count_if(s == "").alias(f"te{i}")]
     agg = df.agg(*aggs)
     entries = []
     for i, c in enumerate(numeric):
@@ -326,16 +352,21 @@ def profile_table(df: DataFrame, numeric: Sequence[str], text: Sequence[str], hi
         skew = F.when(k >= 3, g1 * F.sqrt(k * (k - 1)) / (k - 2))
         kurt = F.when(k >= 4, ((k + 1) * g2 + 6) * (k - 1) / ((k - 2) * (k - 3)))
         entries.append(
-            (c, [F.lit("numeric"), F.col(f"nn{i}"), F.col(f"nd{i}"), F.col(f"z{i}"), F.col(f"m{i}"), F.col(f"sd{i}"), skew, kurt])
+            (c, [F.lit("numeric"), F.col(f"nn{i}"), F.col(f"z{i}"), F.col(f"m{i}"), F.col(f"sd{i}"), skew, kurt])
         )
     for i, c in enumerate(text):
         entries.append(
-            (c, [F.lit("text"), F.col(f"tn{i}"), F.col(f"td{i}"), F.lit(None).cast("long"), F.lit(None).cast("double"),
+            (c, [F.lit("text"), F.col(f"tn{i}"), F.lit(None).cast("long"), F.lit(None).cast("double"),
                  F.lit(None).cast("double"), F.lit(None).cast("double"), F.lit(None).cast("double")])
         )
     entries = [(c, [F.col("__n")] + cs) for c, cs in entries]
     res = _stack(agg, entries,
-                 ["column_name", "n_rows", "kind", "non_null", "n_distinct", "n_zeros", "mean", "std", "skewness", "kurtosis"])
+                 ["column_name", "n_rows", "kind", "non_null", "n_zeros", "mean", "std", "skewness", "kurtosis"])
+    # Counted by column and value, so that rows aren't multiplied by a distinct count for each column.
+    # Adding zero makes one value of both zeros.
+    texts = [(F.col(c).cast("double") + 0.0).cast("string").alias(c) for c in numeric] + [F.col(c) for c in text]
+    values = long_values(df.select(*texts), [*numeric, *text]).where(F.col("value").isNotNull()).distinct()
+    res = res.join(values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct")), "column_name", "left").fillna(0, ["n_distinct"])
     return res.select(
         "column_name",
         "kind",

@@ -35,6 +35,7 @@ def _holdout(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("Survived").isNull())
 
 
+@encode.exact_names
 def knn_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, _, _ = _standardized(spark, tables_dir)
     neigh = classify.knn_neighbours(_labelled(rows), _holdout(rows), KNN_K)
@@ -45,6 +46,7 @@ def _split(rows: DataFrame) -> DataFrame:
     return encode.random_split(_labelled(rows), "PassengerId", pz.TEST_SHARE, pz.SPLIT_SEED)
 
 
+@encode.exact_names
 def knn_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, _, _ = _standardized(spark, tables_dir)
     split = _split(rows).persist()
@@ -57,6 +59,7 @@ def knn_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@encode.exact_names
 def logistic_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, _, _ = _standardized(spark, tables_dir)
     train = _labelled(rows).persist()
@@ -64,6 +67,7 @@ def logistic_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.score_logistic(model, _holdout(rows))
 
 
+@encode.exact_names
 def svm_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, _, _ = _standardized(spark, tables_dir)
     train = _labelled(rows).persist()
@@ -71,6 +75,7 @@ def svm_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.score_svm(model, _holdout(rows))
 
 
+@encode.exact_names
 def regularization_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both linear models for every C, fitted on one cached training side.
     The twelve fits are independent, so they are submitted as concurrent
@@ -115,6 +120,7 @@ def classification_metrics(spark: SparkSession, tables_dir: str, predictions: Da
     return classify.accuracy_by(pred, truth, "PassengerId", "Survived", ["split"])
 
 
+@encode.exact_names
 def passenger_survival_classification(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The whole passenger job. Fill statistics, scaling statistics and the
     split are stored under ``folder``; four classifiers are fitted on the

@@ -221,6 +221,7 @@ def deck_donor_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_deck(df, modes).select("PassengerId", "deck")
 
 
+@encode.exact_names
 def passenger_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     lab = _titled(spark, tables_dir)
     hold = with_titles(with_bands(holdout(spark, tables_dir)))
@@ -231,6 +232,7 @@ def passenger_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enc
 
 
+@encode.exact_names
 def passenger_feature_preparation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare(spark, tables_dir).rows
 
@@ -242,6 +244,7 @@ def standardized(prep: PreparedPassengers) -> tuple[DataFrame, list[str]]:
     return encode.standardize(prep.rows, stats, feats), feats
 
 
+@encode.exact_names
 def passenger_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return standardized(prepare(spark, tables_dir))[0]
 

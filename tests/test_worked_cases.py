@@ -4,6 +4,7 @@ ones: NULLs, ties, constants, edges)."""
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -203,3 +204,13 @@ def test_types_of_daily_series(spark):
     df = spark.createDataFrame([(dt.date(2020, 1, 1), 1)], s).withColumn("k", F.lit(1))
     out = windows.resample_daily(df, ["k"], "date", "v")
     assert out.schema["v"].dataType == T.IntegerType()
+
+
+def test_quartiles_and_distinct_counts_over_many_tasks(spark):
+    values = np.random.default_rng(3).integers(-500, 500, 4001) / 8
+    df = spark.createDataFrame([(float(v), None if v > 0 else str(v), None) for v in values], "x double, s string, none double").repartition(7)
+    found = {r["column_name"]: r for r in profile.describe_numeric(df, ["x", "none"]).collect()}
+    assert [found["x"][c] for c in ("q25", "q50", "q75")] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]))
+    assert found["none"]["count"] == 0 and found["none"]["q50"] is None
+    counts = {r["column_name"]: r["n_distinct"] for r in profile.profile_table(df, ["x", "none"], ["s"]).collect()}
+    assert counts == {"x": len(set(values)), "s": len(set(values[values <= 0])), "none": 0}
