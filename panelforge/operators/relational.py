@@ -1,7 +1,6 @@
-"""Relational building blocks: projections, filters, recodes, joins, unions,
-deduplication and ordered limits. Each is a DataFrame -> DataFrame function
-written with the DataFrame API, so Catalyst can push filters and prune
-columns through it."""
+"""Choosing, ordering and rounding rows, and SQL over named frames. Each is a
+DataFrame -> DataFrame function written with the DataFrame API, so Catalyst can
+push filters and prune columns through it."""
 
 from __future__ import annotations
 
@@ -10,45 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelforge.functions.scalars import recode as recode_column
-from panelforge.functions.scalars import to_double
-
-
-def project(df: DataFrame, keep: Sequence[str | int] | None = None, drop: Sequence[str] = ()) -> DataFrame:
-    """Select columns by name or position, then drop columns by name."""
-    if keep is not None:
-        names = [df.columns[c] if isinstance(c, int) else c for c in keep]
-        df = df.select(*[F.col(f"`{n}`") for n in names])
-    return df.drop(*drop) if drop else df
-
-
-def rename_columns(df: DataFrame, names: Mapping[str, str] | Sequence[str]) -> DataFrame:
-    """Rename by mapping, or all columns by position from a list."""
-    if isinstance(names, Mapping):
-        return df.withColumnsRenamed(dict(names))
-    if len(names) != len(df.columns):
-        raise ValueError("a positional rename needs one name per column")
-    return df.toDF(*names)
-
-
-def cast_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Measures as DOUBLE; text that is not a number becomes NULL instead of
-    failing the job."""
-    return df.withColumns({c: to_double(c) for c in cols})
-
-
-def tag_constant(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))
-
-
-def filter_exclude(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Drop rows whose value is listed; NULL keys are dropped too."""
-    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
-
-
-def filter_include(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    return df.where(F.col(col).isin(list(values)))
-
 
 def filter_threshold(df: DataFrame, bounds: Mapping[str, float]) -> DataFrame:
     """Strict lower bounds on several columns."""
@@ -76,94 +36,6 @@ def date_slice(df: DataFrame, date: str, start=None, end=None) -> DataFrame:
     return df
 
 
-def bounded_scan(df: DataFrame, date: str, as_of) -> DataFrame:
-    """Only the elapsed days of a file that runs to the end of its year."""
-    return df.where(F.col(date) < F.lit(as_of))
-
-
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.na.drop(subset=list(cols))
-
-
-def recode(df: DataFrame, col: str, mapping: Mapping) -> DataFrame:
-    """Replace mapped values in one pass (no cascading); others pass through."""
-    return df.withColumn(col, recode_column(col, mapping))
-
-
-def conditional_update(df: DataFrame, col: str, rules: Sequence[tuple[Column, object]]) -> DataFrame:
-    """Overwrite ``col`` where a rule's condition holds; the first matching
-    rule wins, other rows keep their value."""
-    expr = None
-    for cond, value in rules:
-        v = value if isinstance(value, Column) else F.lit(value)
-        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    return df.withColumn(col, expr.otherwise(F.col(col)) if expr is not None else F.col(col))
-
-
-def join_full_outer(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
-    return left.join(right, left[left_on] == right[right_on], "full")
-
-
-def join_inner_composite(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    return left.join(right, list(on), "inner")
-
-
-def join_lookup(df: DataFrame, stats: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Attach exactly one value per row from a statistics table keyed by
-    ``on`` (keys must be unique there); rows without a match keep NULLs.
-    Adaptive execution broadcasts the table once its measured size is small."""
-    return df.join(stats, list(on), "left")
-
-
-def join_interval(
-    df: DataFrame, ranges: DataFrame, keys: Sequence[str], point: str, lo: str = "lo", hi: str = "hi", order: str | None = None
-) -> DataFrame:
-    """Match each row to its key's ranges with lo ≤ point ≤ hi: an equi-join
-    on the keys plus a range condition. With ``order``, only the matching
-    range with the least ``order`` value is kept per row."""
-    keys = list(keys)
-    rid = "__row"
-    base = df.withColumn(rid, F.monotonically_increasing_id())
-    r = ranges.select(*keys, *[c for c in ranges.columns if c not in keys])
-    cond = [base[k] == r[k] for k in keys] + [base[point] >= r[lo], base[point] <= r[hi]]
-    joined = base.join(r, cond, "left").drop(*[r[k] for k in keys])
-    if order is None:
-        return joined.drop(rid)
-    w = Window.partitionBy(rid).orderBy(F.col(order).asc_nulls_last())
-    return joined.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") == 1).drop("__rk", rid)
-
-
-def join_aligned(df: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Attach columns of ``right`` by keys and date (or row id)."""
-    return df.join(right, list(on), "left")
-
-
-def join_by_rank(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """Pair the k-th distinct value of ``left_col`` with the k-th of
-    ``right_col`` (code-point order); lists of different lengths fail."""
-    from panelforge.sources.manifest import pair_by_rank
-
-    return pair_by_rank(left.select(F.col(left_col).alias("name")), right.select(F.col(right_col).alias("name")),
-                        left_col, right_col)
-
-
-def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """N-way UNION ALL aligned to the first frame's columns."""
-    first = frames[0]
-    out = first
-    for f in frames[1:]:
-        out = out.unionByName(f.select(*first.columns))
-    return out
-
-
-def union_padded(frames: Sequence[DataFrame]) -> DataFrame:
-    """Append frames with different columns; absent columns become NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key under an explicit order."""
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -185,12 +57,6 @@ def sort_rows(df: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     return df.orderBy(*by)
 
 
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The distinct value combinations, and how many there are."""
-    d = df.select(*cols).distinct()
-    return d, d.agg(F.count(F.lit(1)).alias("n_distinct"))
-
-
 def round_columns(df: DataFrame, cols: Sequence[str], digits: int) -> DataFrame:
     """Half-up rounding of many columns at once."""
     return df.withColumns({c: F.round(F.col(c), digits) for c in cols})

@@ -1,7 +1,7 @@
-"""Grouped summaries and pivots: per-group means, sums, periods, modes,
-coverage, label rates, breakdowns, pivots and cross-tabulations. All are
-partial-then-final aggregations; pivots take their column values as
-parameters so no extra job is needed to discover them."""
+"""Grouped summaries and pivots: coverage of dates, label rates, breakdowns,
+pivots and cross-tabulations. All are partial-then-final aggregations; pivots
+take their column values as parameters so no extra job is needed to discover
+them."""
 
 from __future__ import annotations
 
@@ -10,49 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.operators.impute import fit_mode
-
-
-def members_by_group(df: DataFrame, key: str, member: str) -> DataFrame:
-    from panelforge.sources.manifest import members_by_group as members
-
-    return members(df, key, member)
-
 
 def date_coverage(df: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
-    """First and last date, span in days, distinct days and missing days."""
+    """First and last date, span in days, distinct days, missing days and rows."""
     g = df.groupBy(*keys).agg(
-        F.min(date).alias("first_date"), F.max(date).alias("last_date"), F.count_distinct(date).alias("n_days")
+        F.min(date).alias("first_date"), F.max(date).alias("last_date"), F.count_distinct(date).alias("n_days"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
     span = F.datediff("last_date", "first_date")
-    return g.select(*keys, "first_date", "last_date", span.alias("span_days"), "n_days",
-                    (span + 1 - F.col("n_days")).alias("missing_days"))
-
-
-def group_mean(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """NULL-skipping mean of each measure per group."""
-    return df.groupBy(*keys).agg(*[F.avg(m).alias(m) for m in measures])
-
-
-def group_sum(df: DataFrame, sets: Sequence[Sequence[str]], value: str) -> DataFrame:
-    """Sums of ``value`` for several groupings from one scan (grouping sets);
-    ``grouping_id`` tells which grouping a row belongs to."""
-    cols = sorted({c for s in sets for c in s})
-    return df.groupingSets([list(s) for s in sets], *cols).agg(
-        F.sum(value).alias(value), F.grouping_id().alias("grouping_id")
-    )
-
-
-def period_mean(df: DataFrame, keys: Sequence[str], date: str, value: str, period: str = "year") -> DataFrame:
-    """Mean of daily totals per key and calendar period."""
-    daily = df.groupBy(*keys, date).agg(F.sum(value).alias("__d"))
-    per = {"year": F.year, "month": F.month, "quarter": F.quarter}[period]
-    return daily.groupBy(*keys, per(date).alias(period)).agg(F.avg("__d").alias(f"mean_daily_{value}"))
-
-
-def group_mode(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Most frequent non-null value per group, ties to the smallest."""
-    return fit_mode(df, keys, col)
+    return g.select(*keys, "first_date", "last_date", span.cast("int").alias("span_days"), "n_days",
+                    (span + 1 - F.col("n_days")).cast("long").alias("missing_days"), "n_rows")
 
 
 def target_rate(df: DataFrame, dims: Sequence[str], label: str) -> DataFrame:
@@ -74,7 +41,7 @@ def class_breakdown(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame
     return counts.select(
         "column_name", "value", label, "n",
         (100.0 * F.col("n") / F.sum("n").over(Window.partitionBy("column_name", label))).alias("pct_of_label"),
-        F.sum("n").over(Window.partitionBy("column_name", "value")).alias("value_total"),
+        F.sum("n").over(Window.partitionBy("column_name", "value")).cast("long").alias("value_total"),
     )
 
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.scalars import bin_values, extract_title, leading_code
-from panelforge.operators import encode, impute, profile
+from panelforge.operators import encode, impute, profile, summaries
 from panelforge.sources import csv_io
 from panelforge.sources.storage import cut_lineage, fresh_folder
 from panelforge.sources.tables import HOLDOUT, PASSENGER_SCHEMA, PASSENGERS, read_table
@@ -299,27 +299,12 @@ BREAKDOWN = ["Cat_age", "SibSp", "Parch", "Pclass", "Embarked", "Cat_fare"]
 
 
 def survival_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = with_bands(passengers(spark, tables_dir))
-    long = df.select(
-        "Survived",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in BREAKDOWN])).alias("r"),
-    ).select("r.column_name", "r.value", "Survived")
-    counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value", "Survived").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_label = F.sum("n").over(Window.partitionBy("column_name", "Survived"))
-    per_value = F.sum("n").over(Window.partitionBy("column_name", "value"))
-    return counts.select(
-        "column_name", "value", "Survived", "n",
-        (F.lit(100.0) * F.col("n") / per_label).alias("pct_of_label"),
-        per_value.cast("long").alias("value_total"),
-    )
+    return summaries.class_breakdown(with_bands(passengers(spark, tables_dir)), BREAKDOWN, "Survived")
 
 
 def survival_rate_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    keys = ["Sex", "Cat_age", "Pclass", "Embarked"]
-    df = with_bands(passengers(spark, tables_dir)).na.drop(subset=keys)
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("Survived").alias("survival_rate"))
+    rates = summaries.target_rate(with_bands(passengers(spark, tables_dir)), ["Sex", "Cat_age", "Pclass", "Embarked"], "Survived")
+    return rates.withColumnRenamed("Survived_rate", "survival_rate")
 
 
 def survival_pivot_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,19 +314,18 @@ def survival_pivot_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("value")) for c in BREAKDOWN])).alias("r"),
     ).select("r.variable", "r.value", "Sex", "Survived").where(F.col("value").isNotNull())
     # Fixed pivot values: no extra job to discover them, and a sex without rows gives NULL.
-    return long.groupBy("variable", "value").pivot("Sex", ["female", "male"]).agg(F.avg("Survived"))
+    return summaries.pivot_mean(long, ["variable", "value"], "Sex", ["female", "male"], "Survived")
 
 
 def survival_pivot_two_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = with_bands(passengers(spark, tables_dir)).na.drop(subset=["Sex", "Pclass", "Cat_age", "Embarked"])
     combos = [f"{a}_{p}" for a in AGE_LABELS for p in PORTS]
-    cell = F.concat_ws("_", "Cat_age", "Embarked")
-    return df.withColumn("__cell", cell).groupBy("Sex", "Pclass").pivot("__cell", combos).agg(F.avg("Survived"))
+    df = with_bands(passengers(spark, tables_dir))
+    return summaries.pivot_multi(df, ["Sex", "Pclass"], ["Cat_age", "Embarked"], combos, "Survived")
 
 
 def deck_class_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = with_deck(passengers(spark, tables_dir))
-    out = df.groupBy("deck").pivot("Pclass", [1, 2, 3]).agg(F.count(F.lit(1)))
+    out = summaries.crosstab(df, "deck", "Pclass", [1, 2, 3])
     return out.select("deck", *[F.col(str(p)).cast("long").alias(f"pclass_{p}") for p in (1, 2, 3)])
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.functions.scalars import parse_date_strict, recode, to_double
-from panelforge.operators import impute, profile
+from panelforge.operators import impute, profile, relational, summaries
 from panelforge.operators.encode import with_scalars
 from panelforge.sources import manifest
 from panelforge.sources.storage import cut_lineage, fresh_folder, path_exists
@@ -131,17 +131,7 @@ def case_reports_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def case_date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, CASES).withColumn("date", parse_date_strict("date"))
-    g = raw.groupBy("prname").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count_distinct("date").alias("n_days"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-    span = F.datediff("last_date", "first_date")
-    return g.select(
-        "prname", "first_date", "last_date", span.cast("int").alias("span_days"), "n_days",
-        (span + 1 - F.col("n_days")).cast("long").alias("missing_days"), "n_rows",
-    )
+    return summaries.date_coverage(raw, ["prname"], "date")
 
 
 # ---------------------------------------------------------------- stations and weather
@@ -341,8 +331,7 @@ def modelled_provinces(panel: DataFrame, n: int = MODEL_PROVINCES) -> DataFrame:
 
 def latest_rows(panel: DataFrame) -> DataFrame:
     """The newest row of each province."""
-    w = Window.partitionBy("prname").orderBy(F.col("date").desc())
-    return panel.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    return relational.latest_per_key(panel, ["prname"], "date")
 
 
 def model_filter(panel: DataFrame, rows: DataFrame | None = None) -> DataFrame:
@@ -357,7 +346,7 @@ def model_filter(panel: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     out = out.drop("__origin").withColumn("pruid", F.col("pop_rank").cast("long"))
     # At most a handful of province names: broadcast for the semi-join.
     out = out.join(F.broadcast(keep), "prname", "left_semi")
-    out = out.where((F.col(TARGET) > 0) & (F.col("date_num") > MIN_DAY))
+    out = relational.filter_threshold(out, {TARGET: 0, "date_num": MIN_DAY})
     return out.withColumns({m: F.col(m).cast("double") for m in IMPUTED})
 
 

@@ -16,60 +16,22 @@ def panel(spark):
     return spark.createDataFrame(rows, "k string, d date, x double, n int")
 
 
-def test_projection_rename_and_filters(panel):
-    assert R.project(panel, [0, "x"]).columns == ["k", "x"]
-    assert R.rename_columns(panel, ["a", "b", "c", "e"]).columns == ["a", "b", "c", "e"]
-    assert R.rename_columns(panel, {"k": "key"}).columns[0] == "key"
-    assert R.filter_exclude(panel, "k", ["B"]).count() == 2
-    assert R.filter_include(panel, "k", ["B"]).count() == 2
+def test_filters(panel):
     assert R.filter_threshold(panel, {"n": 1}).count() == 3
     assert R.select_group(panel, k="A", n=7).count() == 1
     assert R.date_slice(panel, "d", start="2020-01-02").count() == 4
-    assert R.bounded_scan(panel, "d", "2020-01-02").count() == 1
-    assert R.drop_missing(panel, ["k", "x"]).count() == 3
 
 
-def test_cast_recode_and_conditional_update(spark):
-    df = spark.createDataFrame([("<31", "NS"), ("40", "QC"), (None, "XX")], "g string, c string")
-    assert [r["g"] for r in R.cast_numeric(df, ["g"]).collect()] == [None, 40.0, None]
-    rec = R.recode(df, "c", {"NS": "QC", "QC": "ON"})  # no cascading: NS -> QC, QC -> ON
-    assert [r["c"] for r in rec.collect()] == ["QC", "ON", "XX"]
-    up = R.conditional_update(df, "c", [(F.col("c") == "XX", "ZZ")])
-    assert [r["c"] for r in up.collect()] == ["NS", "QC", "ZZ"]
-
-
-def test_interval_join_takes_the_first_range(spark):
-    rows = spark.createDataFrame([("p", 5), ("p", 21), ("q", 3)], "k string, day int")
-    ranges = spark.createDataFrame([("p", 0, 21, 0), ("p", 21, 42, 1)], "k string, lo int, hi int, b int")
-    got = {(r["k"], r["day"]): r["b"] for r in R.join_interval(rows, ranges, ["k"], "day", order="b").collect()}
-    assert got == {("p", 5): 0, ("p", 21): 0, ("q", 3): None}
-
-
-def test_unions_dedupe_latest_and_top(panel, spark):
-    other = spark.createDataFrame([(1, "C")], "n int, k string")
-    assert R.union_padded([panel, other]).where("k = 'C'").first()["x"] is None
-    assert R.union_by_name([panel.select("k", "n"), other]).count() == 6
+def test_latest_and_top(panel):
     latest = {r["k"]: r["d"].day for r in R.latest_per_key(panel.where("k is not null"), ["k"], "d").collect()}
     assert latest == {"A": 3, "B": 2}
     top = R.top_n(panel, [F.col("n").desc(), F.col("k")], 2).collect()
     assert [r["n"] for r in top] == [7, 5]
 
 
-def test_join_by_rank_fails_on_different_lengths(spark):
-    a = spark.createDataFrame([("X",), ("Y",)], "p string")
-    b = spark.createDataFrame([("y",), ("x",), ("z",)], "q string")
-    with pytest.raises(Exception):
-        R.join_by_rank(a, b, "p", "q").collect()
-    ok = R.join_by_rank(a, b.where("q != 'z'"), "p", "q").orderBy("rank").collect()
-    assert [(r["p"], r["q"]) for r in ok] == [("X", "x"), ("Y", "y")]
-
-
 def test_summaries(panel, spark):
     cov = {r["k"]: (r["span_days"], r["n_days"], r["missing_days"]) for r in S.date_coverage(panel, ["k"], "d").collect()}
     assert cov["A"] == (2, 2, 1)
-    sums = S.group_sum(panel, [["k"], ["d"]], "n").collect()
-    assert len(sums) == 6
-    assert S.group_mode(panel, ["k"], "x").where("k = 'B'").first()["mode"] == 2.0
     ct = S.crosstab(panel.where("k is not null"), "k", "n", [1, 5, 7]).orderBy("k").collect()
     assert (ct[0]["1"], ct[0]["5"], ct[1]["1"]) == (None, 1, 2)
     labelled = spark.createDataFrame([("m", 1, 1), ("m", 1, 0), ("f", 2, 1), (None, 1, 1)], "s string, c int, y int")
@@ -79,3 +41,10 @@ def test_summaries(panel, spark):
     assert (pv[0]["f"], pv[0]["m"], pv[1]["f"]) == (None, 0.5, 1.0)
     br = S.class_breakdown(labelled, ["s"], "y").where("value = 'm' and y = 1").first()
     assert br["pct_of_label"] == pytest.approx(50.0) and br["value_total"] == 2
+
+
+def test_order_rounding_and_sql(panel, spark):
+    assert [r["n"] for r in R.sort_rows(panel, ["n"]).collect()] == [1, 1, 2, 5, 7]
+    rounded = R.round_columns(spark.createDataFrame([(1.25, 2.345)], "a double, b double"), ["a", "b"], 1)
+    assert tuple(rounded.first()) == (1.3, 2.3)
+    assert R.sql_over_views(spark, "SELECT sum(n) AS n FROM rows", rows=panel).first()["n"] == 16

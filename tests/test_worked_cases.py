@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelforge.functions.scalars import bin_values, calendar_columns, extract_title, parse_date_strict
+from panelforge.functions.scalars import bin_values, calendar_columns, extract_title, parse_date_strict, recode
 from panelforge.models import forecast, timeseries
 from panelforge.operators import impute, profile, windows
 from panelforge.plans.passengers import AGE_EDGES, AGE_LABELS
@@ -214,3 +214,8 @@ def test_quartiles_and_distinct_counts_over_many_tasks(spark):
     assert found["none"]["count"] == 0 and found["none"]["q50"] is None
     counts = {r["column_name"]: r["n_distinct"] for r in profile.profile_table(df, ["x", "none"], ["s"]).collect()}
     assert counts == {"x": len(set(values)), "s": len(set(values[values <= 0])), "none": 0}
+
+
+def test_recoding_does_not_cascade(spark):
+    df = spark.createDataFrame([("NS",), ("QC",), ("XX",), (None,)], "c string")
+    assert [r[0] for r in df.select(recode("c", {"NS": "QC", "QC": "ON"})).collect()] == ["QC", "ON", "XX", None]
