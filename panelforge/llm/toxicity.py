@@ -1,10 +1,12 @@
 """Toxicity scores from character n-grams.
 
-A linear classifier over the presence of hashed character n-grams. Each
-feature is scaled by its naive Bayes log-count ratio, the log of how much more
-often labelled toxic texts hold the n-gram than others, and a logistic
-regression on the scaled features sets the weights. It is fitted in one task on
-a bounded sample of labelled rows, and applied to whole texts everywhere."""
+A linear classifier over the counts of hashed character n-grams. A word that a
+clean text holds once may fill a toxic one, so an n-gram that occurs c times has
+the value log2(1 + c). Each feature is scaled by its naive Bayes log-count ratio,
+the log of how much more often labelled toxic texts hold the n-gram than others,
+and a logistic regression on the scaled features sets the weights. It is fitted
+in one task on a bounded sample of labelled rows, and applied to whole texts
+everywhere."""
 
 from __future__ import annotations
 
@@ -51,15 +53,18 @@ def text_pieces(texts: list[str | None]) -> Iterator[tuple[int, str]]:
             yield row, text[at : at + PIECE_CHARS + max(NGRAMS) - 1]
 
 
-def ngram_hits(texts: list[str | None], slot: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, feature) pairs of the texts' n-grams, as two arrays
-    ordered by row. Without ``slot`` the features are the buckets themselves."""
-    found, group, size = [], [], 0
+def ngram_hits(texts: list[str | None], slot: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (row, feature) pairs of the texts' n-grams and how often each
+    occurs, as three arrays ordered by row. Without ``slot`` the features are the
+    buckets themselves."""
+    found, times, group, size = [], [], [], 0
 
     def flush() -> None:
         gap = "\0" * (max(NGRAMS) - 1)  # so that no n-gram holds two texts
         code = np.frombuffer((gap.join(t for _, t in group) + gap).encode("utf-32-le", "surrogatepass"), np.uint32)
         ends = np.cumsum([len(t) + len(gap) for _, t in group])
+        # What begins later in a piece is counted in the next one.
+        counted = ends - [len(t) + len(gap) for _, t in group] + PIECE_CHARS
         rows = np.array([r for r, _ in group], np.int64)
         state = np.zeros(len(code) - len(gap), np.uint32)
         pairs = []
@@ -71,9 +76,12 @@ def ngram_hits(texts: list[str | None], slot: np.ndarray | None = None) -> tuple
                 feature = bucket if slot is None else slot[bucket]
                 at = np.flatnonzero(code[: len(state)] != 0) if slot is None else np.flatnonzero(feature >= 0)
                 at = at[code[at] != 0]
-                row = rows[np.searchsorted(ends, at, "right")]
-                pairs.append(row << 32 | feature[at].astype(np.int64))
-        found.append(np.unique(np.concatenate(pairs)))
+                piece = np.searchsorted(ends, at, "right")
+                own = at < counted[piece]
+                pairs.append(rows[piece[own]] << 32 | feature[at[own]].astype(np.int64))
+        distinct, count = np.unique(np.concatenate(pairs), return_counts=True)
+        found.append(distinct)
+        times.append(count)
 
     for row, piece in text_pieces(texts):
         group.append((row, piece))
@@ -83,15 +91,19 @@ def ngram_hits(texts: list[str | None], slot: np.ndarray | None = None) -> tuple
             group, size = [], 0
     if group:
         flush()
-    pairs = np.concatenate(found) if found else np.zeros(0, np.int64)
+    pairs, counts = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (found, times))
     if max(map(len, (t or "" for t in texts)), default=0) > PIECE_CHARS // 2:
-        pairs = np.unique(pairs)  # a text in several pieces may repeat features
-    return pairs >> 32, pairs & 0xFFFFFFFF
+        # A text in several pieces may repeat features.
+        order = np.argsort(pairs, kind="stable")
+        pairs, first = np.unique(pairs[order], return_index=True)
+        counts = np.add.reduceat(counts[order], first) if len(first) else counts
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def fit(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray) -> Model:
-    """Model from distinct (text, bucket) pairs and the texts' labels. With one
-    class or no text it scores every text with the smoothed share of toxic ones."""
+def fit(rows: np.ndarray, buckets: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> Model:
+    """Model from distinct (text, bucket) pairs with their counts and the texts'
+    labels. With one class or no text it scores every text with the smoothed
+    share of toxic ones."""
     n, n_toxic = len(toxic), int(toxic.sum())
     slot = np.full(1 << BUCKET_BITS, -1, np.int32)
     share = (n_toxic + 0.5) / (n + 1)
@@ -108,8 +120,8 @@ def fit(rows: np.ndarray, buckets: np.ndarray, toxic: np.ndarray) -> Model:
     slot[chosen] = np.arange(len(chosen))
     scale = ratio[chosen]
     feature = slot[buckets]
-    row, feature = rows[feature >= 0], feature[feature >= 0]
-    value = scale[feature]
+    row, count, feature = rows[feature >= 0], counts[feature >= 0], feature[feature >= 0]
+    value = np.log2(1 + count) * scale[feature]
     weight, bias = np.zeros(len(chosen)), prior
     mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     for step in range(1, STEPS + 1):
@@ -129,17 +141,18 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     ship_package(labelled.sparkSession)
 
     def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, buckets, labels, n = [], [], [], 0
+        rows, buckets, counts, labels, n = [], [], [], [], 0
         for batch in batches:
             for first, last in by_bytes(batch.column(0), PART_BYTES):
                 part = batch.slice(first, last - first)
-                row, bucket = ngram_hits(part.column(0).to_pylist())
+                row, bucket, count = ngram_hits(part.column(0).to_pylist())
                 rows.append((row + n).astype(np.int32))
                 buckets.append(bucket.astype(np.int32))
+                counts.append(count.astype(np.int32))
                 labels.append(part.column(1).to_numpy())
                 n += len(part)
         empty = [np.zeros(0, np.int32)]
-        model = fit(*(np.concatenate(x or empty) for x in (rows, buckets, labels)))
+        model = fit(*(np.concatenate(x or empty) for x in (rows, buckets, counts, labels)))
         used = np.flatnonzero(model.slot >= 0)
         used = used[np.argsort(model.slot[used])].astype(np.int32)
         yield pa.RecordBatch.from_pydict({"buckets": [used.tobytes()], "weights": [model.weights.tobytes()], "bias": [model.bias]})
@@ -157,9 +170,9 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
 
 
 def scores(texts: pa.Array, model: Model) -> np.ndarray:
-    """Score of each text, by its distinct n-grams."""
-    row, feature = ngram_hits(texts.to_pylist(), model.slot)
-    margin = model.bias + np.bincount(row, model.weights[feature], minlength=len(texts))
+    """Score of each text, by its n-grams and how often they occur."""
+    row, feature, count = ngram_hits(texts.to_pylist(), model.slot)
+    margin = model.bias + np.bincount(row, np.log2(1 + count) * model.weights[feature], minlength=len(texts))
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 

@@ -52,6 +52,24 @@ def test_toxicity_separates_held_out_texts(spark):
     assert toxicity.score_toxicity(table.limit(0), toxicity.train(table.limit(0))).count() == 0
 
 
+def test_toxicity_follows_how_often_a_word_occurs(spark):
+    # A phrase made up for the test: toxic texts repeat it, half of the others
+    # hold it once. Repeating it adds no n-gram that these lack.
+    rows = [(i, prose(i, 40) + " ban nasty ban ban" * (9, 1, 0)[i % 3], int(i % 3 == 0)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.where("doc_id < 200"))
+    scored = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(table.where("doc_id >= 200"), model).collect()}
+    assert all((s >= 0.7) == (i % 3 == 0) for i, s in scored.items())
+
+
+def test_ngram_counts_do_not_depend_on_pieces(monkeypatch):
+    texts = [prose(1, 60), None, "", "ab", "a" * 64, prose(2, 9)]
+    whole = toxicity.ngram_hits(texts)
+    assert whole[2][whole[0] == 4].max() == 62
+    monkeypatch.setattr(toxicity, "PIECE_CHARS", 16)
+    assert all((a == b).all() for a, b in zip(whole, toxicity.ngram_hits(texts), strict=True))
+
+
 def test_deepest_url_entry_decides(spark):
     entries = [("allow", "com", "/"), ("block", "a.com", "/en/"), ("allow", "w.a.com", "/en/x")]
     urls = {"http://b.com/en/": "com/", "x://q.A.com/en/1?p": "a.com/en/", "x://w.a.com/en/xy": "w.a.com/en/x", "x://a.com": None, "a.com/en/": None, None: None, "": None}
