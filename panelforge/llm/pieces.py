@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelforge.llm.text_batches import by_bytes, slices
+from panelforge.llm.text_batches import by_bytes, flat_bytes, slices
 from panelforge.session import ship_package
 
 PART_BYTES = 4 << 20
@@ -42,7 +42,7 @@ class Lattice:
 
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.n_best = n_best
-        self.text: list[bytes] = []
+        text: list[bytes] = []
         self.pieces: dict[str, tuple[int, float]] = {}
         self.byte_ids = [0] * 256
         n = source.get_piece_size()
@@ -50,12 +50,13 @@ class Lattice:
             piece = source.id_to_piece(i)
             if source.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
-                self.text.append(bytes([int(piece[3:5], 16)]))
+                text.append(bytes([int(piece[3:5], 16)]))
             elif source.is_control(i) or source.is_unknown(i) or source.is_unused(i):
-                self.text.append(b"")
+                text.append(b"")
             else:
                 self.pieces[piece.replace(SPACE, " ")] = (i, -math.log(i + 1))
-                self.text.append(piece.replace(SPACE, " ").encode())
+                text.append(piece.replace(SPACE, " ").encode())
+        self.spelled = pa.array(text, pa.large_binary())
         self.longest = max(map(len, self.pieces), default=1)
         # Pieces, and with None what longer pieces begin with.
         self.begun: dict[str, tuple[tuple[int], float] | None] = {p[:i]: None for p in self.pieces for i in range(1, len(p))}
@@ -187,7 +188,8 @@ class Lattice:
 
     def join(self, ids) -> str:
         """The text of a segmentation, without the space the model adds."""
-        return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "replace")
+        data, _ = flat_bytes(self.spelled.take(pa.array(ids, pa.int32())))
+        return data[1:].tobytes().decode("utf-8", "replace")
 
 
 def lattice(model: bytes, n_best: int) -> Lattice:
@@ -208,6 +210,14 @@ def _model(df: DataFrame, path: str):
 SEGMENTATIONS = T.ArrayType(T.StructType([T.StructField("score", T.DoubleType()), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
+def _listed(found: list[list[tuple[float, np.ndarray]]]) -> pa.ListArray:
+    """The segmentations of some texts as a column."""
+    flat = [x for f in found for x in f]
+    ids = pa.ListArray.from_arrays(np.cumsum([0] + [len(i) for _, i in flat]).astype(np.int32), pa.array(np.concatenate([i for _, i in flat])))
+    rows = pa.StructArray.from_arrays([pa.array([s for s, _ in flat]), ids], ["score", "ids"])
+    return pa.ListArray.from_arrays(np.cumsum([0] + [len(f) for f in found]).astype(np.int32), rows)
+
+
 def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: its id and ``segmentations``, up to ``n_best`` of the whole
     text, best first, each with its score and piece ids. NULL counts as an
@@ -220,11 +230,7 @@ def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 1, id_col: str
         for batch in batches:
             for first, last in by_bytes(batch.column(1), PART_BYTES):
                 part = batch.slice(first, last - first)
-                found = own.segment(part.column(1).to_pylist())
-                flat = [x for f in found for x in f]
-                ids = pa.ListArray.from_arrays(np.cumsum([0] + [len(i) for _, i in flat]).astype(np.int32), pa.array(np.concatenate([i for _, i in flat])))
-                rows = pa.StructArray.from_arrays([pa.array([s for s, _ in flat]), ids], ["score", "ids"])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(np.cumsum([0] + [len(f) for f in found]).astype(np.int32), rows)], ["id", "segmentations"])
+                yield pa.RecordBatch.from_arrays([part.column(0), _listed(own.segment(part.column(1).to_pylist()))], ["id", "segmentations"])
 
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("segmentations", SEGMENTATIONS)])
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(encode, schema).withColumnRenamed("id", id_col)
@@ -246,9 +252,9 @@ def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", i
 
 
 def check_segmentations(docs: DataFrame, model_file: str, n_best: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode, decode and compare in one pass. Per row: its id, ``n_pieces`` of
-    the best segmentation, ``scores`` of the ``n_best``, and ``exact``: whether
-    the best one spells the text again."""
+    """Encode, decode and compare in one pass. Per row: its id,
+    ``segmentations`` as ``encode_pieces`` gives them, and ``exact``: whether each
+    of them spells the text again."""
     model = _model(docs, model_file)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,9 +264,8 @@ def check_segmentations(docs: DataFrame, model_file: str, n_best: int, id_col: s
                 part = batch.slice(first, last - first)
                 texts = part.column(1).to_pylist()
                 found = own.segment(texts)
-                exact = [own.join(f[0][1].tolist()) == (t or "") for t, f in zip(texts, found)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(f[0][1]) for f in found], pa.int64()), pa.array([[s for s, _ in f] for f in found], pa.list_(pa.float64())), pa.array(exact, pa.bool_())], ["id", "n_pieces", "scores", "exact"])
+                exact = [all(own.join(ids) == (t or "") for _, ids in f) for t, f in zip(texts, found)]
+                yield pa.RecordBatch.from_arrays([part.column(0), _listed(found), pa.array(exact, pa.bool_())], ["id", "segmentations", "exact"])
 
-    kind = docs.schema[id_col].dataType
-    schema = T.StructType([T.StructField("id", kind), T.StructField("n_pieces", T.LongType()), T.StructField("scores", T.ArrayType(T.DoubleType())), T.StructField("exact", T.BooleanType())])
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("segmentations", SEGMENTATIONS), T.StructField("exact", T.BooleanType())])
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(check, schema).withColumnRenamed("id", id_col)

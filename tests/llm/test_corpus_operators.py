@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelforge.llm import decontamination, near_duplicates, personal_data, pieces, repeated_passages, token_counts, token_files, toxicity, url_filter, vector_search
+from panelforge.llm import decontamination, near_duplicates, personal_data, pieces, queries, repeated_passages, token_counts, token_files, toxicity, url_filter, vector_search
 from panelforge.sources.storage import fresh_folder
 
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re") for b in ("n", "l", "sto", "vi", "ga")]
@@ -128,6 +128,15 @@ def test_pieces_spell_the_texts_again(spark, docs, texts):
         assert all(r["text"] == (texts[r["doc_id"]] or "") for r in pieces.decode_pieces(some, model).collect())
 
 
+def test_document_segmentations_hold_ids_that_spell_the_text(spark, docs, texts, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_segmentations(spark, str(tmp_path))
+    assert all(r["exact"] and r["n_pieces"] == len(r["segmentations"][0]["ids"]) for r in found.collect())
+    each = found.select("doc_id", F.explode("segmentations.ids").alias("ids"))
+    spelled = pieces.decode_pieces(each, vocabulary("piece_bpe_32k.model")).collect()
+    assert len(spelled) > 2 * len(texts) and all(r["text"] == (texts[r["doc_id"]] or "") for r in spelled)
+
+
 def test_token_counts_and_files_equal_the_library(spark, docs, texts):
     from tokenizers import Tokenizer
 
