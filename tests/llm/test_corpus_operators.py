@@ -188,6 +188,12 @@ def test_similar_texts_equal_brute_force(docs, texts):
     assert sorted(r["doc_id"] for r in near_duplicates.one_of_each(docs).collect()) == sorted(set(group))
 
 
+def test_different_texts_with_one_id_are_judged_by_themselves(spark):
+    rows = [(1, prose(1, 60)), (1, prose(2, 60)), (2, prose(2, 60)), (3, prose(3, 60)), (3, prose(3, 60)), (None, prose(1, 60))]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({*rows} - {rows[2]}, key=str)
+
+
 def test_signature_tree_loses_no_link():
     pick = np.random.default_rng(3)
     sets = [np.unique(pick.integers(0, 2**63, 100).astype(np.uint64)) for _ in range(60)]
