@@ -8,7 +8,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import decontamination, near_duplicates, personal_data, pieces, repeated_passages, token_counts, token_files, toxicity, url_filter, vector_search
+from panelforge.llm import (
+    decontamination,
+    infilling,
+    near_duplicates,
+    personal_data,
+    pieces,
+    repeated_passages,
+    sharding,
+    token_counts,
+    token_files,
+    toxicity,
+    url_filter,
+    vector_search,
+    whitening,
+)
 from panelforge.sources.storage import fresh_folder
 from panelforge.sources.tables import read_table
 
@@ -17,6 +31,10 @@ TOKEN_LIMIT = 2048
 END_OF_DOCUMENT = 2
 NEIGHBOURS = 10
 SEGMENTATIONS = 3
+SHARDS = 16
+COMPONENTS = 8
+# Added to the whole numbers that vector entries become, so that none is negative.
+VECTOR_OFFSET = 100_000
 # (verdict, host, path prefix)
 URL_ENTRIES = [
     ("allow", "com", "/"),
@@ -122,3 +140,29 @@ def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFram
     the rest."""
     cut = repeated_passages.without_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: where its lines are cut,
+    and checksums of the example and of the text restored from it."""
+    made = infilling.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(infilling.restore(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and place of every document, with its size and checksum. Shards
+    differ by one document at most and share the corpus's mixture of sources."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.assign_shards(docs, SHARDS)
+    return placed.select("row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every vector."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), COMPONENTS, offset=VECTOR_OFFSET)
