@@ -9,17 +9,23 @@ Each query function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.models import forecast, timeseries
-from panelforge.plans.demand import CUTOFF, FORECAST_END, SERIES, daily_series
+from panelforge.models import forecast, seasonal_arima, series_batches, timeseries
+from panelforge.plans.demand import CUTOFF, FORECAST_END, HORIZON, SERIES, daily_series
 from panelforge.sources.storage import cut_lineage, fresh_folder
 
 SEASON = 365
 ACF_LAGS = 40
 SARIMA_ORDER = (6, 1, 0)
 SARIMA_SEASONAL = (3, 1, 0, 7)
+# Weekly autoregressive orders that are compared; the longer one forecasts the
+# coming quarter.
+SEASONAL_ORDERS = (3, 6)
+QUARTER_ENDS = ["2015-12-31", "2016-03-31", "2016-06-30", "2016-09-30", "2016-12-31", "2017-03-31", "2017-06-30", "2017-09-30"]
 
 
 def series_acf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,6 +71,42 @@ def sarima_residual_diagnostics(spark: SparkSession, tables_dir: str) -> DataFra
     return timeseries.residual_diagnostics(fit, SERIES, "date", "residual", ACF_LAGS)
 
 
+def seasonal_order_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series fitted with both weekly seasonal orders, their residuals and
+    their forecast errors over the last quarter of 2017."""
+    orders = {P: forecast.sarima_order(SARIMA_ORDER, (P, 1, 0, 7)) for P in SEASONAL_ORDERS}
+    return forecast.compare_orders(daily_series(spark, tables_dir), SERIES, "date", "sales", CUTOFF, orders)
+
+
+def next_quarter_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales from January to March 2018 of every series, every store and
+    overall, by seasonal ARIMA on all days up to the end of 2017. A series that
+    ended earlier counts as selling nothing since."""
+    order = forecast.sarima_order(SARIMA_ORDER, (SEASONAL_ORDERS[-1], 1, 0, 7))
+    steps = (dt.date.fromisoformat(HORIZON[1]) - dt.date.fromisoformat(FORECAST_END)).days
+    rows = series_batches.continued(series_batches.as_rows(daily_series(spark, tables_dir), SERIES, "date", "sales"), FORECAST_END)
+
+    def fit(series, starts):
+        return {"forecast": [f.forecast for f in seasonal_arima.fit_series(series, order, steps)]}
+
+    fitted = series_batches.map_series(rows, SERIES, fit, "forecast array<double>")
+    return forecast.at_all_levels(forecast.forecast_days(fitted, SERIES, FORECAST_END))
+
+
+def quarterly_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recursive regression fitted at eight past quarter ends and scored on
+    the quarter after each, next to repeating the sales of 364 days earlier."""
+    return forecast.backtest(daily_series(spark, tables_dir), SERIES, "date", "sales", QUARTER_ENDS, FORECAST_END)
+
+
+def quarterly_backtest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall error of the quarterly forecasts, and of repeating last year's
+    sales, at each quarter end, over the series that have both."""
+    rows = quarterly_forecast_backtest(spark, tables_dir).where("naive_mae is not null")
+    error = lambda c: F.sum(F.col(c) * F.col("n")) / F.sum("n")
+    return rows.groupBy("origin").agg(F.count(F.lit(1)).alias("n_series"), error("mae").alias("mae"), error("naive_mae").alias("naive_mae"))
+
+
 def store_sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal ARIMA fitted to each store's gap-free daily totals (all its
     items summed), forecast over the last quarter of 2017, with the store

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.models import classify, forecast, kernels
+from panelforge.models import classify, forecast, kernels, seasonal_arima
 
 
 def _rows_with_ties(n, d, seed):
@@ -139,8 +139,8 @@ def test_sarima_recovers_an_ar1_on_differences():
     for t in range(1, n):
         w[t] = 0.6 * w[t - 1] + e[t]
     y = np.cumsum(w)
-    res = kernels.sarima_css(y, 1, 1, 0, 0, 7, 5)
-    assert res[3][0] == pytest.approx(0.6, abs=0.05)
+    res = seasonal_arima.fit_series([y], seasonal_arima.Order(1, 1, 0, 0, 7), 5)[0]
+    assert res.a[0] == pytest.approx(0.6, abs=0.05)
 
 
 def test_short_series_get_a_holt_winters_forecast():
