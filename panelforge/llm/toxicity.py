@@ -5,8 +5,7 @@ clean text holds once may fill a toxic one, so an n-gram that occurs c times has
 the value log2(1 + c). Each feature is scaled by its naive Bayes log-count ratio,
 the log of how much more often labelled toxic texts hold the n-gram than others,
 and a logistic regression on the scaled features sets the weights. It is fitted
-in one task on a bounded sample of labelled rows, and applied to whole texts
-everywhere."""
+on a bounded sample of labelled rows, and applied to whole texts everywhere."""
 
 from __future__ import annotations
 
@@ -21,6 +20,7 @@ from pyspark.sql import types as T
 
 from panelforge.llm.text_batches import by_bytes
 from panelforge.session import ship_package
+from panelforge.sources.storage import cut_lineage
 
 NGRAMS = (3, 4, 5)
 BUCKET_BITS = 20
@@ -100,73 +100,101 @@ def ngram_hits(texts: list[str | None], slot: np.ndarray | None = None) -> tuple
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def fit(rows: np.ndarray, buckets: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> Model:
-    """Model from distinct (text, bucket) pairs with their counts and the texts'
-    labels. With one class or no text it scores every text with the smoothed
-    share of toxic ones."""
-    n, n_toxic = len(toxic), int(toxic.sum())
-    slot = np.full(1 << BUCKET_BITS, -1, np.int32)
-    share = (n_toxic + 0.5) / (n + 1)
-    prior = float(np.log(share / (1 - share)))
-    if n_toxic in (0, n):
-        return Model(slot, np.zeros(1), prior)
-    texts = np.bincount(buckets, minlength=1 << BUCKET_BITS)
-    held = np.bincount(buckets[toxic[rows] == 1], minlength=1 << BUCKET_BITS)
-    # Smoothing follows the classes' sizes, so an unseen n-gram has ratio 0.
-    ratio = np.log((held + SMOOTHING * n_toxic / n) / n_toxic) - np.log((texts - held + SMOOTHING * (n - n_toxic) / n) / (n - n_toxic))
-    strength = np.where(texts >= MIN_TEXTS, np.abs(ratio) * np.sqrt(texts), 0)
-    chosen = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
-    chosen = chosen[strength[chosen] > 0]
-    slot[chosen] = np.arange(len(chosen))
-    scale = ratio[chosen]
-    feature = slot[buckets]
-    row, count, feature = rows[feature >= 0], counts[feature >= 0], feature[feature >= 0]
-    value = np.log2(1 + count) * scale[feature]
-    weight, bias = np.zeros(len(chosen)), prior
-    mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
+def fit(rows: np.ndarray, features: np.ndarray, counts: np.ndarray, toxic: np.ndarray, ratio: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weight times log-count ratio of each feature, and the bias, from distinct
+    (text, feature) pairs with their counts, the texts' labels and the features'
+    ratios."""
+    n = len(toxic)
+    value = np.log2(1 + counts) * ratio[features]
+    weight, bias = np.zeros(len(ratio)), prior(n, int(toxic.sum()))
+    mean, square = np.zeros(len(ratio) + 1), np.zeros(len(ratio) + 1)
     for step in range(1, STEPS + 1):
-        margin = bias + np.bincount(row, value * weight[feature], minlength=n)
+        margin = bias + np.bincount(rows, value * weight[features], minlength=n)
         error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic
-        slope = np.append(np.bincount(feature, error[row] * value, minlength=len(chosen)) + RIDGE * weight, error.sum()) / n
+        slope = np.append(np.bincount(features, error[rows] * value, minlength=len(ratio)) + RIDGE * weight, error.sum()) / n
         mean = 0.9 * mean + 0.1 * slope
         square = 0.999 * square + 0.001 * slope**2
         move = 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)
         weight, bias = weight - move[:-1], float(bias - move[-1])
-    return Model(slot, weight * scale, bias)
+    return weight * ratio, bias
+
+
+def prior(n: int, n_toxic: int) -> float:
+    """Log odds of the smoothed share of toxic texts."""
+    share = (n_toxic + 0.5) / (n + 1)
+    return float(np.log(share / (1 - share)))
+
+
+def _texts_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each label hold each n-gram bucket."""
+    held = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+    for batch in batches:
+        for first, last in by_bytes(batch.column(0), PART_BYTES):
+            part = batch.slice(first, last - first)
+            row, bucket, _ = ngram_hits(part.column(0).to_pylist())
+            toxic = part.column(1).to_numpy()[row] == 1
+            for label in (0, 1):
+                held[label] += np.bincount(bucket[toxic == label], minlength=1 << BUCKET_BITS)
+    used = np.flatnonzero(held.sum(0))
+    yield pa.RecordBatch.from_pydict({"bucket": used, "texts": held.sum(0)[used], "toxic": held[1][used]})
+
+
+def choose_features(sample: DataFrame, n: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the n-grams that tell the labels apart best, and their
+    log-count ratios. Counts are added up by bucket, so no task holds the n-grams
+    of all texts."""
+    held = sample.mapInArrow(_texts_by_bucket, "bucket long, texts long, toxic long").groupBy("bucket").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    # Smoothing follows the classes' sizes, so an unseen n-gram has ratio 0.
+    clean = F.col("texts") - F.col("toxic")
+    ratio = F.log((F.col("toxic") + SMOOTHING * n_toxic / n) / n_toxic) - F.log((clean + SMOOTHING * (n - n_toxic) / n) / (n - n_toxic))
+    strength = F.abs(F.col("ratio")) * F.sqrt("texts")
+    best = held.where(F.col("texts") >= MIN_TEXTS).withColumn("ratio", ratio).where("ratio <> 0").orderBy(strength.desc(), "bucket").limit(MAX_FEATURES)
+    found = best.select("bucket", "ratio").toPandas()
+    return found["bucket"].to_numpy(np.int64), found["ratio"].to_numpy(float)
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", max_rows: int = TRAINING_ROWS) -> Model:
-    """Fit on labelled texts, ``max_rows`` of them at most, chosen by a hash of
-    the id. Rows with a NULL label are left out; NULL text is empty."""
-    ship_package(labelled.sparkSession)
+    """Fit on labelled texts, those of ``max_rows`` ids at most, chosen by a hash
+    of the id. Rows with a NULL label are left out; NULL text is empty.
+
+    The sample is stored and read twice: to choose the features, then to take
+    only their counts to the task that sets the weights. With one class or no text
+    the model scores every text with the smoothed share of toxic ones."""
+    spark = labelled.sparkSession
+    ship_package(spark)
+    known = labelled.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    ids = known.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(max_rows).withColumnRenamed("id", "chosen")
+    sample = cut_lineage(known.join(F.broadcast(ids), F.col("id").eqNullSafe(F.col("chosen")), "left_semi").select("text", "label"))
+    n, n_toxic = sample.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    slot = np.full(1 << BUCKET_BITS, -1, np.int32)
+    buckets, ratio = choose_features(sample, n, n_toxic) if 0 < n_toxic < n else (np.zeros(0, np.int64), np.zeros(0))
+    if not len(buckets):
+        return Model(slot, np.zeros(1), prior(n, n_toxic))
+    slot[buckets] = np.arange(len(buckets))
+    shared = spark.sparkContext.broadcast(slot)
 
-    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, buckets, counts, labels, n = [], [], [], [], 0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in by_bytes(batch.column(0), PART_BYTES):
                 part = batch.slice(first, last - first)
-                row, bucket, count = ngram_hits(part.column(0).to_pylist())
-                rows.append((row + n).astype(np.int32))
-                buckets.append(bucket.astype(np.int32))
-                counts.append(count.astype(np.int32))
-                labels.append(part.column(1).to_numpy())
-                n += len(part)
-        empty = [np.zeros(0, np.int32)]
-        model = fit(*(np.concatenate(x or empty) for x in (rows, buckets, counts, labels)))
-        used = np.flatnonzero(model.slot >= 0)
-        used = used[np.argsort(model.slot[used])].astype(np.int32)
-        yield pa.RecordBatch.from_pydict({"buckets": [used.tobytes()], "weights": [model.weights.tobytes()], "bias": [model.bias]})
-
-    known = labelled.where(F.col(label_col).isNotNull())
-    chosen = known.orderBy(F.xxhash64(F.col(id_col)), id_col).limit(max_rows)
-    one = chosen.select(text_col, F.col(label_col).cast("int")).repartition(1)
-    found = one.mapInArrow(fit_sample, "buckets binary, weights binary, bias double").collect()
-    slot = np.full(1 << BUCKET_BITS, -1, np.int32)
-    if not found:
-        return Model(slot, np.zeros(1), 0.0)
-    used = np.frombuffer(found[0]["buckets"], np.int32)
-    slot[used] = np.arange(len(used))
-    return Model(slot, np.frombuffer(found[0]["weights"], np.float64), found[0]["bias"])
+                row, feature, times = ngram_hits(part.column(0).to_pylist(), shared.value)
+                edge = np.searchsorted(row, np.arange(len(part) + 1))
+                cut = lambda x: [x[a:b].astype(np.int32).tobytes() for a, b in zip(edge[:-1], edge[1:])]
+                yield pa.RecordBatch.from_pydict({"features": pa.array(cut(feature), pa.binary()), "counts": pa.array(cut(times), pa.binary()), "label": part.column(1)})
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, counts, labels = [], [], []
+        for batch in batches:
+            features += batch.column(0).to_pylist()
+            counts += batch.column(1).to_pylist()
+            labels.append(batch.column(2).to_numpy())
+        row = np.repeat(np.arange(len(features)), [len(f) // 4 for f in features])
+        weights, bias = fit(row, np.frombuffer(b"".join(features), np.int32), np.frombuffer(b"".join(counts), np.int32), np.concatenate(labels), ratio)
+        yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [bias]})
+
+    counted = sample.mapInArrow(count, "features binary, counts binary, label int").repartition(1)
+    found = counted.mapInArrow(fit_sample, "weights binary, bias double").first()
+    return Model(slot, np.frombuffer(found["weights"], np.float64), found["bias"])
 
 
 def scores(texts: pa.Array, model: Model) -> np.ndarray:
