@@ -155,9 +155,10 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     )
     bounds = vals.groupBy("column_name").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / F.lit(bins)
-    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("lo")) / w).cast("int") + 1, F.lit(bins))
-    )
+    near = F.floor((F.col("v") - F.col("lo")) / w).cast("int") + 1
+    # Division may round across an edge, so the value is compared with the edges.
+    exact = near - (F.col("v") < F.col("lo") + (near - 1) * w).cast("int") + (F.col("v") >= F.col("lo") + near * w).cast("int")
+    b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(exact, F.lit(bins)))
     counted = vals.join(F.broadcast(bounds), "column_name").groupBy("column_name", b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n")
     )

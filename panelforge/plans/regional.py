@@ -31,6 +31,7 @@ from panelforge.functions.scalars import parse_date_strict, recode, to_double
 from panelforge.operators import impute, profile, relational, summaries
 from panelforge.operators.encode import with_scalars
 from panelforge.sources import manifest
+from panelforge.sources.refresh import overwrite_years, read_years
 from panelforge.sources.storage import cut_lineage, fresh_folder, path_exists
 from panelforge.sources.tables import (
     CASE_COLUMNS,
@@ -201,8 +202,7 @@ def store_rollup(rollup: DataFrame, folder: str) -> None:
 
 
 def read_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    schema = T.StructType(ROLLUP_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
-    return spark.read.schema(schema).parquet(folder).select(*[f.name for f in ROLLUP_SCHEMA.fields])
+    return read_years(spark, folder, ROLLUP_SCHEMA)
 
 
 def weather_station_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,13 +214,10 @@ def weather_station_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_rollup(spark: SparkSession, tables_dir: str, folder: str, years) -> DataFrame:
     """Recompute the stored roll-up for flagged ``years`` only.
 
-    Only these years are read. Their stored partitions are replaced after the
-    new rows are complete, so a run that is stopped while it computes leaves
-    the folder as it was; other years are never touched. A rerun gives the
-    same folder.
+    Only these years are read. All of them are replaced at once when their new
+    rows are complete, so a run that is stopped leaves the table as it was;
+    other years are never touched. A rerun gives the same table.
     """
-    from panelforge.sources.refresh import overwrite_years
-
     fresh = weather_rollup(spark, tables_dir, list(years)).withColumn("year", F.year("Date"))
     overwrite_years(spark, fresh, folder, list(years), ROLLUP_SCHEMA)
     return read_rollup(spark, folder)

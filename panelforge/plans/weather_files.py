@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from panelforge.plans import regional
 from panelforge.sources import csv_io, manifest
+from panelforge.sources.storage import cut_lineage
 
 READING_SCHEMA = T.StructType(
     [T.StructField("date_time", T.StringType()), T.StructField("month", T.IntegerType()), T.StructField("day", T.IntegerType())]
@@ -19,10 +20,14 @@ READING_SCHEMA = T.StructType(
 )
 
 
-def missing_files(stations: DataFrame, readings: DataFrame, years: Sequence[int]) -> DataFrame:
-    """(station_id, year) of each wanted file that doesn't exist or holds no reading."""
-    wanted = manifest.station_years(stations.select("station_id").distinct(), years)
-    return wanted.join(readings.select("station_id", "year").distinct(), ["station_id", "year"], "left_anti")
+LAYOUT = "station_id={station}/year={year}"
+
+
+def wanted_files(spark: SparkSession, stations: DataFrame, raw_folder: str, years: Sequence[int]) -> DataFrame:
+    """(station_id, year, path) of each wanted file; ``path`` is NULL where the
+    file doesn't exist."""
+    wanted = manifest.station_years(stations.select("station_id").distinct(), years, LAYOUT)
+    return manifest.match_files(wanted, manifest.list_files(spark, raw_folder))
 
 
 def collect_weather_files(
@@ -33,9 +38,14 @@ def collect_weather_files(
 
     ``<folder>/missing`` lists wanted files that don't exist, as CSV;
     ``<folder>/provinces`` holds the export, which is read back and returned.
-    Files that nobody wants are ignored."""
-    readings = csv_io.read_csv(spark, raw_folder, READING_SCHEMA)
-    csv_io.write_csv(missing_files(stations, readings, years), f"{folder}/missing")
+    Files that nobody wants are never opened, so a damaged one does no harm. The
+    names of the wanted ones pass through the driver, which lists the files of any
+    table it reads."""
+    files = cut_lineage(wanted_files(spark, stations, raw_folder, years))
+    csv_io.write_csv(files.where("path is null").select("station_id", "year"), f"{folder}/missing")
+    paths = [r["path"] for r in files.where("path is not null").select("path").collect()]
+    none = spark.createDataFrame([], READING_SCHEMA)
+    readings = csv_io.read_csv(spark, paths, READING_SCHEMA, line_breaks=False, base=raw_folder) if paths else none
     rollup = regional.rollup_readings(regional.station_readings(readings, stations, years)).withColumn("year", F.year("Date"))
     export = f"{folder}/provinces"
     csv_io.write_csv(rollup.repartition("year", "Province"), export, partition_by=["year", "Province"])

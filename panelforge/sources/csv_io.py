@@ -37,10 +37,15 @@ def write_csv(
     w.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, line_breaks: bool = True, base: str | None = None) -> DataFrame:
     """Read headed CSV with a declared schema (inference only when none is
-    given, at the cost of an extra pass)."""
-    r = spark.read.options(**FORMAT).option("multiLine", "true")
+    given, at the cost of an extra pass).
+
+    Without ``line_breaks`` inside values, large files are divided among tasks.
+    ``base`` is the folder below which folder names like ``year=2020`` are columns."""
+    r = spark.read.options(**FORMAT).option("multiLine", str(line_breaks).lower())
+    if base:
+        r = r.option("basePath", base)
     if schema is None:
         return r.option("inferSchema", "true").csv(path)
     return r.option("enforceSchema", "false").schema(schema).option("mode", "FAILFAST").csv(path)

@@ -1,15 +1,15 @@
 """Station manifests and small name pairings.
 
-The station × year manifest names which station-year files a job reads; it
-is joined to the multi-file readings on (station, year), so one scan of the
-readings covers every station instead of one read per file.
+The station × year manifest names the files a job wants. Joined to a listing of
+the files there are, it tells which to read and which are missing, and one scan
+covers them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,20 @@ def station_years(stations: DataFrame, years: Sequence[int], template: str | Non
     return out
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """``path`` and ``location`` (its folder below ``folder``) of all files whose
+    names match. No file is opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(folder)
+    inside = F.element_at(F.split("path", F.lit(folder.rstrip("/").rsplit("/", 1)[-1] + "/"), 2), -1)
+    return files.select("path", F.regexp_replace(inside, "/[^/]*$", "").alias("location"))
+
+
+def match_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """The manifest's rows (with ``location``), one for each of their files in
+    ``path``; where there is none, ``path`` is NULL."""
+    return manifest.join(files, "location", "left")
+
+
 def pair_by_rank(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
     """Pair the k-th distinct value of ``left.name`` with the k-th of
     ``right.name``, both sorted by code point. Different list lengths fail

@@ -1,23 +1,45 @@
-"""Partition-wise refresh of stored tables.
+"""Year-wise refresh of stored tables.
 
-A stored table is a folder of parquet files partitioned by ``year`` and one more
-key. Refreshing a set of years replaces exactly those years' partitions.
-"""
+A stored table is a folder with a part for each year, partitioned by one more
+key. A refresh writes new versions of some years beside the old ones. One small
+file then names the current version of every year, and since it appears at once,
+readers see the old table or the new one, never a mix, wherever a run stops.
+
+Earlier versions stay in the folder: a reader that began before the switch can
+finish, and nothing is deleted that another run has made. Two refreshes of one
+folder must not run at the same time."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelforge.sources.storage import fresh_folder, path_exists
+from panelforge.sources.storage import matching_paths, path_exists
+
+SWITCH = "number long, parts map<int,string>"
+
 
+def _switches(spark: SparkSession, folder: str) -> tuple[int, dict[int, str]] | None:
+    """Number and content of the last switch."""
+    path = f"{folder}/switches"
+    if not path_exists(spark, path):
+        return None
+    last = spark.read.schema(SWITCH).parquet(path).orderBy(F.desc("number")).first()
+    return last and (last["number"], last["parts"])
 
-def _ddl(fields: Sequence[T.StructField]) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+def current_parts(spark: SparkSession, folder: str, sub_partition: str = "Province") -> dict[int, str]:
+    """Folder of each stored year, below ``folder``. A table that was never
+    refreshed has its years directly there."""
+    found = _switches(spark, folder)
+    if found:
+        return found[1]
+    plain = {p.rsplit("/", 2)[1] for p in matching_paths(spark, f"{folder}/year=*/{sub_partition}=*")}
+    return {int(name.removeprefix("year=")): name for name in plain}
 
 
 def overwrite_years(
@@ -28,38 +50,29 @@ def overwrite_years(
     schema: T.StructType,
     sub_partition: str = "Province",
 ) -> None:
-    """Replace the stored partitions of ``years`` with ``rows`` of those years
-    (``rows`` carries a ``year`` column).
-
-    The new rows are first stored elsewhere, so whatever stops their
-    computation leaves the old partitions whole. Spark then replaces each
-    partition that has new rows when its write is complete. Partitions left
-    without rows go last. Rerunning with the same input gives the same folder."""
-    fields = [*[f for f in schema.fields if f.name != sub_partition], T.StructField("year", T.IntegerType()), schema[sub_partition]]
-    full, keys = T.StructType(fields), ["year", sub_partition]
-    wanted = F.col("year").isin([int(y) for y in years])
-    staged = fresh_folder(spark, "refreshed-years")
-    rows.where(wanted).select(*full.names).write.parquet(staged)
-    new = spark.read.schema(full).parquet(staged)
-    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(folder)
-    if not path_exists(spark, folder):
-        return
-    stored = spark.read.schema(full).parquet(folder).where(wanted).select(*keys).distinct()
-    # One row for each partition that has lost all its rows.
-    stale = stored.join(new.select(*keys).distinct(), keys, "left_anti").collect()
-    if stale:
-        _empty(spark, folder, fields, sub_partition, stale)
+    """Replace the stored ``years`` with ``rows`` of those years (``rows`` carries
+    a ``year`` column). Other years are neither read nor written. A year without
+    new rows is stored no longer."""
+    years = [int(y) for y in years]
+    before, parts = _switches(spark, folder), current_parts(spark, folder, sub_partition)
+    version = f"version={uuid.uuid4().hex[:12]}"
+    fields = [f for f in schema.names if f not in (sub_partition, "year")]
+    new = rows.where(F.col("year").isin(years)).select(*fields, "year", F.lit(version.removeprefix("version=")).alias("version"), sub_partition)
+    new.write.mode("append").partitionBy("year", "version", sub_partition).parquet(folder)
+    for year in years:
+        parts.pop(year, None)
+        if path_exists(spark, f"{folder}/year={year}/{version}"):
+            parts[year] = f"year={year}/{version}"
+    # One row, so one file: it is there as a whole or not at all.
+    switch = spark.createDataFrame([(before[0] + 1 if before else 1, parts)], SWITCH)
+    switch.coalesce(1).write.mode("append").parquet(f"{folder}/switches")
 
 
-def _empty(spark: SparkSession, folder: str, fields: Sequence[T.StructField], sub_partition: str, stale: Sequence[Row]) -> None:
-    """Overwrite stored partitions with no rows, through a table over the folder."""
-    table = f"refresh_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {table} ({_ddl(fields)}) USING parquet PARTITIONED BY (year, `{sub_partition}`) LOCATION '{folder}'")
-    try:
-        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields[:-2])
-        for row in stale:
-            name = str(row[sub_partition]).replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year = {row['year']}, `{sub_partition}` = '{name}') SELECT {nothing} WHERE false")
-    finally:
-        # Dropping an external table keeps its files.
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+def read_years(spark: SparkSession, folder: str, schema: T.StructType, sub_partition: str = "Province") -> DataFrame:
+    """The current version of every stored year, with the columns of ``schema``."""
+    found = spark.createDataFrame([], schema)
+    for part in sorted(current_parts(spark, folder, sub_partition).values()):
+        root = f"{folder}/{part}"
+        stored = spark.read.schema(schema).option("basePath", root).parquet(f"{root}/{sub_partition}=*")
+        found = found.unionByName(stored.select(*schema.names))
+    return found

@@ -61,3 +61,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on the file system where Spark would read it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``, as Spark would find them."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return [f.getPath().toString() for f in found or []]

@@ -2,7 +2,7 @@
 that may arrive in any order, late, or more than once.
 
 Readings are joined to the static station -> province table (a
-stream-static join) and limited to days before ``as_of``. The stream keeps
+stream-static join) and limited to some years and to days before ``as_of``. The stream keeps
 one piece of state per (station, day) through a native streaming
 deduplication with no watermark, so a reading that arrives again in a later
 batch is dropped and late readings are always accepted. First arrivals go to
@@ -39,6 +39,7 @@ def weather_rollup_stream(
     source_schema: T.StructType,
     stations: DataFrame,
     measures: Sequence[tuple[str, str]],
+    years: Sequence[int],
     as_of: str,
     sink_dir: str,
     checkpoint_dir: str,
@@ -51,7 +52,7 @@ def weather_rollup_stream(
         spark.readStream.schema(source_schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
-        .where(F.col("date_time") < F.lit(as_of))
+        .where(F.col("year").isin(list(years)) & (F.col("date_time") < F.lit(as_of)))
     )
     readings = rows.join(stations, "station_id").select(
         "station_id", "Province", F.to_date("date_time").alias("Date"), *[to_double(m).alias(n) for m, n in measures]
