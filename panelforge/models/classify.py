@@ -319,73 +319,88 @@ class LogisticModel:
         self.coef, self.intercept, self.iterations = coef, float(intercept), iterations
 
     def margin(self, feats: str = "features"):
-        w = F.array(*[F.lit(float(x)) for x in self.coef])
-        dot = F.aggregate(F.zip_with(F.col(feats), w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-        return dot + F.lit(self.intercept)
+        return linear_margin(self.coef, self.intercept, feats)
 
 
-def _newton_sums(rows: DataFrame, beta: np.ndarray, C: float, label: str, feats: str):
-    """Gradient and Hessian of C·Σ log-loss at ``beta`` (last entry the
-    intercept), summed over partitions by Spark: each partition emits one
-    row of partial sums and one aggregate adds them up."""
-    d = len(beta)
-    b = beta.copy()
+def _newton_sums(rows: DataFrame, betas: np.ndarray, label: str, feats: str):
+    """Log-loss, gradient and Hessian at each of several ``betas`` (last entry
+    the intercept), from one pass over the rows: each partition emits one row of
+    partial sums and one aggregate adds them up."""
+    k, d = betas.shape
 
     def partial(batches):
-        g = np.zeros(d)
-        H = np.zeros((d, d))
+        f, g, H = np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d))
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             X = np.column_stack([np.stack(pdf[feats].to_numpy()), np.ones(len(pdf))])
             y = pdf[label].to_numpy(dtype=float)
-            p = 1.0 / (1.0 + np.exp(-(X @ b)))
-            g += X.T @ (p - y)
-            H += (X.T * (p * (1 - p))) @ X
-        yield pd.DataFrame({"g": [g.tolist()], "h": [H.ravel().tolist()]})
+            for i, b in enumerate(betas):
+                m = X @ b
+                p = 1.0 / (1.0 + np.exp(-m))
+                f[i] += np.logaddexp(0, m).sum() - y @ m
+                g[i] += X.T @ (p - y)
+                H[i] += (X.T * (p * (1 - p))) @ X
+        yield pd.DataFrame({"sums": [np.concatenate([f, g.ravel(), H.ravel()])]})
 
     def combine(batches):
-        g = np.zeros(d)
-        H = np.zeros(d * d)
-        for pdf in batches:
-            for gi, hi in zip(pdf["g"], pdf["h"]):
-                g += np.asarray(gi)
-                H += np.asarray(hi)
-        yield pd.DataFrame({"g": [g.tolist()], "h": [H.tolist()]})
+        yield pd.DataFrame({"sums": [sum((x for pdf in batches for x in pdf["sums"]), np.zeros(k * (1 + d + d * d)))]})
 
-    schema = "g array<double>, h array<double>"
     # Partial sums are one small row per partition; a shuffle to a single
     # partition adds them up while the pass over the rows stays parallel.
-    parts = rows.select(feats, label).mapInPandas(partial, schema)
-    total = parts.repartition(1).mapInPandas(combine, schema).first()
-    return C * np.array(total["g"]), C * np.array(total["h"]).reshape(d, d)
-
-
-def fit_logistic(train: DataFrame, C: float, label: str = "Survived", feats: str = "features", n: int | None = None,
-                 max_iter: int = 50, tol: float = 1e-10) -> LogisticModel:
-    """L2 logistic regression minimising C·Σ log(1 + exp(−y(w·x + b))) +
-    ½‖w‖², the intercept not penalised, by Newton's method: each iteration is
-    one distributed pass that sums the gradient and Hessian (dims² numbers),
-    then a small solve on the driver. The optimum is unique, so the result
-    does not depend on partitioning beyond rounding."""
+    parts = rows.select(feats, label).mapInPandas(partial, "sums array<double>")
+    total = np.array(parts.repartition(1).mapInPandas(combine, "sums array<double>").first()["sums"])
+    return total[:k], total[k:k + k * d].reshape(k, d), total[k + k * d:].reshape(k, d, d)
+
+
+def fit_logistics(train: DataFrame, Cs: Sequence[float], label: str = "Survived", feats: str = "features",
+                  max_passes: int = 100, tol: float = 1e-10) -> list[LogisticModel]:
+    """For each C, L2 logistic regression minimising C·Σ log(1 + exp(−y(w·x + b)))
+    + ½‖w‖², the intercept not penalised, by Newton's method. One distributed pass
+    sums what all fits that are still open need (dims² numbers each); the small
+    solves run on the driver. A step that doesn't lower a fit's loss is halved.
+    The optimum is unique, so the result does not depend on partitioning beyond
+    rounding."""
     ship_package(train.sparkSession)
-    first = train.select(F.size(feats).alias("d")).first()
-    d = int(first["d"]) + 1
-    beta = np.zeros(d)
+    d = int(train.select(F.size(feats).alias("d")).first()["d"]) + 1
     reg = np.eye(d)
     reg[-1, -1] = 0.0
-    it = 0
-    for it in range(1, max_iter + 1):
-        g, H = _newton_sums(train, beta, C, label, feats)
-        g = g + reg @ beta
-        H = H + reg
-        step = np.linalg.solve(H, g) if np.linalg.cond(H) < 1e14 else np.linalg.lstsq(H, g, rcond=None)[0]
-        beta = beta - step
-        if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(beta))):
-            break
-    else:
-        raise RuntimeError(f"the logistic regression has not converged after {max_iter} steps")
-    return LogisticModel(beta[:-1], beta[-1], it)
+    betas, steps, least = (np.zeros((len(Cs), d)) for _ in range(3))
+    least = np.full(len(Cs), np.inf)
+    passes, left = np.zeros(len(Cs), int), list(range(len(Cs)))
+    for done in range(1, max_passes + 1):
+        f, g, H = _newton_sums(train, betas[left] - steps[left], label, feats)
+        still = []
+        for at, i in enumerate(left):
+            tried = betas[i] - steps[i]
+            loss = Cs[i] * f[at] + 0.5 * float(tried @ reg @ tried)
+            if not loss <= least[i] + 1e-12 * abs(least[i]) and least[i] < np.inf:
+                steps[i] /= 2
+                still.append(i)
+                continue
+            betas[i], least[i] = tried, loss
+            slope, curve = Cs[i] * g[at] + reg @ tried, Cs[i] * H[at] + reg
+            steps[i] = np.linalg.solve(curve, slope) if np.linalg.cond(curve) < 1e14 else np.linalg.lstsq(curve, slope, rcond=None)[0]
+            if np.max(np.abs(steps[i])) <= tol * max(1.0, np.max(np.abs(tried))):
+                betas[i], passes[i] = tried - steps[i], done
+            else:
+                still.append(i)
+        left = still
+        if not left:
+            return [LogisticModel(b[:-1], b[-1], int(n)) for b, n in zip(betas, passes)]
+    raise RuntimeError(f"the logistic regression has not converged after {max_passes} passes")
+
+
+def fit_logistic(train: DataFrame, C: float, label: str = "Survived", feats: str = "features") -> LogisticModel:
+    """``fit_logistics`` for a single C."""
+    return fit_logistics(train, [C], label, feats)[0]
+
+
+def linear_margin(coef: Sequence[float], intercept: float, feats: str = "features"):
+    """w·x + b as a column."""
+    w = F.array(*[F.lit(float(x)) for x in coef])
+    dot = F.aggregate(F.zip_with(F.col(feats), w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+    return dot + F.lit(float(intercept))
 
 
 def fit_svm(train: DataFrame, C: float, label: str = "Survived", feats: str = "features", n: int | None = None):

@@ -6,9 +6,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.session import ship_package
 from panelforge.sources.storage import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -263,6 +267,43 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (
     return agg.select(*by, F.explode(F.array(*rows)).alias("__r")).select(*by, "__r.*")
 
 
+def wide_correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``correlation_matrix`` for hundreds of columns: ``col_a``, ``col_b``,
+    ``n_pairs`` and ``r`` for every ordered pair, over rows where both are there.
+
+    Tasks multiply blocks of rows as matrices: the values with each other and with
+    the marks of what is there give all counts and sums of all pairs. The sums are
+    added up column by column. Values are centred first, so large ones lose no
+    digits. NaN counts as missing."""
+    ship_package(df.sparkSession)
+    cols, k = list(cols), len(cols)
+    numbers = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)])
+    middle = np.array([m or 0.0 for m in numbers.agg(*[F.avg(c) for c in numbers.columns]).first()])
+
+    def multiply(batches):
+        total = np.zeros((6, k, k))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            there = (~np.isnan(x)).astype(float)
+            x = np.where(there > 0, x - middle, 0)
+            s, q = x.T @ there, (x**2).T @ there
+            total += np.stack([there.T @ there, s, s.T, x.T @ x, q, q.T])
+        yield pa.RecordBatch.from_pydict({"a": pa.array(np.arange(k, dtype=np.int32)), "sums": pa.array([t.ravel() for t in total.transpose(1, 0, 2)])})
+
+    def correlate(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        n, sa, sb, ab, aa, bb = np.sum(parts["sums"].tolist(), 0).reshape(6, k)
+        with np.errstate(all="ignore"):
+            va, vb = aa - sa**2 / n, bb - sb**2 / n
+            r = (ab - sa * sb / n) / np.sqrt(va * vb)
+        varies = (n >= 2) & (va > 1e-14 * aa) & (vb > 1e-14 * bb)
+        r = np.where(np.arange(k) == key[0], 1.0, np.clip(r, -1, 1))
+        return pd.DataFrame({"col_a": cols[key[0]], "col_b": cols, "n_pairs": n.astype(np.int64), "r": np.where(varies, r, np.nan)})
+
+    sums = numbers.mapInArrow(multiply, "a int, sums array<double>")
+    found = sums.groupBy("a").applyInPandas(correlate, "col_a string, col_b string, n_pairs long, r double")
+    return found.withColumn("r", F.nanvl("r", F.lit(None).cast("double")))
+
+
 def correlation_screen(
     matrix: DataFrame, target: str, weak: float = 0.25, redundant: float = 0.95
 ) -> DataFrame:
@@ -286,7 +327,7 @@ def correlation_screen(
 
 
 def group_density(
-    df: DataFrame, by: Sequence[str], value: str, points: int = 100
+    df: DataFrame, by: Sequence[str], value: str, points: int = 100, cells: int | None = None
 ) -> DataFrame:
     """Gaussian kernel density per group on an evenly spaced grid from
     min − 2h to max + 2h, h = s·n^(−1/5) (Scott's rule).
@@ -294,6 +335,11 @@ def group_density(
     Values are reduced to (group, value, count) first; each grid point then
     sums the kernel over the group's distinct values, so the work is
     distinct values × points per group rather than rows × points.
+
+    With ``cells`` the work no longer grows with the distinct values: each value
+    is shared between the two nearest of that many steps across its group's range,
+    in proportion. A density then differs from the exact one by (w / h)² · 0.05 / h
+    at most, w being the width of a step.
     """
     by = list(by)
     x = F.col(value).cast("double")
@@ -314,7 +360,15 @@ def group_density(
             )
         ).alias("point", "x"),
     )
-    hist = base.groupBy(*by, x.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    if cells is None:
+        hist = base.groupBy(*by, x.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    else:
+        width = (F.col("__hi") - F.col("__lo")) / cells
+        at = (x - F.col("__lo")) / width
+        known = base.join(stats, by) if by else base.crossJoin(F.broadcast(stats))
+        shares = F.array(F.struct(F.floor(at).alias("k"), (1 - at + F.floor(at)).alias("c")), F.struct((F.floor(at) + 1).alias("k"), (at - F.floor(at)).alias("c")))
+        spread = known.select(*by, "__lo", width.alias("__w"), F.inline(shares)).where("c > 0")
+        hist = spread.groupBy(*by, (F.col("__lo") + F.col("k") * F.col("__w")).alias("__v")).agg(F.sum("c").alias("__c"))
     z = (F.col("x") - F.col("__v")) / F.col("__h")
     kern = F.col("__c") * F.exp(-0.5 * z * z)
     joined = grid.join(hist, by)

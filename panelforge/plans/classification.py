@@ -78,31 +78,26 @@ def svm_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
 @encode.exact_names
 def regularization_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both linear models for every C, fitted on one cached training side.
-    The twelve fits are independent, so they are submitted as concurrent
-    Spark jobs from a small thread pool."""
+    All logistic fits share their passes over the rows. The SVM fits are
+    independent, so they are submitted as concurrent Spark jobs from a small
+    thread pool. One more pass scores all twelve models."""
     from concurrent.futures import ThreadPoolExecutor
 
     rows, _, _ = _standardized(spark, tables_dir)
     split = _split(rows).persist()
     train = split.where(F.col("split") == "train").persist()
     n = train.count()
-    models = {"logistic": (classify.fit_logistic, classify.score_logistic), "svm": (classify.fit_svm, classify.score_svm)}
-    grid = [(name, C) for C in SWEEP_CS for name in models]
-
-    def fit(task):
-        name, C = task
-        return task, models[name][0](train, C, n=n)
-
     with ThreadPoolExecutor(max_workers=4) as pool:
-        fitted = dict(pool.map(fit, grid))
-    out = None
-    for (name, C), model in fitted.items():
-        pred = models[name][1](model, split).join(split.select("PassengerId", "split"), "PassengerId")
-        acc = classify.accuracy_by(pred, split, "PassengerId", "Survived", ["split"]).select(
-            F.lit(name).alias("model"), F.lit(float(C)).alias("C"), "split", "n", "accuracy"
-        )
-        out = acc if out is None else out.unionByName(acc)
-    return out
+        machines = pool.map(lambda C: classify.fit_svm(train, C, n=n), SWEEP_CS)
+        fitted = [("logistic", C, m.coef, m.intercept) for C, m in zip(SWEEP_CS, classify.fit_logistics(train, SWEEP_CS))]
+        fitted += [("svm", C, m.coefficients, m.intercept) for C, m in zip(SWEEP_CS, machines)]
+    guesses = [
+        F.struct(F.lit(name).alias("model"), F.lit(float(C)).alias("C"), (classify.linear_margin(w, b) > 0).cast("int").alias("prediction"))
+        for name, C, w, b in fitted
+    ]
+    each = split.select("split", "Survived", F.inline(F.array(*guesses)))
+    hit = (F.col("prediction") == F.col("Survived")).cast("double")
+    return each.groupBy("model", "C", "split").agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy"))
 
 
 def sex_rule_split_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +139,7 @@ def passenger_survival_classification(spark: SparkSession, tables_dir: str, fold
         results.append((name, pred.join(sides, "PassengerId")))
     train = scaled.where(F.col("split") == "train").persist()
     n = train.count()
-    lm = classify.fit_logistic(train, LOGISTIC_C, n=n)
+    lm = classify.fit_logistic(train, LOGISTIC_C)
     results.append(("logistic", classify.score_logistic(lm, scaled).join(sides, "PassengerId")))
     sm = classify.fit_svm(train, SVM_C, n=n)
     results.append(("svm", classify.score_svm(sm, scaled).join(sides, "PassengerId")))

@@ -287,6 +287,45 @@ def integrated_panel(spark: SparkSession, tables_dir: str, rollup: DataFrame | N
     return integrate(cases(spark, tables_dir), population(spark, tables_dir), r)
 
 
+def named_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The case, population and weather tables under the names that SQL uses.
+    Provinces of the population table are named like those of the cases: codes and
+    names, both sorted, pair up, and a different number of them is an error."""
+    covid = cases(spark, tables_dir).where(~F.col("prname").isin(NON_PROVINCES))
+    people = read_table(spark, tables_dir, POPULATION)
+    pairs = manifest.pair_by_rank(people.select(F.col("province_avr").alias("name")), covid.select(F.col("prname").alias("name")), "province_avr", "prname")
+    return {"table_covid": covid, "table_weather": weather_rollup(spark, tables_dir), "table_population": people.join(pairs.drop("rank"), "province_avr")}
+
+
+def query_tables(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
+    """The answer to any SQL over ``table_covid``, ``table_weather`` and
+    ``table_population``."""
+    return relational.sql_over_views(spark, query, **named_tables(spark, tables_dir))
+
+
+WEEKLY_REPORT = """
+WITH reported AS (
+  SELECT prname, CAST(date_trunc('week', date) AS DATE) AS week, count(DISTINCT date) AS n_days, CAST(sum(numtoday) AS BIGINT) AS new_cases
+  FROM table_covid GROUP BY 1, 2
+), measured AS (
+  SELECT Province AS prname, CAST(date_trunc('week', Date) AS DATE) AS week, avg(MeanTemp) AS mean_temp FROM table_weather GROUP BY 1, 2
+), rates AS (
+  SELECT r.*, CASE WHEN tous_ages <> 0 THEN 100000 * new_cases / tous_ages END AS per_100k, mean_temp
+  FROM reported r JOIN table_population p ON r.prname = p.prname
+  LEFT JOIN measured m ON r.prname = m.prname AND r.week = m.week
+)
+SELECT prname, week, n_days, new_cases, per_100k, mean_temp,
+  CASE WHEN per_100k IS NOT NULL THEN CAST(rank() OVER (PARTITION BY week ORDER BY per_100k DESC NULLS LAST) AS INT) END AS rank
+FROM rates
+"""
+
+
+def weekly_regional_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each province's weekly cases per 100,000 people, their rank among the
+    provinces, and its mean temperature."""
+    return query_tables(spark, tables_dir, WEEKLY_REPORT)
+
+
 def latest_panel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest row of each province of the integrated panel."""
     return latest_rows(integrated_panel(spark, tables_dir))

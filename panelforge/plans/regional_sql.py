@@ -80,3 +80,27 @@ g AS (
 )
 SELECT prname, n_pairs, CASE WHEN n_pairs >= 2 AND sx > 0 AND sy > 0 THEN r0 END AS r FROM g
 """
+
+_PROVINCE_CASES = f"""
+SELECT * FROM ({CASE_REPORTS_INGEST}) WHERE prname NOT IN ('All provinces', 'Returning travellers')
+"""
+
+WEEKLY_REGIONAL_REPORT = f"""
+WITH people AS (
+  SELECT c.name AS prname, tous_ages
+  FROM (SELECT *, row_number() OVER (ORDER BY province_avr COLLATE "C") AS rank FROM province_population) p
+  JOIN ({_CASE_RANKED}) c USING (rank)
+),
+temps AS (
+  SELECT Province AS prname, date_trunc('week', Date) AS week, avg(MeanTemp) AS mean_temp
+  FROM ({WEATHER_STATION_ROLLUP}) GROUP BY ALL
+),
+rates AS (
+  SELECT prname, CAST(date_trunc('week', date) AS DATE) AS week, count(DISTINCT date) AS n_days, sum(numtoday) AS new_cases,
+    CASE WHEN any_value(tous_ages) <> 0 THEN 100000 * sum(numtoday) / any_value(tous_ages) END AS per_100k
+  FROM ({_PROVINCE_CASES}) JOIN people USING (prname) GROUP BY ALL
+)
+SELECT r.prname, r.week, n_days, CAST(new_cases AS BIGINT) AS new_cases, per_100k, mean_temp,
+  CASE WHEN per_100k IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM rates o WHERE o.week = r.week AND o.per_100k > r.per_100k) AS INTEGER) END AS rank
+FROM rates r LEFT JOIN temps t ON t.prname = r.prname AND t.week = r.week
+"""
