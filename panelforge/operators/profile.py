@@ -366,9 +366,10 @@ def group_density(
         width = (F.col("__hi") - F.col("__lo")) / cells
         at = (x - F.col("__lo")) / width
         known = base.join(stats, by) if by else base.crossJoin(F.broadcast(stats))
-        shares = F.array(F.struct(F.floor(at).alias("k"), (1 - at + F.floor(at)).alias("c")), F.struct((F.floor(at) + 1).alias("k"), (at - F.floor(at)).alias("c")))
-        spread = known.select(*by, "__lo", width.alias("__w"), F.inline(shares)).where("c > 0")
-        hist = spread.groupBy(*by, (F.col("__lo") + F.col("k") * F.col("__w")).alias("__v")).agg(F.sum("c").alias("__c"))
+        step, part = F.floor(at), at - F.floor(at)
+        shares = F.array(F.struct(step.alias("__k"), (1 - part).alias("__c")), F.struct((step + 1).alias("__k"), part.alias("__c")))
+        spread = known.select(*by, "__lo", width.alias("__w"), F.inline(shares)).where("__c > 0")
+        hist = spread.groupBy(*by, (F.col("__lo") + F.col("__k") * F.col("__w")).alias("__v")).agg(F.sum("__c").alias("__c"))
     z = (F.col("x") - F.col("__v")) / F.col("__h")
     kern = F.col("__c") * F.exp(-0.5 * z * z)
     joined = grid.join(hist, by)

@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.models import forecast, seasonal_arima, series_batches, timeseries
-from panelforge.plans.demand import CUTOFF, FORECAST_END, HORIZON, SERIES, daily_series
-from panelforge.sources.storage import cut_lineage, fresh_folder
+from panelforge.models import forecast, seasonal_arima, series_batches, similar, timeseries
+from panelforge.operators import windows
+from panelforge.plans.demand import CUTOFF, FORECAST_END, HORIZON, SERIES, daily_series, demand_daily_totals
+from panelforge.sources.storage import cut_lineage, fresh_folder, stored_once
 
 SEASON = 365
 ACF_LAGS = 40
@@ -25,6 +26,7 @@ SARIMA_SEASONAL = (3, 1, 0, 7)
 # Weekly autoregressive orders that are compared; the longer one forecasts the
 # coming quarter.
 SEASONAL_ORDERS = (3, 6)
+SIMILAR_ITEMS, SIMILAR_DAYS = 5, 365
 QUARTER_ENDS = ["2015-12-31", "2016-03-31", "2016-06-30", "2016-09-30", "2016-12-31", "2017-03-31", "2017-06-30", "2017-09-30"]
 
 
@@ -107,12 +109,22 @@ def quarterly_backtest_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows.groupBy("origin").agg(F.count(F.lit(1)).alias("n_series"), error("mae").alias("mae"), error("naive_mae").alias("naive_mae"))
 
 
+def similar_selling_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five items whose sales move most closely with each item's own: by the
+    correlation of their changes from one week to the next, over a year of common
+    days at least."""
+    totals = demand_daily_totals(spark, tables_dir).where("level = 'item'").select("item", "date", "sales")
+    daily = windows.resample_daily(totals, ["item"], "date", "sales")
+    changes = similar.weekly_changes(series_batches.as_rows(daily, ["item"], "date", "sales"))
+    found = similar.closest(cut_lineage(changes), "item", SIMILAR_ITEMS, SIMILAR_DAYS)
+    return found.select("item", "rank", F.col("other").alias("other_item"), "n_days", "r")
+
+
 def store_sarima_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal ARIMA fitted to each store's gap-free daily totals (all its
     items summed), forecast over the last quarter of 2017, with the store
     forecasts added up to an overall forecast per day. Rows: level 'store'
     or 'total', store (NULL for the total), date, step, forecast."""
-    from panelforge.operators import windows
     from panelforge.plans.demand import dedupe_panel, raw_demand
 
     panel = dedupe_panel(raw_demand(spark, tables_dir))
@@ -155,25 +167,19 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demand_forecast_leaderboard(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """The whole demand job. The daily series is stored once and read back by
-    every forecaster; each model's forecasts and the bottom-up totals are
-    stored; the result is the ranked leaderboard of all models."""
+    """The whole demand job: daily series, the forecasts of four models, bottom-up
+    totals and the ranked leaderboard. Each is stored below ``folder`` as soon as
+    it is complete, and a job run again with the same folder goes on from there."""
     folder = folder or fresh_folder(spark, "demand-job")
-    daily_series(spark, tables_dir).write.mode("overwrite").parquet(f"{folder}/daily_series")
-    s = spark.read.parquet(f"{folder}/daily_series")
-    from panelforge.operators.windows import cluster_by_series
-
-    s = cluster_by_series(s, SERIES)
+    stored = lambda name, make: stored_once(spark, f"{folder}/{name}", make)
+    s = windows.cluster_by_series(stored("daily_series", lambda: daily_series(spark, tables_dir)), SERIES)
+    span = (SERIES, "date", "sales", CUTOFF, FORECAST_END)
     fits = {
-        "recursive_regression": forecast.recursive_regression(s, SERIES, "date", "sales", CUTOFF, FORECAST_END),
-        "two_pass": forecast.two_pass(s, SERIES, "date", "sales", CUTOFF, FORECAST_END),
-        "holt_winters": forecast.holt_winters(s, SERIES, "date", "sales", CUTOFF, FORECAST_END, SEASON),
-        "sarima": forecast.sarima(s, SERIES, "date", "sales", CUTOFF, FORECAST_END, SARIMA_ORDER, SARIMA_SEASONAL)
-        .where(F.col("step").isNotNull()),
+        "recursive_regression": lambda: forecast.recursive_regression(s, *span),
+        "two_pass": lambda: forecast.two_pass(s, *span),
+        "holt_winters": lambda: forecast.holt_winters(s, *span, SEASON),
+        "sarima": lambda: sarima_fit(spark, tables_dir, s).where(F.col("step").isNotNull()),
     }
-    stored = {}
-    for name, fc in fits.items():
-        fc.select(*SERIES, "date", "step", "forecast").write.mode("overwrite").parquet(f"{folder}/forecast/{name}")
-        stored[name] = spark.read.parquet(f"{folder}/forecast/{name}")
-    forecast.bottom_up(stored["recursive_regression"]).write.mode("overwrite").parquet(f"{folder}/bottom_up")
-    return forecast.leaderboard(stored, s, SERIES, "store")
+    models = {name: stored(f"forecast/{name}", lambda fit=fit: fit().select(*SERIES, "date", "step", "forecast")) for name, fit in fits.items()}
+    stored("bottom_up", lambda: forecast.bottom_up(models["recursive_regression"]))
+    return stored("leaderboard", lambda: forecast.leaderboard(models, s, SERIES, "store"))

@@ -32,7 +32,7 @@ from panelforge.operators import impute, profile, relational, summaries
 from panelforge.operators.encode import with_scalars
 from panelforge.sources import manifest
 from panelforge.sources.refresh import overwrite_years, read_years
-from panelforge.sources.storage import cut_lineage, fresh_folder, path_exists
+from panelforge.sources.storage import cut_lineage, fresh_folder, path_exists, stored_once
 from panelforge.sources.tables import (
     CASE_COLUMNS,
     CASES,
@@ -533,13 +533,7 @@ class RegionalJob:
         self._clean: CleanPanel | None = None
 
     def _stage(self, name: str, build, partition_by=()) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            w = build().write.mode("overwrite")
-            if partition_by:
-                w = w.partitionBy(*partition_by)
-            w.parquet(path)
-        return self.spark.read.parquet(path)
+        return stored_once(self.spark, f"{self.folder}/{name}", build, partition_by)
 
     def rollup(self) -> DataFrame:
         self._stage(

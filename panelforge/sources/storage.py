@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +69,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
     return [f.getPath().toString() for f in found or []]
+
+
+def stored_once(spark: SparkSession, path: str, make: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+    """The table stored at ``path``. If no complete one is there, ``make`` is
+    called for it, so a job that is run again goes on where it stopped."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        writer = make().write.mode("overwrite")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    return spark.read.parquet(path)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.models import forecast, kernels, keyed_regression, seasonal_arima
+from panelforge.models import forecast, kernels, keyed_regression, seasonal_arima, similar
 
 KEYS = ["store", "item"]
 START = dt.date(2015, 1, 1)
@@ -182,3 +182,27 @@ def test_two_passes_and_leaderboard(spark):
     for _, part in board.groupby(board.store.isna()):
         want = part.wape.round(9).rank(method="dense").astype(int)
         assert part["rank"].tolist() == want.tolist()
+
+
+def test_closest_series_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_SERIES", 4)
+    pick, shared = np.random.default_rng(11), np.random.default_rng(12).normal(0, 5, 300)
+    series = {i: (int(pick.integers(0, 60)), None) for i in range(14)}
+    series = {i: (first, np.round(20 + (i % 3) * shared[first : first + 200] + pick.normal(0, 4, 200)).astype(int)) for i, (first, _) in series.items()}
+    series |= {20: series[4], 21: series[4], 22: (0, np.full(250, 7)), 23: (0, np.arange(5)), 24: (200, series[1][1][:90])}
+    rows = spark.createDataFrame([(i, START + dt.timedelta(days=first), y.astype(float).tolist()) for i, (first, y) in series.items()], "item long, start date, y array<double>")
+    changes = {i: pd.Series(y[7:] - y[:-7], index=first + 7 + np.arange(len(y) - 7)) for i, (first, y) in series.items() if len(y) > 7}
+    want = {}
+    for i, a in changes.items():
+        found = []
+        for j, b in changes.items():
+            both = pd.concat([a, b], axis=1, join="inner")
+            if i != j and len(both) >= 120 and both.std().min() > 0:
+                found.append((-round(float(both.corr().iloc[0, 1]), 6), j, len(both)))
+        want[i] = sorted(found)[:3]
+    got = similar.closest(similar.weekly_changes(rows), "item", 3, 120).orderBy("item", "rank").collect()
+    for i in series:
+        own = [r for r in got if r["item"] == i]
+        assert [(r["other"], r["n_days"], r["rank"]) for r in own] == [(j, n, k + 1) for k, (_, j, n) in enumerate(want.get(i, []))]
+        assert [-r["r"] for r in own] == pytest.approx([r for r, _, _ in want.get(i, [])], abs=1e-6)
+    assert len(got) > 30 and similar.closest(rows.limit(0), "item", 3, 120).count() == 0
