@@ -9,6 +9,7 @@ not meet in one task."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from panelforge.session import ship_package
 from panelforge.sources.storage import cut_lineage
 
-PIVOTS = 64
+# Pivots grow with the square root of the table, so groups grow no faster, and
+# the driver holds few enough of them at any size.
+MIN_PIVOTS, MAX_PIVOTS = 64, 4096
 SHELLS = 64
 GROUP_ROWS = 4096
 BLOCK_SCORES = 1 << 22
@@ -137,7 +140,8 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int, id_col: str =
     vectors. An empty table gives an empty result."""
     ship_package(vectors.sparkSession)
     usable = vectors.select(F.col(id_col).cast("long").alias("id"), scaled(F.col(vector_col), factor).alias("v"), is_query.alias("asked")).where("id is not null and v is not null")
-    sample = usable.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("v").collect()
+    wanted = min(MAX_PIVOTS, max(MIN_PIVOTS, math.isqrt(usable.count()) // 2))
+    sample = usable.orderBy(F.xxhash64("id"), "id").limit(wanted).select("v").collect()
     if not sample:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, {id_col} long, score long")
     pivots = matrix([np.asarray(r["v"], np.int64).tobytes() for r in sample])
