@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.functions.scalars import parse_date_strict, recode, to_double
-from panelforge.operators import impute, profile, relational, summaries
+from panelforge.operators import gap_filling, impute, profile, relational, summaries
 from panelforge.operators.encode import with_scalars
 from panelforge.sources import manifest
 from panelforge.sources.refresh import overwrite_years, read_years
@@ -256,6 +256,22 @@ def weather_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Measures whose gaps are filled from nearby stations.
+SHARED_MEASURES = [
+    "max_temp_c", "min_temp_c", "mean_temp_c", "heat_deg_days_c", "cool_deg_days_c", "total_rain_mm",
+    "total_precip_mm", "snow_on_grnd_cm",
+]
+
+
+def weather_gap_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's daily readings, what is missing taken from the nearest
+    station of its province that measured it that day."""
+    stations = read_table(spark, tables_dir, STATIONS).select("station_id", "province", "latitude", "longitude").dropDuplicates(["station_id"])
+    raw = read_table(spark, tables_dir, WEATHER).where(F.col("date_time") < F.lit(AS_OF))
+    readings = raw.select("station_id", F.to_date("date_time").alias("date"), *SHARED_MEASURES).dropDuplicates(["station_id", "date"])
+    return gap_filling.fill_from_nearest(cut_lineage(readings), stations, SHARED_MEASURES)
+
+
 # ---------------------------------------------------------------- integration
 
 

@@ -104,3 +104,32 @@ SELECT r.prname, r.week, n_days, CAST(new_cases AS BIGINT) AS new_cases, per_100
   CASE WHEN per_100k IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM rates o WHERE o.week = r.week AND o.per_100k > r.per_100k) AS INTEGER) END AS rank
 FROM rates r LEFT JOIN temps t ON t.prname = r.prname AND t.week = r.week
 """
+
+_GAP_MEASURES = ["max_temp_c", "min_temp_c", "mean_temp_c", "heat_deg_days_c", "cool_deg_days_c", "total_rain_mm",
+                 "total_precip_mm", "snow_on_grnd_cm"]
+
+
+def _nearest(measure: str) -> str:
+    """Value of a measure at the nearest station that has it that day."""
+    return f"""
+  SELECT a.station_id, a.date, '{measure}' AS measure, arg_min(b.{measure}, (d.metres, b.station_id)) AS value
+  FROM readings a JOIN distances d ON d.a = a.station_id JOIN readings b ON b.station_id = d.b AND b.date = a.date
+  WHERE a.{measure} IS NULL AND b.{measure} IS NOT NULL GROUP BY a.station_id, a.date"""
+
+
+WEATHER_GAP_FILLING = f"""
+WITH stations AS (SELECT DISTINCT station_id, province, radians(latitude) AS lat, radians(longitude) AS lon FROM station_inventory),
+readings AS (
+  SELECT DISTINCT station_id, CAST(date_time AS DATE) AS date, {", ".join(_GAP_MEASURES)}
+  FROM station_weather WHERE date_time < '2021-03-08' AND station_id IN (SELECT station_id FROM stations)
+),
+distances AS (
+  SELECT a.station_id AS a, b.station_id AS b,
+    round(12742000 * asin(sqrt(least(1, pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2))))) AS metres
+  FROM stations a JOIN stations b USING (province)
+),
+taken AS ({" UNION ALL ".join(map(_nearest, _GAP_MEASURES))}),
+by_row AS (SELECT station_id, date, map_from_entries(list((measure, value))) AS taken, list_sort(list(measure)) AS filled FROM taken GROUP BY ALL)
+SELECT station_id, date, {", ".join(f"coalesce({m}, taken['{m}']) AS {m}" for m in _GAP_MEASURES)}, coalesce(filled, []) AS filled
+FROM readings LEFT JOIN by_row USING (station_id, date)
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("weather_station_rollup", q.WEATHER_STATION_ROLLUP),
     ("weather_incremental_refresh", q.WEATHER_INCREMENTAL_REFRESH),
     ("weekly_regional_report", q.WEEKLY_REGIONAL_REPORT),
+    ("weather_gap_filling", q.WEATHER_GAP_FILLING),
     ("temperature_case_correlation", q.TEMPERATURE_CASE_CORRELATION),
 ]
 
