@@ -37,6 +37,11 @@ def continued(rows: DataFrame, end) -> DataFrame:
     return rows.withColumn("y", F.concat("y", F.array_repeat(F.lit(0.0), F.greatest(missing, F.lit(0)))))
 
 
+def as_days(rows: DataFrame, keys: Sequence[str], date: str, value: str) -> DataFrame:
+    """Rows of ``as_rows`` as one row for each day again."""
+    return rows.select(*keys, "start", F.posexplode("y").alias("__at", value)).select(*keys, F.date_add("start", F.col("__at")).alias(date), value)
+
+
 def map_batches(table: DataFrame, keys: Sequence[str], kernel: Callable[[pa.RecordBatch], dict[str, list]], fields: str, at_once: int = SERIES_AT_ONCE) -> DataFrame:
     """``keys`` and ``fields`` for each row; the kernel gets up to ``at_once`` rows."""
     ship_package(table.sparkSession)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.models import forecast, seasonal_arima, series_batches, similar, timeseries
+from panelforge.models import forecast, pooled, seasonal_arima, series_batches, similar, timeseries
 from panelforge.operators import windows
 from panelforge.plans.demand import CUTOFF, FORECAST_END, HORIZON, SERIES, daily_series, demand_daily_totals
 from panelforge.sources.storage import cut_lineage, fresh_folder, stored_once
@@ -109,6 +109,15 @@ def quarterly_backtest_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows.groupBy("origin").agg(F.count(F.lit(1)).alias("n_series"), error("mae").alias("mae"), error("naive_mae").alias("naive_mae"))
 
 
+def pooled_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales of every series in the last quarter of 2017 by one model that is
+    trained on all series together. A series that ended earlier counts as selling
+    nothing since."""
+    rows = series_batches.continued(series_batches.as_rows(daily_series(spark, tables_dir), SERIES, "date", "sales"), FORECAST_END)
+    horizon = (dt.date.fromisoformat(FORECAST_END) - dt.date.fromisoformat(CUTOFF)).days
+    return pooled.pooled_forecast(series_batches.as_days(rows, SERIES, "date", "sales"), SERIES, "date", "sales", CUTOFF, horizon)
+
+
 def similar_selling_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five items whose sales move most closely with each item's own: by the
     correlation of their changes from one week to the next, over a year of common

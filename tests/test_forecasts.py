@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.models import forecast, kernels, keyed_regression, seasonal_arima, similar
+from panelforge.models import forecast, kernels, keyed_regression, pooled, seasonal_arima, similar
+from panelforge.plans import forecasting
+from panelforge.plans.demand import daily_series
 
 KEYS = ["store", "item"]
 START = dt.date(2015, 1, 1)
@@ -206,3 +208,33 @@ def test_closest_series_equal_brute_force(spark, monkeypatch):
         assert [(r["other"], r["n_days"], r["rank"]) for r in own] == [(j, n, k + 1) for k, (_, j, n) in enumerate(want.get(i, []))]
         assert [-r["r"] for r in own] == pytest.approx([r for r, _, _ in want.get(i, [])], abs=1e-6)
     assert len(got) > 30 and similar.closest(rows.limit(0), "item", 3, 120).count() == 0
+
+
+def test_pooled_model_learns_seasons_and_ignores_later_sales(spark):
+    cutoff, horizon = START + dt.timedelta(days=1199), 30
+    series = {i: (0, sales(i, 1230)) for i in range(6)} | {7: (1150, sales(7, 80)), 8: (900, sales(8, 330)), 9: (1205, sales(9, 25)), 10: (1199, sales(10, 31))}
+    table = panel(spark, series)
+    got = pooled.pooled_forecast(table, KEYS, "date", "sales", cutoff.isoformat(), horizon).toPandas().sort_values(["item", "date"], ignore_index=True)
+    assert dict(got.groupby("item").size()) == {i: 30 for i in series if i != 9} and got.forecast.notna().all()
+    other = table.withColumn("sales", F.when(F.col("date") > F.lit(cutoff), 999).otherwise(F.col("sales")))
+    again = pooled.pooled_forecast(other, KEYS, "date", "sales", cutoff.isoformat(), horizon).toPandas().sort_values(["item", "date"], ignore_index=True)
+    pd.testing.assert_frame_equal(got, again)
+    off = naive = 0.0
+    for i in range(6):
+        y = series[i][1]
+        off += np.abs(y[1200:] - got[got.item == i].forecast).sum()
+        naive += np.abs(y[1200:] - y[1200 - 364 : 1230 - 364]).sum()
+    assert off < 0.8 * naive
+    alone = pooled.pooled_forecast(table.where("item = 10"), KEYS, "date", "sales", cutoff.isoformat(), horizon).toPandas()
+    assert (alone.forecast == series[10][1][0]).all()
+
+
+def test_pooled_forecast_beats_last_year_by_a_fifth(spark, sf001):
+    found = forecasting.pooled_sales_forecast(spark, sf001).toPandas()
+    assert found.forecast.notna().all() and (found.groupby(KEYS).size() == 92).all()
+    known = daily_series(spark, sf001).toPandas()
+    known["date"] = pd.to_datetime(known.date)
+    found["date"] = pd.to_datetime(found.date)
+    before = known.assign(date=known.date + pd.Timedelta(days=364)).rename(columns={"sales": "before"})
+    both = found.merge(known, "left").merge(before, "left").fillna(0)
+    assert (both.sales - both.forecast).abs().sum() <= 0.8 * (both.sales - both.before).abs().sum()
