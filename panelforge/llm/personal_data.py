@@ -36,6 +36,7 @@ CONTEXT = {
 }
 CONTEXT_SCORE = 0.2
 CONTEXT_CHARS = 40
+BLOCK_CHARS = 256
 KEPT_FROM = 0.6
 
 
@@ -78,6 +79,37 @@ def confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, join) -> Column:
+    """``join`` of each value with all before it. Every pass doubles how far a
+    value has looked back, so n values take n log n steps."""
+
+    def reaches(all_values: Column) -> Column:
+        return F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda r: r < F.size(all_values))
+
+    def double(so_far: Column, reach: Column) -> Column:
+        return F.transform(so_far, lambda x, i: F.when(i < reach, x).otherwise(join(F.get(so_far, i - reach), x)))
+
+    return let(values, lambda v: F.aggregate(reaches(v), v, double))
+
+
+def blocks(text: Column) -> Column:
+    """The text in blocks of equal length, from which ``part`` cuts."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+
+
+def part(cut: Column, start: Column, end: Column) -> Column:
+    """Code points from ``start`` to before ``end`` of a text cut in ``blocks``.
+    Only the blocks that hold them are read, however long the text is."""
+    first = F.floor(start / BLOCK_CHARS).cast("int")
+    held = F.slice(cut, first + 1, F.floor(end / BLOCK_CHARS).cast("int") - first + 1)
+    return F.substr(F.array_join(held, ""), start - first * BLOCK_CHARS + 1, end - start)
+
+
 def kind_spans(text: Column, kind: str) -> Column:
     """Confirmed spans of one kind: array of (kind, start, end, score), in
     code points, the end exclusive."""
@@ -85,34 +117,24 @@ def kind_spans(text: Column, kind: str) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     if kind in NEEDS:
         found = F.when(text.contains(NEEDS[kind]), found).otherwise(F.array().cast("array<string>"))
-    place = "struct<at:int,all:array<struct<value:string,start:int,end:int>>>"
 
     def placed(values: Column) -> Column:
-        """The matches with their places, which are the lengths before them."""
-
-        def step(so_far: Column, x: Column) -> Column:
-            start = so_far["at"] + F.length(x["gap"])
-            end = start + F.length(x["value"])
-            span = F.struct(x["value"].alias("value"), start.alias("start"), end.alias("end"))
-            return F.struct(end.alias("at"), F.array_append(so_far["all"], span).alias("all")).cast(place)
-
-        pairs = F.zip_with(values, F.slice(F.split(text, pattern), F.lit(1), F.size(values)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<value:string,start:int,end:int>>").alias("all"))
-        return F.aggregate(pairs, start.cast(place), step, lambda x: x["all"])
+        """The confirmed matches with their places, which are the lengths before them."""
+        sizes = F.zip_with(values, F.slice(F.split(text, pattern), F.lit(1), F.size(values)), lambda v, gap: F.length(gap) + F.length(v))
+        spans = lambda ends: F.zip_with(values, ends, lambda v, end: F.struct(v.alias("value"), (end - F.length(v)).alias("start"), end.alias("end")))
+        return F.filter(let(running(sizes, lambda a, b: a + b), spans), lambda s: confirmed(kind, s["value"]))
 
-    def scored(s: Column) -> Column:
-        before = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.substr(text, before + 1, s["end"] - before + CONTEXT_CHARS)
+    def scored(cut: Column, s: Column) -> Column:
+        near = part(cut, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)), s["end"] + CONTEXT_CHARS)
         score = F.lit(FORM_SCORE[kind]) + F.when(near.rlike(CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), score.alias("score"))
 
     def keep(values: Column) -> Column:
-        right = F.filter(placed(values), lambda s: confirmed(kind, s["value"]))
-        return F.filter(F.transform(right, scored), lambda s: s["score"] >= KEPT_FROM)
+        spans = let(blocks(text), lambda cut: F.transform(placed(values), lambda s: scored(cut, s)))
+        return F.filter(spans, lambda s: s["score"] >= KEPT_FROM)
 
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
-    bound = F.transform(F.array(found), lambda v: F.when(F.exists(v, lambda x: confirmed(kind, x)), keep(v)).otherwise(none))
-    return bound[0]
+    return let(found, lambda v: F.when(F.exists(v, lambda x: confirmed(kind, x)), keep(v)).otherwise(none))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -134,16 +156,18 @@ def written_spans(spans: Column) -> Column:
 def mask(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in angle brackets. Spans
     that overlap become one, named for the first. NULL stays NULL."""
-    state = "struct<at:int,parts:array<string>>"
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-
-    def step(so_far: Column, s: Column) -> Column:
-        gap = F.substr(text, so_far["at"] + 1, s["start"] - so_far["at"])
-        parts = F.concat(so_far["parts"], F.array(gap, F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))))
-        apart = F.struct(s["end"].alias("at"), parts.alias("parts"))
-        within = F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), so_far["parts"].alias("parts"))
-        return F.when(s["start"] >= so_far["at"], apart.cast(state)).otherwise(within.cast(state))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")).cast(state)
-    rest = lambda x: F.concat(F.array_join(x["parts"], ""), F.substr(text, x["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(ordered, start, step, rest))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def written(cut: Column, all_spans: Column, reached: Column) -> Column:
+        """``reached``: how far each span and those before it extend."""
+
+        def step(s: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(reached, i - 1), F.lit(0))
+            return F.when(s["start"] >= before, F.concat(part(cut, before, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise("")
+
+        last = F.element_at(reached, -1)
+        return F.concat(F.array_join(F.transform(all_spans, step), ""), part(cut, last, F.greatest(last, F.size(cut) * BLOCK_CHARS)))
+
+    reach = lambda all_spans: running(F.transform(all_spans, lambda s: s["end"]), F.greatest)
+    masked = let(blocks(text), lambda cut: let(ordered, lambda o: let(reach(o), lambda reached: written(cut, o, reached))))
+    return F.when(F.size(spans) == 0, text).otherwise(masked)

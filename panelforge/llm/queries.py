@@ -95,13 +95,14 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data in every document: counts by kind and where the spans lie."""
+    """Personal data in every document: counts by kind, where the spans lie, and
+    the score of each."""
     found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.BASE_KINDS]
     base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE_KINDS))
     listed = personal_data.written_spans
-    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), F.col("spans.score").alias("scores"))
 
 
 def embedding_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,6 +106,44 @@ def test_personal_data_is_found_and_masked(spark):
     assert {r[0]: (r[1], r[2]) for r in rows} == cases
 
 
+def test_certain_kinds_equal_plain_patterns(spark):
+    # Random symbols and numbers, made up for the test.
+    pick = random.Random(7)
+    bits = ["a", "B-", "@", "@", ".", ".", "1", "25", "300", "-", "+", "+", " ", " ", "(", "_", "é", "\n", "4539 1488 0343 6467", "1.2.3.4", "a@b.c", "+1 555 010 99"]
+    texts = {i: "".join(pick.choice(bits) for _ in range(pick.choice((5, 40, 400)))) for i in range(400)}
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def right(kind: str, value: str) -> bool:
+        digits = [int(c) for c in value if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in value.split("."))
+        if kind == "card":
+            return 16 <= len(digits) <= 19 and sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return kind == "email" or 8 <= len(digits) <= 15
+
+    found = personal_data.find_personal_data(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    seen = set()
+    for r in found.collect():
+        want = [(k, m.start(), m.end()) for k, p in plain.items() for m in re.finditer(p, r["text"]) if right(k, m[0])]
+        assert [(s["kind"], s["start"], s["end"]) for s in r["spans"] if s["kind"] in plain] == want
+        seen |= {k for k, _, _ in want}
+    assert seen == set(plain)
+
+
+def test_a_long_text_full_of_addresses_is_masked(spark):
+    # Addresses made up for the test; the text has 2 million characters.
+    n = 50_000
+    line = "é mail x.y@a.example or 123-45-6789 ssn\n"
+    found = personal_data.find_personal_data(spark.createDataFrame([(line * n,)], "text string"))
+    row = found.select("spans", personal_data.mask(F.col("text"), F.col("spans")).alias("masked")).first()
+    size = len(line)
+    assert [(s["start"], s["end"]) for s in row["spans"]] == [(i * size + a, i * size + b) for a, b in ((7, 20), (24, 35)) for i in range(n)]
+    assert row["masked"] == "é mail <EMAIL> or <SOCIAL> ssn\n" * n
+
+
 def test_vector_search_equals_brute_force(spark):
     numbers = np.random.default_rng(1).integers(-2, 3, (300, 4)).astype(float)
     rows = [(i, v.tolist()) for i, v in enumerate(numbers)] + [(1000, None), (1001, [float("nan")] * 4), (None, [1.0] * 4)]
