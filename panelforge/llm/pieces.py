@@ -5,7 +5,11 @@ up to every position; a backward search from the end uses these scores as an
 exact estimate of what is still to come, so it meets the segmentations in order
 of their scores (A*). No piece crosses a place whose two characters occur next
 to each other in no piece, so a text is cut there, equal parts are solved once,
-and the best segmentations of the whole follow from those of the parts."""
+and the best segmentations of the whole follow from those of the parts.
+
+A byte-pair model merges pieces by rank and doesn't look for the best sum of
+scores, so its own segmentation may be none of these. It is given beside them,
+by the model's library, which likewise sees each part once."""
 
 from __future__ import annotations
 
@@ -41,7 +45,7 @@ class Lattice:
         import sentencepiece
 
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.n_best = n_best
+        self.source, self.n_best = source, n_best
         text: list[bytes] = []
         self.pieces: dict[str, tuple[int, float]] = {}
         self.byte_ids = [0] * 256
@@ -69,28 +73,37 @@ class Lattice:
         for p in self.pieces:
             at = self.letter[[ord(c) for c in p]]
             self.joined[at[:-1], at[1:]] = True
+        # A character that joins no other, and how many ids it gives at the start
+        # of a text. Behind it, the library treats a part as in the middle of a text.
+        apart = ~(self.joined.any(0) | self.joined.any(1))
+        self.barrier = next(chr(c) for c in range(1, 0xD800) if apart[self.letter[c]])
+        self.skipped = len(source.encode(self.barrier))
         self.forget()
 
     def forget(self) -> None:
         """Empty the cache: the number of each part seen, and by number its best
-        ids, their score, and what the second best segmentation costs."""
+        ids, their score, what the second best segmentation costs, and the ids
+        that the model's library gives."""
         self.known: dict[bytes, int] = {}
         self.ids, self.begins = array("i"), array("q", [0])
         self.scores, self.losses = array("d"), array("d")
+        self.own_ids, self.own_begins = array("i"), array("q", [0])
 
     def learn(self, parts: list[bytes]) -> np.ndarray:
         """Numbers of the parts in the cache, solving those not seen before."""
         if len(self.known) > CACHED_PARTS:
             self.forget()
         known = self.known
-        for part in parts:
-            if part not in known:
-                found = self.best(part.decode())
-                known[part] = len(known)
-                self.ids.extend(found[0][1])
-                self.begins.append(len(self.ids))
-                self.scores.append(found[0][0])
-                self.losses.append(found[0][0] - found[1][0] if len(found) > 1 else math.inf)
+        new = [part.decode() for part in parts if part not in known]
+        for part, own in zip(new, self.source.encode([self.barrier + part for part in new], num_threads=1)):
+            found = self.best(part)
+            known[part.encode()] = len(known)
+            self.own_ids.extend(own[self.skipped :])
+            self.own_begins.append(len(self.own_ids))
+            self.ids.extend(found[0][1])
+            self.begins.append(len(self.ids))
+            self.scores.append(found[0][0])
+            self.losses.append(found[0][0] - found[1][0] if len(found) > 1 else math.inf)
         return np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
 
     def best(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
@@ -144,8 +157,9 @@ class Lattice:
         cut[firsts] = True
         return np.frombuffer(whole.encode(), np.uint8), at[cut], np.cumsum(cut)[firsts] - 1
 
-    def segment(self, texts: list[str | None]) -> list[list[tuple[float, np.ndarray]]]:
-        """Up to ``n_best`` segmentations of each whole text: (score, ids)."""
+    def segment(self, texts: list[str | None]) -> tuple[list[list[tuple[float, np.ndarray]]], pa.ListArray]:
+        """Up to ``n_best`` segmentations of each whole text: (score, ids); and
+        the ids that the model's library gives it, none for an empty text."""
         data, cuts, firsts = self.cuts([" " + (t or "") for t in texts])
         parts = slices(data, cuts)
         numbers = self.learn(parts.dictionary.to_pylist())
@@ -166,7 +180,20 @@ class Lattice:
             if self.n_best > 1:
                 found += self._runners_up(parts.dictionary, own, loss[own], total, best, place, lengths)
             result.append(found)
-        return result
+        begins = np.frombuffer(self.own_begins, np.int64)
+        sizes = np.diff(begins)[numbers][which]
+        sizes[firsts[[not t for t in texts]]] = 0
+        place = np.concatenate([[0], np.cumsum(sizes)])
+        own_ids = np.frombuffer(self.own_ids, np.int32)[np.arange(place[-1]) + np.repeat(begins[numbers][which] - place[:-1], sizes)]
+        own_lists = pa.ListArray.from_arrays(place[np.append(firsts, len(which))].astype(np.int32), pa.array(own_ids))
+        # The library takes this mark for a space, also where a text holds it.
+        marked = [i for i, t in enumerate(texts) if t and SPACE in t]
+        if marked:
+            listed = own_lists.to_pylist()
+            for i in marked:
+                listed[i] = self.source.encode(texts[i], num_threads=1)
+            own_lists = pa.array(listed, own_lists.type)
+        return result, own_lists
 
     def _runners_up(self, names, own, loss, total, best, place, lengths):
         """The next best segmentations of a text. Only the parts whose second
@@ -207,7 +234,8 @@ def _model(df: DataFrame, path: str):
         return df.sparkSession.sparkContext.broadcast(f.read())
 
 
-SEGMENTATIONS = T.ArrayType(T.StructType([T.StructField("score", T.DoubleType()), T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+IDS = T.ArrayType(T.IntegerType())
+SEGMENTATIONS = T.ArrayType(T.StructType([T.StructField("score", T.DoubleType()), T.StructField("ids", IDS)]))
 
 
 def _listed(found: list[list[tuple[float, np.ndarray]]]) -> pa.ListArray:
@@ -219,9 +247,11 @@ def _listed(found: list[list[tuple[float, np.ndarray]]]) -> pa.ListArray:
 
 
 def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: its id and ``segmentations``, up to ``n_best`` of the whole
-    text, best first, each with its score and piece ids. NULL counts as an
-    empty text, which has the model's leading space only. Repeated rows stay
+    """Per row: its id, ``ids`` as the model's library gives them, and
+    ``segmentations``, up to ``n_best`` of the whole text, best first, each with
+    its score and piece ids. NULL counts as an empty text, which has no ids, and
+    the model's leading space as its one segmentation. The library reads a
+    literal U+2581 as a space; the segmentations keep it. Repeated rows stay
     repeated; a text with fewer segmentations has them all."""
     model = _model(docs, model_file)
 
@@ -230,9 +260,10 @@ def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 1, id_col: str
         for batch in batches:
             for first, last in by_bytes(batch.column(1), PART_BYTES):
                 part = batch.slice(first, last - first)
-                yield pa.RecordBatch.from_arrays([part.column(0), _listed(own.segment(part.column(1).to_pylist()))], ["id", "segmentations"])
+                found, ids = own.segment(part.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, _listed(found)], ["id", "ids", "segmentations"])
 
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("segmentations", SEGMENTATIONS)])
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("ids", IDS), T.StructField("segmentations", SEGMENTATIONS)])
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
@@ -252,7 +283,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", i
 
 
 def check_segmentations(docs: DataFrame, model_file: str, n_best: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode, decode and compare in one pass. Per row: its id,
+    """Encode, decode and compare in one pass. Per row: its id, ``ids`` and
     ``segmentations`` as ``encode_pieces`` gives them, and ``exact``: whether each
     of them spells the text again."""
     model = _model(docs, model_file)
@@ -263,9 +294,9 @@ def check_segmentations(docs: DataFrame, model_file: str, n_best: int, id_col: s
             for first, last in by_bytes(batch.column(1), PART_BYTES):
                 part = batch.slice(first, last - first)
                 texts = part.column(1).to_pylist()
-                found = own.segment(texts)
-                exact = [all(own.join(ids) == (t or "") for _, ids in f) for t, f in zip(texts, found)]
-                yield pa.RecordBatch.from_arrays([part.column(0), _listed(found), pa.array(exact, pa.bool_())], ["id", "segmentations", "exact"])
+                found, ids = own.segment(texts)
+                exact = [all(own.join(i) == (t or "") for _, i in f) for t, f in zip(texts, found)]
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, _listed(found), pa.array(exact, pa.bool_())], ["id", "ids", "segmentations", "exact"])
 
-    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("segmentations", SEGMENTATIONS), T.StructField("exact", T.BooleanType())])
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("ids", IDS), T.StructField("segmentations", SEGMENTATIONS), T.StructField("exact", T.BooleanType())])
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(check, schema).withColumnRenamed("id", id_col)

@@ -115,11 +115,12 @@ def embedding_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three best segmentations of every document with their piece ids and
     scores, how many pieces the best one has, and whether each of them spells the
-    text again."""
+    text again; the ids that the model's own library gives, and whether the best
+    segmentation is the same."""
     docs = read_table(spark, tables_dir, "documents")
     found = pieces.check_segmentations(docs, tokenizer_path("piece_bpe_32k.model"), SEGMENTATIONS)
     n_pieces = F.size(F.col("segmentations")[0]["ids"]).cast("long")
-    return found.select("doc_id", n_pieces.alias("n_pieces"), F.col("segmentations.score").alias("scores"), "exact", "segmentations")
+    return found.select("doc_id", n_pieces.alias("n_pieces"), F.col("segmentations.score").alias("scores"), "exact", "segmentations", "ids", (F.col("segmentations")[0]["ids"] == F.col("ids")).alias("as_library"))
 
 
 def document_similarity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

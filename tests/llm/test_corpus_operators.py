@@ -166,6 +166,34 @@ def test_pieces_spell_the_texts_again(spark, docs, texts):
         assert all(r["text"] == (texts[r["doc_id"]] or "") for r in pieces.decode_pieces(some, model).collect())
 
 
+def test_segmentations_are_the_best_of_all(texts):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
+    known = {library.id_to_piece(i).replace("\u2581", " "): i for i in range(library.get_piece_size()) if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))}
+    byte = {int(library.id_to_piece(i)[3:5], 16): i for i in range(library.get_piece_size()) if library.is_byte(i)}
+
+    def every(rest: str):
+        if not rest:
+            yield 0.0, ()
+        for n in range(1, len(rest) + 1):
+            if rest[:n] in known:
+                yield from ((s - np.log(known[rest[:n]] + 1), (known[rest[:n]], *ids)) for s, ids in every(rest[n:]))
+        if rest and rest[0] not in known:
+            own = tuple(byte[b] for b in rest[0].encode())
+            yield from ((s - len(own) * np.log(library.get_piece_size() + 1), own + ids) for s, ids in every(rest[1:]))
+
+    short = ["the then", "in an era", "a", "", "aaaa aaa", "\U00013000 on", "x\n\nand"]
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as f:
+        lattice = pieces.Lattice(f.read(), 4)
+    for text, found in zip(short, lattice.segment(short)[0]):
+        listed = dict((ids, s) for s, ids in every(" " + text))
+        assert np.allclose([s for s, _ in found], sorted(listed.values(), reverse=True)[:4])
+        assert np.allclose([s for s, _ in found], [listed[tuple(ids.tolist())] for _, ids in found])
+    both = [*short, *texts, "two  spaces \x01 and\x01", "\u2581"]
+    assert lattice.segment(both)[1].to_pylist() == library.encode([t or "" for t in both])
+
+
 def test_document_segmentations_hold_ids_that_spell_the_text(spark, docs, texts, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.document_segmentations(spark, str(tmp_path))
