@@ -16,6 +16,7 @@ from panelforge.sources.storage import fresh_folder
 WINDOW = 13
 # A document is contaminated if at least one word in this many was hit.
 CONTAMINATED_ONE_IN = 20
+BROADCAST_BYTES = 32 << 20
 # Words are runs of digits, letters and characters beyond ASCII; this is what
 # lies between them.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -37,65 +38,84 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def test_windows(items: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
-    """Distinct benchmark texts (``item``, ``item_words``) that hold a word."""
+def if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if its measured size allows it. A larger
+    one is joined by shuffling both sides."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+
+
+def benchmark_words(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Distinct benchmark texts that hold a word: ``item_key`` (a checksum of the
+    words), ``item_words`` and ``items``, the ids with this text."""
     listed = items.select(F.col(id_col).cast("string").alias("item"), words(F.col(text_col)).alias("item_words"))
-    return listed.where(F.size("item_words") > 0).distinct()
+    keyed = listed.where(F.size("item_words") > 0).withColumn("item_key", F.md5(F.array_join("item_words", " ").cast("binary")))
+    return keyed.groupBy("item_key").agg(F.first("item_words").alias("item_words"), F.collect_set("item").alias("items"))
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    folder = fresh_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
 
 
-def build_index(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def build_index(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Stored positional index: (``term``, ``doc``, ``pos``) for every
-    occurrence in ``docs`` of a word of ``items`` (from ``test_windows``).
+    occurrence in ``docs`` of a word of ``known`` (from ``benchmark_words``).
 
     Terms are folded to lower case in every alphabet, which only proposes a few
     places more than the exact comparison keeps."""
-    spoken = items.select(F.explode("item_words").alias("w")).select(F.lower("w").alias("term")).distinct()
+    spoken = known.select(F.explode("item_words").alias("w")).select(F.lower("w").alias("term")).distinct()
     spread = docs.select(F.col(id_col).alias("doc"), F.posexplode(written_words(F.col(text_col))).alias("pos", "w"))
-    folder = fresh_folder(docs.sparkSession, "token-postings")
-    spread.select(F.lower("w").alias("term"), "doc", "pos").join(spoken, "term").write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    return _stored(spread.select(F.lower("w").alias("term"), "doc", "pos").join(if_small(spoken), "term"), "token-postings")
 
 
-def rarest_terms(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """The two rarest words of each window: ``item``, ``item_words``,
-    ``offset`` of the word in the item, and ``term``."""
+def rarest_terms(index: DataFrame, known: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Stored pairs of the two rarest words of each window: ``item_key``, and
+    ``a`` and ``b``, each with the word's ``offset`` in the item and its ``term``.
+    Both are the same in a window of one word. A word that no document holds is
+    the rarest, so its windows propose nothing."""
     counts = index.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    placed = items.select("item", "item_words", F.posexplode("item_words").alias("offset", "w"))
-    placed = placed.withColumn("term", F.lower("w")).join(counts, "term")
-    last = F.greatest(F.size("item_words") - window, F.lit(0))
+    placed = known.select("item_key", F.size("item_words").alias("size"), F.posexplode("item_words").alias("offset", "w"))
+    placed = placed.withColumn("term", F.lower("w")).join(counts, "term", "left").fillna(0, "n")
+    last = F.greatest(F.col("size") - window, F.lit(0))
     first = F.greatest(F.col("offset") - window + 1, F.lit(0))
     windows = placed.withColumn("start", F.explode(F.sequence(F.least(first, last), F.least(F.col("offset"), last))))
-    rank = F.row_number().over(Window.partitionBy("item", "item_words", "start").orderBy("n", "offset"))
-    return windows.withColumn("rank", rank).where("rank <= 2").select("item", "item_words", "offset", "term").distinct()
-
-
-def phrase_places(index: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(``doc``, ``item``, ``item_words``, ``place``): where an item may lie in
-    a document, ``place`` being the position of its first word. Covers every
-    place where a whole window of the item occurs."""
-    anchors = rarest_terms(index, items, window)
-    shifted = index.join(anchors, "term").withColumn("place", F.col("pos") - F.col("offset"))
-    met = shifted.groupBy("doc", "item", "item_words", "place").agg(F.min("offset").alias("a"), F.max("offset").alias("b"))
-    return met.where((F.col("a") < F.col("b")) | (F.size("item_words") == 1)).drop("a", "b")
-
-
-def near_matches(index: DataFrame, items: DataFrame, distance: int, window: int = WINDOW) -> DataFrame:
-    """Proximity matches: distinct (``doc``, ``item``) where the two rarest
-    words of a window of the item occur in any order, at most ``distance``
-    words further apart or closer than in the item."""
-    anchors = rarest_terms(index, items, window)
+    ranked = windows.groupBy("item_key", "start").agg(F.array_sort(F.collect_list(F.struct("n", "offset", "term"))).alias("by_count"))
+    word = lambda i: F.struct(F.col("by_count")[i]["offset"].alias("offset"), F.col("by_count")[i]["term"].alias("term"))
+    pairs = ranked.select("item_key", word(0).alias("a"), F.when(F.size("by_count") > 1, word(F.least(F.size("by_count") - 1, F.lit(1)))).otherwise(word(0)).alias("b"))
+    return _stored(pairs.distinct(), "rarest-terms")
+
+
+def phrase_places(index: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(``doc``, ``item_key``, ``place``): where an item may lie in a document,
+    ``place`` being the position of its first word. Covers every place where a
+    whole window of the item occurs. ``pairs`` come from ``rarest_terms``."""
+    anchors = pairs.select("item_key", (F.col("a") == F.col("b")).alias("single"), F.explode(F.array("a", "b")).alias("word"))
+    anchors = anchors.groupBy("item_key", "word.offset", "word.term").agg(F.max("single").alias("single"))
+    shifted = index.join(if_small(anchors), "term").withColumn("place", F.col("pos") - F.col("offset"))
+    met = shifted.groupBy("doc", "item_key", "place").agg(F.min("offset").alias("a"), F.max("offset").alias("b"), F.max("single").alias("single"))
+    return met.where((F.col("a") < F.col("b")) | F.col("single")).select("doc", "item_key", "place")
+
+
+def near_matches(index: DataFrame, pairs: DataFrame, distance: int) -> DataFrame:
+    """Proximity matches: distinct (``doc``, ``item_key``) where the two rarest
+    words of one window occur in any order, at most ``distance`` words further
+    apart or closer than in the item. ``pairs`` come from ``rarest_terms``."""
+    sides = pairs.where("a != b").select("item_key", F.struct("a.offset", F.col("b.offset").alias("other")).alias("pair"), F.explode(F.array("a", "b")).alias("word"))
+    sides = sides.select("item_key", "pair", "word.offset", "word.term")
     # Places within the distance of each other share one of two blocks.
-    shifted = index.join(anchors, "term").withColumn("place", F.col("pos") - F.col("offset"))
+    shifted = index.join(if_small(sides), "term").withColumn("place", F.col("pos") - F.col("offset"))
     block = F.floor(F.col("place") / (distance + 1))
     blocks = shifted.withColumn("block", F.explode(F.array(block, block + 1)))
-    order = Window.partitionBy("doc", "item", "item_words", "block").orderBy("place", "offset")
-    other = (F.lag("offset").over(order) != F.col("offset")) & (F.col("place") - F.lag("place").over(order) <= distance)
-    return blocks.withColumn("near", other).where("near").select("doc", "item").distinct()
+    order = Window.partitionBy("doc", "item_key", "pair", "block").orderBy("place", "offset")
+    before = lambda name: F.lag(name).over(order)
+    other = (before("offset") != F.col("offset")) & (before("pos") != F.col("pos")) & (F.col("place") - before("place") <= distance)
+    return blocks.withColumn("near", other).where("near").select("doc", "item_key").distinct()
 
 
-def _hit_positions(text_words: Column, found: Column, window: int) -> Column:
+def _hit_positions(text_words: Column, item_words: Column, place: Column, window: int) -> Column:
     """Positions in the document that an item's windows cover at one place."""
-    item_words, place = found["item_words"], found["place"]
     equal = F.transform(item_words, lambda w, i: F.when(F.get(text_words, place + i) == w, "1").otherwise("0"))
     size = F.least(F.size(item_words), F.lit(window))
     starts = F.sequence(F.lit(0), F.size(item_words) - size)
@@ -119,20 +139,22 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
     Each row is judged by its own text, so repeated or NULL ids do no harm;
     items that share an id count as one, and an item without an id is not
     listed. Columns of ``docs`` with these names are replaced."""
-    known = test_windows(items, item_id_col, item_text_col, window)
+    known = _stored(benchmark_words(items, item_id_col, item_text_col), "benchmark-words")
     index = build_index(docs, known, id_col, text_col)
-    places = phrase_places(index, known, window)
-    by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("item", "item_words", "place")).alias("__places"))
+    places = phrase_places(index, rarest_terms(index, known, window))
+    # An item's words are sent to a document once, however many places it has.
+    by_item = places.groupBy("doc", "item_key").agg(F.collect_list("place").alias("places")).join(if_small(known), "item_key")
+    by_doc = by_item.groupBy("doc").agg(F.collect_list(F.struct("items", "item_words", "places")).alias("__places"))
     joined = docs.join(by_doc.withColumnRenamed("doc", "__doc"), F.col(id_col).eqNullSafe(F.col("__doc")), "left")
 
     def judge(text_words: Column) -> Column:
-        hits = F.transform(F.coalesce("__places", F.array()), lambda p: F.struct(p["item"].alias("item"), _hit_positions(text_words, p, window).alias("at")))
+        hits = F.transform(F.coalesce("__places", F.array()), lambda p: F.struct(p["items"].alias("items"), F.flatten(F.transform(p["places"], lambda at: _hit_positions(text_words, p["item_words"], at, window))).alias("at")))
         return let(
             F.filter(hits, lambda h: F.size(h["at"]) > 0),
             lambda hit: F.struct(
                 F.size(text_words).cast("long").alias("n_words"),
                 F.size(F.array_distinct(F.flatten(hit["at"]))).cast("long").alias("n_hit"),
-                F.array_sort(F.array_distinct(F.array_compact(hit["item"]))).alias("hit_items"),
+                F.array_sort(F.array_distinct(F.flatten(hit["items"]))).alias("hit_items"),
             ),
         )
 

@@ -88,9 +88,19 @@ def test_benchmark_hits_equal_brute_force(spark, docs, texts):
             for i in range(len(own) - n + 1):
                 hit |= set(range(i, i + n)) if tuple(own[i : i + n]) in windows else set()
         assert (r["n_words"], r["n_hit"]) == (len(own), len(hit))
-    known = decontamination.test_windows(table, "item_id", "text", 13)
-    near = decontamination.near_matches(decontamination.build_index(docs, known), known, 3)
-    assert (0, "1") in {tuple(r) for r in near.collect()}
+        holds = lambda w: any(tuple(own[i : i + len(w)]) == w for i in range(len(own)))
+        assert r["hit_items"] == sorted({str(k) for k, t in items if (w := split(t)) and any(holds(tuple(w[i : i + 13])) for i in range(max(1, len(w) - 12)))})
+
+
+def test_near_matches_pair_words_of_one_window(spark):
+    # Window "rare x odd": its words stand 2 apart.
+    item = spark.createDataFrame([(1, "rare x odd"), (2, "lone"), (3, None)], "item_id long, text string")
+    texts = {1: "x x rare odd x", 2: "odd rare x x", 3: "rare x x x x x x odd", 4: "x rare x", 5: "rare y y odd x lone", 6: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    known = decontamination.benchmark_words(item, "item_id", "text")
+    index = decontamination.build_index(docs, known)
+    near = decontamination.near_matches(index, decontamination.rarest_terms(index, known), 3)
+    assert sorted(r["doc"] for r in near.collect()) == [1, 2, 5]
 
 
 def test_personal_data_is_found_and_masked(spark):
