@@ -149,13 +149,13 @@ def test_smoothing_many_series_equals_a_plain_loop():
         assert path == pytest.approx([level + h * trend + season[(len(y) + h - 1) % m] for h in range(1, 21)])
 
 
-def second_pass(y: np.ndarray, first: np.ndarray, days) -> list[float]:
+def second_pass(y: np.ndarray, first: np.ndarray, days, start: dt.date = START) -> list[float]:
     """The rewritten path by pandas, one day at a time."""
     def row(values: list[float], day: dt.date) -> list[float]:
         week = pd.Series(values[-7:])
         return [1, day.year, day.month, day.isoweekday(), values[-2], values[-3], values[-7], values[-8], week.mean(), week.max(), week.min(), week.std()]
 
-    known = [row(list(y[: i + 1].astype(float)), START + dt.timedelta(days=i)) for i in range(7, len(y))]
+    known = [row(list(y[: i + 1].astype(float)), start + dt.timedelta(days=i)) for i in range(7, len(y))]
     beta = np.linalg.lstsq(np.array(known), y[7:], rcond=None)[0]
     path = list(y.astype(float))
     for value, day in zip(first, days):
@@ -238,3 +238,13 @@ def test_pooled_forecast_beats_last_year_by_a_fifth(spark, sf001):
     before = known.assign(date=known.date + pd.Timedelta(days=364)).rename(columns={"sales": "before"})
     both = found.merge(known, "left").merge(before, "left").fillna(0)
     assert (both.sales - both.forecast).abs().sum() <= 0.8 * (both.sales - both.before).abs().sum()
+
+
+def test_second_pass_takes_series_of_different_lengths_together():
+    series = [sales(21 + i, n).astype(float) for i, n in enumerate((700, 380, 60))]
+    cutoff = START + dt.timedelta(days=699)
+    starts = [cutoff - dt.timedelta(days=len(y) - 1) for y in series]
+    days = [cutoff + dt.timedelta(days=i) for i in range(1, 21)]
+    first = np.stack([np.full(len(days), y.mean()) for y in series])
+    for found, y, start, path in zip(forecast.second_paths(series, starts, first, days), series, starts, first):
+        assert found == pytest.approx(second_pass(y, path, days, start), rel=1e-6)
