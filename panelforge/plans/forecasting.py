@@ -153,7 +153,7 @@ def bottom_up_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = daily_series(spark, tables_dir)
     fc = forecast.recursive_regression(s, SERIES, "date", "sales", CUTOFF, FORECAST_END)
-    return forecast.forecast_errors(fc, s, SERIES)
+    return forecast.forecast_errors(fc, s.where(F.col("date") > CUTOFF), SERIES)
 
 
 def forecast_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         "holt_winters": forecast.holt_winters(s, SERIES, "date", "sales", CUTOFF, FORECAST_END, SEASON),
         "sarima": sarima_fit(spark, tables_dir, s).where(F.col("step").isNotNull()),
     }
-    return forecast.leaderboard(models, s, SERIES, "store")
+    return forecast.leaderboard(models, s.where(F.col("date") > CUTOFF), SERIES, "store")
 
 
 def demand_forecast_leaderboard(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -191,4 +191,4 @@ def demand_forecast_leaderboard(spark: SparkSession, tables_dir: str, folder: st
     }
     models = {name: stored(f"forecast/{name}", lambda fit=fit: fit().select(*SERIES, "date", "step", "forecast")) for name, fit in fits.items()}
     stored("bottom_up", lambda: forecast.bottom_up(models["recursive_regression"]))
-    return stored("leaderboard", lambda: forecast.leaderboard(models, s, SERIES, "store"))
+    return stored("leaderboard", lambda: forecast.leaderboard(models, s.where(F.col("date") > CUTOFF), SERIES, "store"))
