@@ -1,31 +1,6 @@
 """Classifiers on feature arrays: exact k-nearest-neighbour voting, L2
-logistic regression and a linear support-vector classifier.
-
-k-NN has no MLlib estimator. It is computed exactly, without pairing every
-query with every training row:
-
-1. Training rows chosen by a seeded hash serve as pivots (at most
-   MAX_PIVOTS vectors, broadcast). A row's cell is its nearest pivot and
-   ``r`` its distance to it.
-2. Per cell: row count, radius (largest ``r``) and the k-th smallest ``r``.
-   Any k rows of a cell c lie within d(q, p_c) + kth_r(c) of a query q, so
-   θ_q = min_c d(q, p_c) + kth_r(c) bounds q's k-th neighbour distance.
-3. A first pass over the query's own cell tightens θ_q to an actual k-th
-   distance. A training row x of cell c can then be within θ_q of q only if
-   |d(q, p_c) − r_x| ≤ θ_q (triangle inequality) and q lies within θ_q of
-   the bisector between p_c and q's own pivot (Voronoi bound). Cells are
-   cut into rings of ``r``; each query lists the (cell, ring) pairs that
-   pass both tests and is equi-joined to those rings' rows only.
-4. Exact distances on the candidates; the k nearest by (distance, id) vote.
-
-Of equal vectors only the k smallest ids can be neighbours, so the others are
-left out first. Where cells still grow large, their rings are split by pivots of
-their own until no part holds more than CELL_ROWS rows; queries then go down to
-the parts whose balls they can reach.
-
-Every training row is a candidate in principle; the bounds only skip rows
-that provably cannot be among the k nearest.
-"""
+logistic regression and a linear support-vector classifier. The neighbour search is in
+``neighbours``."""
 
 from __future__ import annotations
 
@@ -38,258 +13,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from panelforge.session import ship_package
-from panelforge.sources.storage import cut_lineage
 
-PIVOT_SEED = 17
-# Target training rows per pivot cell, and the bounds on the pivot count.
-ROWS_PER_CELL = 16
-MIN_PIVOTS, MAX_PIVOTS = 8, 1024
-# Rings of distance-to-pivot per cell.
-RINGS = 8
-# Rings of cells with more rows than this are split, each by so many pivots.
-CELL_ROWS = 512
-FAN_OUT = 32
-# Pruning tests compare computed distances; this slack keeps them conservative.
-REL_SLACK, ABS_SLACK = 1e-7, 1e-9
+from panelforge.models.neighbours import knn_neighbours
+from panelforge.session import ship_package
 
 
 def features_array(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     return df.withColumn(out, F.array(*[F.col(f"`{c}`").cast("double") for c in cols]))
 
 
-_EPS = np.finfo(float).eps
-
-
-def _distances(X: np.ndarray, piv: np.ndarray, piv_sq: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Euclidean distances from rows to pivots through one matrix product
-    (‖x‖² + ‖p‖² − 2x·p), with a per-row bound on their rounding error.
-
-    The squared distance is off by at most (dims + 4)·ε·(‖x‖² + ‖p‖²)·2,
-    so a distance is off by at most the square root of that; pruning tests
-    add this bound, which keeps them conservative (exactness of the final
-    neighbours never depends on these distances)."""
-    if piv_sq is None:
-        piv_sq = (piv * piv).sum(axis=1)
-    x_sq = (X * X).sum(axis=1)
-    d2 = x_sq[:, None] + piv_sq[None, :] - 2.0 * (X @ piv.T)
-    err2 = 2.0 * (X.shape[1] + 4) * _EPS * (x_sq + piv_sq.max(initial=0.0))
-    return np.sqrt(np.maximum(d2, 0.0)), np.sqrt(err2)
-
-
-def _exact_distances(A: np.ndarray, B: np.ndarray) -> np.ndarray:
-    out = np.empty((len(A), len(B)))
-    for i in range(len(A)):
-        diff = B - A[i]
-        out[i] = np.sqrt((diff * diff).sum(axis=1))
-    return out
-
-
-def _sqdist(a, b):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def _to_nearest_part(rows: DataFrame, parts: DataFrame, feats: str) -> DataFrame:
-    """Rows of split nodes in the nearest part of their node, ``far`` from its pivot."""
-    near = F.array_min(F.transform("parts", lambda c: F.struct(F.sqrt(_sqdist(feats, c["p"])).alias("far"), c["part"].alias("part"))))
-    moved = rows.join(parts, "node").withColumn("__near", near)
-    return moved.select(*[c for c in rows.columns if c not in ("node", "far")], F.col("__near.part").alias("node"), F.col("__near.far").alias("far"))
-
-
-def _split_large_nodes(rows: DataFrame, k: int, most: int) -> list[tuple[DataFrame, DataFrame | None]]:
-    """Split every node with more than ``most`` rows by pivots of its own, and
-    its parts again, until all are small. Gives for each level the rows and the
-    split nodes with their parts (number, pivot, radius); the last level has no
-    split node. Rows of split nodes are found on the next level only."""
-    fan_out = max(FAN_OUT, 2 * k)
-    levels = []
-    while True:
-        large = cut_lineage(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("node"))
-        if large.isEmpty():
-            return [*levels, (rows, None)]
-        inside = rows.join(large, "node", "left_semi")
-        order = Window.partitionBy("node").orderBy(F.xxhash64("__id", F.lit(PIVOT_SEED)), "__id")
-        chosen = inside.withColumn("__i", F.row_number().over(order)).where(F.col("__i") <= fan_out)
-        pivots = cut_lineage(chosen.select("node", (F.col("node") * fan_out + F.col("__i") - 1).alias("part"), F.col("__f").alias("p")))
-        listed = lambda df, *more: df.groupBy("node").agg(F.collect_list(F.struct("part", "p", *more)).alias("parts"))
-        moved = cut_lineage(_to_nearest_part(inside, listed(pivots), "__f"))
-        radius = moved.groupBy(F.col("node").alias("part")).agg(F.max("far").alias("radius"))
-        levels.append((rows.join(large, "node", "left_anti"), cut_lineage(listed(pivots.join(radius, "part"), "radius"))))
-        rows = moved
-
-
-def knn_neighbours(
-    train: DataFrame,
-    query: DataFrame,
-    k: int,
-    id_col: str = "PassengerId",
-    label: str = "Survived",
-    feats: str = "features",
-    n_pivots: int | None = None,
-    cell_rows: int = CELL_ROWS,
-) -> DataFrame:
-    """The k nearest training rows of every query row: (query id, rank,
-    neighbour id, label, distance), ordered by (distance, neighbour id).
-
-    Pivot vectors, their pairwise distances and per-cell statistics are
-    bounded by the pivot count and travel as broadcast variables; the rows
-    themselves only meet through equi-joins on cell (and ring) ids."""
-    ship_package(train.sparkSession)
-    spark = train.sparkSession
-    sc = spark.sparkContext
-    tr = train.select(F.col(id_col).alias("__id"), F.col(label).alias("__y"), F.col(feats).alias("__f"))
-    copies = Window.partitionBy("__f").orderBy("__id")
-    tr = tr.withColumn("__copy", F.row_number().over(copies)).where(F.col("__copy") <= k).drop("__copy").persist()
-    qr = query.select(F.col(id_col).alias("__qid"), F.col(feats).alias("__qf"))
-    n_train = tr.count()
-    if n_train == 0:
-        return spark.createDataFrame([], "qid long, rank int, nid long, label int, dist double")
-    if n_pivots is None:
-        n_pivots = int(min(MAX_PIVOTS, max(MIN_PIVOTS, n_train // ROWS_PER_CELL)))
-    # Pivot vectors: a bounded, seeded choice of training rows (at most MAX_PIVOTS × dims).
-    pick = F.xxhash64(F.col("__id"), F.lit(PIVOT_SEED))
-    piv_rows = tr.select("__f", pick.alias("__h")).orderBy("__h").limit(n_pivots).collect()
-    pivots = np.array([r["__f"] for r in piv_rows], dtype=float)
-    P = len(pivots)
-    piv_bc = sc.broadcast(pivots)
-
-    @F.pandas_udf("cell int, r double, err double")
-    def nearest(f: pd.Series) -> pd.DataFrame:
-        if len(f) == 0:
-            return pd.DataFrame({"cell": pd.Series([], dtype="int32"), "r": pd.Series([], dtype=float),
-                                 "err": pd.Series([], dtype=float)})
-        d, err = _distances(np.stack(f.to_numpy()), piv_bc.value)
-        c = d.argmin(axis=1)
-        return pd.DataFrame({"cell": c.astype("int32"), "r": d[np.arange(len(c)), c], "err": err})
-
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Spread rows over all tasks before the distance kernels (inputs may sit in few partitions).
-    tcells = tr.repartition(parts).withColumn("__n", nearest(F.col("__f"))).select(
-        "__id", "__y", "__f", "__n.cell", "__n.r", "__n.err"
-    ).persist()
-    w = Window.partitionBy("cell").orderBy("r")
-    kth = tcells.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= k)
-    stats_df = tcells.groupBy("cell").agg(
-        F.count(F.lit(1)).alias("n"), F.min("r").alias("rmin"), F.max("r").alias("rmax"), F.max("err").alias("err")
-    ).join(kth.groupBy("cell").agg(F.max("r").alias("kth")), "cell")
-    # One row per pivot cell: bounded by the number of pivots.
-    rmin, rmax, kth_r = np.zeros(P), np.full(P, -1.0), np.full(P, np.inf)
-    train_err = 0.0
-    large = np.zeros(P, bool)
-    for r in stats_df.collect():
-        c = int(r["cell"])
-        rmin[c], rmax[c] = float(r["rmin"]), float(r["rmax"])
-        train_err = max(train_err, float(r["err"]))
-        large[c] = int(r["n"]) > max(cell_rows, k)
-        if int(r["n"]) >= k:
-            kth_r[c] = float(r["kth"])
-    width = np.where(rmax > rmin, (rmax - rmin) / RINGS, 1.0)
-    cells_bc = sc.broadcast(
-        {"rmin": rmin, "rmax": rmax, "kth": kth_r, "width": width, "pp": _exact_distances(pivots, pivots),
-         "train_err": train_err}
-    )
-    # A query may lie outside all rings of its cell; it then belongs to the nearest.
-    ring_of = F.greatest(F.lit(0), F.least(
-        F.floor((F.col("r") - F.col("__rmin")) / F.col("__w")).cast("int"), F.lit(RINGS - 1)
-    ))
-    ring_table = spark.createDataFrame(
-        [(int(c), float(rmin[c]), float(width[c]), bool(large[c])) for c in range(P)],
-        "cell int, __rmin double, __w double, large boolean",
-    )
-    node = (F.col("cell") * RINGS + F.col("ring")).cast("long")
-    # The per-cell table has one row per pivot (bounded), so it is broadcast.
-    train_rings = tcells.join(F.broadcast(ring_table), "cell").withColumn("ring", ring_of).select(
-        "__id", "__y", "__f", "r", node.alias("node")
-    )
-    levels = _split_large_nodes(train_rings, k, max(cell_rows, k)) if large.any() else [(train_rings, None)]
-
-    qcells = qr.repartition(parts).withColumn("__n", nearest(F.col("__qf"))).select(
-        "__qid", "__qf", F.col("__n.cell").alias("cell"), F.col("__n.r").alias("r")
-    ).persist()
-    # Phase 1: the exact k-th distance among the query's own cell, or its own part of a large one.
-    distance = F.sqrt(_sqdist("__qf", "__f"))
-    placed = qcells.join(F.broadcast(ring_table), "cell").withColumn("ring", ring_of)
-    own = placed.where(~F.col("large")).join(tcells.select("cell", "__f"), "cell").select("__qid", distance.alias("__d"))
-    if large.any():
-        at = placed.where("large").select("__qid", "__qf", node.alias("node"))
-        for rows, parts_of in levels:
-            own = own.union(at.join(rows.select("node", "__f"), "node").select("__qid", distance.alias("__d")))
-            if parts_of is not None:
-                at = _to_nearest_part(at, parts_of, "__qf").drop("far")
-    own_k = own.withColumn("__rk", F.row_number().over(Window.partitionBy("__qid").orderBy("__d"))).where(
-        F.col("__rk") == k
-    ).select("__qid", F.col("__d").alias("__own"))
-
-    probe_type = "theta double, slack double, probes array<struct<cell:int, ring:int, dq:double>>"
-
-    @F.pandas_udf(probe_type)
-    def probes(f: pd.Series, cell: pd.Series, own_d: pd.Series) -> pd.DataFrame:
-        if len(f) == 0:
-            return pd.DataFrame({"theta": pd.Series([], dtype=float), "slack": pd.Series([], dtype=float),
-                                 "probes": pd.Series([], dtype=object)})
-        st = cells_bc.value
-        dq, q_err = _distances(np.stack(f.to_numpy()), piv_bc.value)
-        own_c = cell.to_numpy().astype(int)
-        # θ: the own-cell k-th distance, or any cell's k rows via the triangle inequality.
-        bound = np.min(dq + st["kth"][None, :], axis=1) + q_err + st["train_err"]
-        theta = np.fmin(own_d.to_numpy(dtype=float, na_value=np.nan), bound)
-        # Rounding bounds of the query's and the training rows' pivot distances.
-        tol = q_err + st["train_err"]
-        slack = theta * (1 + REL_SLACK) + ABS_SLACK + tol
-        occupied = st["rmax"][None, :] >= 0
-        ring_ok = (dq - slack[:, None] <= st["rmax"][None, :]) & (dq + slack[:, None] >= st["rmin"][None, :])
-        # Voronoi bound: x in cell c is no closer to q than q's distance to the
-        # bisector of p_c and q's own pivot; the squared distances carry an
-        # error of at most 2·d·tol + tol², divided by 2·|p_c − p_own|.
-        pp = st["pp"][own_c]
-        d_own = dq[np.arange(len(own_c)), own_c]
-        sq_err = 2 * (dq + d_own[:, None]) * tol[:, None] + 2 * tol[:, None] ** 2
-        with np.errstate(divide="ignore", invalid="ignore"):
-            plane = np.where(pp > 0, (dq * dq - d_own[:, None] ** 2 - sq_err) / (2 * pp), 0.0)
-        reach = occupied & ring_ok & (plane <= slack[:, None])
-        out = []
-        for i in range(len(dq)):
-            cs = np.nonzero(reach[i])[0]
-            lo = np.floor((dq[i, cs] - slack[i] - st["rmin"][cs]) / st["width"][cs])
-            hi = np.floor((dq[i, cs] + slack[i] - st["rmin"][cs]) / st["width"][cs])
-            lo = np.clip(lo, 0, RINGS - 1).astype(int)
-            hi = np.clip(hi, 0, RINGS - 1).astype(int)
-            out.append([
-                {"cell": int(c), "ring": int(g), "dq": float(dq[i, c])}
-                for c, a, b in zip(cs, lo, hi) for g in range(a, b + 1)
-            ])
-        return pd.DataFrame({"theta": theta, "slack": slack, "probes": out})
-
-    qb = qcells.join(own_k, "__qid", "left").withColumn("__p", probes(F.col("__qf"), F.col("cell"), F.col("__own")))
-    exploded = qb.select(
-        "__qid", "__qf", F.col("__p.theta").alias("__theta"), F.col("__p.slack").alias("__slack"),
-        F.explode("__p.probes").alias("__pr"),
-    )
-    probe_rows = exploded.select(
-        "__qid", "__qf", "__theta", "__slack", (F.col("__pr.cell") * RINGS + F.col("__pr.ring")).cast("long").alias("node"),
-        F.col("__pr.dq").alias("__dq"),
-    )
-    pairs = None
-    for rows, parts_of in levels:
-        met = probe_rows.join(rows.select("node", "__id", "__y", "__f", "r"), "node")
-        pairs = met if pairs is None else pairs.unionByName(met)
-        if parts_of is not None:
-            within = lambda c: F.sqrt(_sqdist("__qf", c["p"])) - c["radius"] <= F.col("__slack")
-            reached = F.explode(F.transform(F.filter("parts", within), lambda c: c["part"])).alias("node")
-            probe_rows = probe_rows.join(parts_of, "node").select(*[c for c in probe_rows.columns if c != "node"], reached)
-    pairs = pairs.where(F.abs(F.col("__dq") - F.col("r")) <= F.col("__slack"))
-    cand = pairs.select("__qid", "__id", "__y", F.sqrt(_sqdist("__qf", "__f")).alias("__d"), "__theta").where(
-        F.col("__d") <= F.col("__theta") * (1 + 1e-12) + 1e-15
-    )
-    ranked = cand.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("__qid").orderBy("__d", "__id"))
-    ).where(F.col("__rank") <= k)
-    return ranked.select(
-        F.col("__qid").alias("qid"), F.col("__rank").cast("int").alias("rank"), F.col("__id").alias("nid"),
-        F.col("__y").cast("int").alias("label"), F.col("__d").alias("dist"),
-    )
-
-
 def knn_vote(neigh: DataFrame, k: int) -> DataFrame:
     """Majority label among the first k neighbours; a tied vote goes to 0."""
     return neigh.where(F.col("rank") <= k).groupBy("qid").agg(

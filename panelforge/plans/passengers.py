@@ -67,8 +67,9 @@ def refine_title(title, sex, band):
 def with_titles(df: DataFrame) -> DataFrame:
     """Title from the name, refined for children and seniors by the (not yet
     filled) age band, so a passenger without an age keeps the plain title."""
-    t = extract_title("Name")
-    return df.withColumn("Title", refine_title(t, F.col("Sex"), F.col("Cat_age")))
+    # Two steps, so the name is searched once for all rules.
+    plain = df.withColumn("Title", extract_title("Name"))
+    return plain.withColumn("Title", refine_title(F.col("Title"), F.col("Sex"), F.col("Cat_age")))
 
 
 def with_deck(df: DataFrame) -> DataFrame:
@@ -98,21 +99,25 @@ class PassengerFills:
                      ("embarked_mode", "band_by_title", "age_by_band", "deck_by_fare_class")), levels)
 
 
+# Titles, bands and classes are few, so their statistics are sent to all rows. Rows
+# never gather by title, which most of them share.
+
+
 def fill_embarked(df: DataFrame, mode: DataFrame) -> DataFrame:
     return impute.fill_from(df, mode, [], "Embarked", "mode")
 
 
 def fill_band(df: DataFrame, by_title: DataFrame) -> DataFrame:
-    return impute.fill_from(df, by_title, ["Title"], "Cat_age", "mode")
+    return impute.fill_from(df, F.broadcast(by_title), ["Title"], "Cat_age", "mode")
 
 
 def fill_age(df: DataFrame, by_band: DataFrame) -> DataFrame:
-    return impute.fill_from(df, by_band, ["Cat_age"], "Age", "mean", transform=lambda m: F.round(m, 1))
+    return impute.fill_from(df, F.broadcast(by_band), ["Cat_age"], "Age", "mean", transform=lambda m: F.round(m, 1))
 
 
 def fill_deck(df: DataFrame, by_fare_class: DataFrame) -> DataFrame:
     return impute.fill_from(
-        df, by_fare_class, ["Cat_fare", "Pclass"], "deck", "mode", when=(F.col("Pclass") == 1) & (F.col("deck") == "n")
+        df, F.broadcast(by_fare_class), ["Cat_fare", "Pclass"], "deck", "mode", when=(F.col("Pclass") == 1) & (F.col("deck") == "n")
     )
 
 
@@ -123,15 +128,16 @@ def fit_fills(labelled: DataFrame) -> tuple[PassengerFills, DataFrame]:
     statistics table is small and is checkpointed, so the fill joins that
     follow read a stored table instead of nesting the fitting plan."""
     base = with_deck(with_titles(with_bands(labelled)))
+    base = base.select("Sex", "Embarked", "Pclass", "Age", "Cat_age", "Cat_fare", "Title", "deck").persist()
     emb = cut_lineage(impute.fit_mode(base, [], "Embarked"))
     band = cut_lineage(impute.fit_mode(base, ["Title"], "Cat_age"))
     banded = fill_band(base, band)
     age = cut_lineage(impute.fit_mean(banded.where(F.col("Cat_age").isNotNull()), ["Cat_age"], "Age"))
     deck = cut_lineage(impute.fit_mode(base, ["Cat_fare", "Pclass"], "deck", where=F.col("deck").isin(DONOR_DECKS)))
     fills = PassengerFills(emb, band, age, deck, {})
-    filled = apply_fills(labelled, fills)
-    fills.levels = encode.fit_levels(filled, ["Sex", "Embarked", "Pclass", "Title"])
-    return fills, filled
+    fills.levels = encode.fit_levels(fill_embarked(base, emb), ["Sex", "Embarked", "Pclass", "Title"])
+    base.unpersist()
+    return fills, apply_fills(labelled, fills)
 
 
 def apply_fills(rows: DataFrame, fills: PassengerFills) -> DataFrame:

@@ -41,6 +41,18 @@ def test_knn_equals_brute_force(spark, k, n_pivots, cell_rows):
         assert have == want, f"query {qi}"
 
 
+def test_neighbours_across_many_parts_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    draw = lambda n: np.column_stack([rng.integers(0, 9, n), np.round(rng.lognormal(0, 1, n), 1), 40.0 * (rng.random((n, 2)) < 0.01)])
+    X, Q = draw(3000), draw(900)
+    X[:400] = X[0]  # more copies than a part holds
+    train, query = _frame(spark, np.arange(3000), X, np.arange(3000) % 2), _frame(spark, np.arange(900), Q)
+    got = classify.knn_neighbours(train, query, 4, cell_rows=100).toPandas().sort_values(["qid", "rank"])
+    assert len(got) == 900 * 4
+    for q, have in zip(Q, got.nid.to_numpy().reshape(900, 4)):
+        assert have.tolist() == np.lexsort((np.arange(3000), np.sqrt(((X - q) ** 2).sum(axis=1))))[:4].tolist()
+
+
 def test_knn_votes_tie_to_zero(spark):
     neigh = spark.createDataFrame([(1, 1, 10, 1, 0.1), (1, 2, 11, 0, 0.2)], "qid long, rank int, nid long, label int, dist double")
     assert classify.knn_vote(neigh, 2).first()["prediction"] == 0
