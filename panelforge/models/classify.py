@@ -8,8 +8,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,10 +40,6 @@ def knn_votes_by_k(neigh: DataFrame, ks: Sequence[int]) -> DataFrame:
     )
 
 
-def _vectors(df: DataFrame, feats: str) -> DataFrame:
-    return df.withColumn("__vec", array_to_vector(F.col(feats)))
-
-
 class LogisticModel:
     """Coefficients and intercept of a fitted logistic regression."""
 
@@ -54,34 +50,59 @@ class LogisticModel:
         return linear_margin(self.coef, self.intercept, feats)
 
 
-def _newton_sums(rows: DataFrame, betas: np.ndarray, label: str, feats: str):
-    """Log-loss, gradient and Hessian at each of several ``betas`` (last entry
-    the intercept), from one pass over the rows: each partition emits one row of
-    partial sums and one aggregate adds them up."""
-    k, d = betas.shape
+# Rows of a partition that a fit passes over again and again.
+FIT_ROWS = 100_000
+
+
+def training_rows(rows: DataFrame, label: str = "Survived", feats: str = "features") -> DataFrame:
+    """What a fit reads of ``rows``, kept in memory or on disk in equal partitions
+    of a bounded size, so no task holds up a pass."""
+    rows = rows.select(feats, label).persist()
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // FIT_ROWS))
+    spread = rows.repartition(parts).persist()
+    spread.count()
+    rows.unpersist()
+    return spread
+
+
+def _summed(rows: DataFrame, label: str, feats: str, size: int, sums) -> np.ndarray:
+    """``sums(X, y)`` added up over all rows in one pass, X with a last column
+    of ones. Each partition emits one row of partial sums."""
 
     def partial(batches):
-        f, g, H = np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = np.column_stack([np.stack(pdf[feats].to_numpy()), np.ones(len(pdf))])
-            y = pdf[label].to_numpy(dtype=float)
-            for i, b in enumerate(betas):
-                m = X @ b
-                p = 1.0 / (1.0 + np.exp(-m))
-                f[i] += np.logaddexp(0, m).sum() - y @ m
-                g[i] += X.T @ (p - y)
-                H[i] += (X.T * (p * (1 - p))) @ X
-        yield pd.DataFrame({"sums": [np.concatenate([f, g.ravel(), H.ravel()])]})
+        total = np.zeros(size)
+        for batch in batches:
+            if len(batch):
+                X = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+                total += sums(np.column_stack([X, np.ones(len(X))]), batch.column(1).to_numpy(zero_copy_only=False).astype(float))
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([total])})
 
     def combine(batches):
-        yield pd.DataFrame({"sums": [sum((x for pdf in batches for x in pdf["sums"]), np.zeros(k * (1 + d + d * d)))]})
+        yield pd.DataFrame({"sums": [sum((x for pdf in batches for x in pdf["sums"]), np.zeros(size))]})
 
     # Partial sums are one small row per partition; a shuffle to a single
     # partition adds them up while the pass over the rows stays parallel.
-    parts = rows.select(feats, label).mapInPandas(partial, "sums array<double>")
-    total = np.array(parts.repartition(1).mapInPandas(combine, "sums array<double>").first()["sums"])
+    # All of its output is read, as Spark ends a Python worker that is left halfway.
+    parts = rows.select(feats, label).mapInArrow(partial, "sums array<double>")
+    return np.array(parts.repartition(1).mapInPandas(combine, "sums array<double>").collect()[0]["sums"])
+
+
+def _newton_sums(rows: DataFrame, betas: np.ndarray, label: str, feats: str):
+    """Log-loss, gradient and Hessian at each of several ``betas`` (last entry
+    the intercept), from one pass over the rows."""
+    k, d = betas.shape
+
+    def sums(X, y):
+        f, g, H = np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d))
+        for i, b in enumerate(betas):
+            m = X @ b
+            p = 1.0 / (1.0 + np.exp(-m))
+            f[i] = np.logaddexp(0, m).sum() - y @ m
+            g[i] = X.T @ (p - y)
+            H[i] = (X.T * (p * (1 - p))) @ X
+        return np.concatenate([f, g.ravel(), H.ravel()])
+
+    total = _summed(rows, label, feats, k * (1 + d + d * d), sums)
     return total[:k], total[k:k + k * d].reshape(k, d), total[k + k * d:].reshape(k, d, d)
 
 
@@ -135,15 +156,94 @@ def linear_margin(coef: Sequence[float], intercept: float, feats: str = "feature
     return dot + F.lit(float(intercept))
 
 
-def fit_svm(train: DataFrame, C: float, label: str = "Survived", feats: str = "features", n: int | None = None):
-    """Linear SVM minimising ½‖w‖² + C·Σ hinge (intercept not penalised):
-    MLlib's mean hinge + (λ/2)‖w‖² with λ = 1/(C·n)."""
+class SvmModel:
+    """Coefficients and intercept of a fitted linear support-vector classifier."""
+
+    def __init__(self, beta: np.ndarray, passes: int):
+        self.coefficients, self.intercept, self.passes = Vectors.dense(beta[:-1]), float(beta[-1]), passes
+
+
+# Shares of a Newton step that are compared in each pass; the first is the whole step.
+STEP_SHARES = np.array([1.0, 0.0, 0.5, 0.25, 0.1, 0.03, 0.01, 0.001, 2.0, 4.0])
+# A smoothed hinge is sharpened by this factor once Newton's method can gain no more
+# than this share of the smoothing error.
+SHARPER, SETTLED = 5, 0.2
+
+
+def _hinge_sums(rows: DataFrame, betas: np.ndarray, steps: np.ndarray, widths: np.ndarray, label: str, feats: str):
+    """For each fit, from one pass: smoothed losses after each share of its step;
+    after the whole step also hinge loss, gradient and Hessian."""
+    k, d = betas.shape
+    t = len(STEP_SHARES)
+
+    def sums(X, y):
+        out = np.zeros((k, t + 1 + d + d * d))
+        side = 2 * y - 1
+        for i, (b, step, u) in enumerate(zip(betas, steps, widths)):
+            short, moved = 1 - side * (X @ b), side * (X @ step)
+            for j, share in enumerate(STEP_SHARES if step.any() else STEP_SHARES[:1]):
+                v = short + share * moved
+                out[i, j] = (v + np.sqrt(v * v + 4 * u * u)).sum() / 2
+            v = short + moved
+            r = np.sqrt(v * v + 4 * u * u)
+            slope = (1 + v / r) / 2
+            out[i, t] = np.maximum(v, 0).sum()
+            out[i, t + 1:t + 1 + d] = -(X.T @ (side * slope))
+            out[i, t + 1 + d:] = ((X.T * (2 * u * u / r**3)) @ X).ravel()
+        return out.ravel()
+
+    total = _summed(rows, label, feats, k * (t + 1 + d + d * d), sums).reshape(k, -1)
+    return total[:, :t], total[:, t], total[:, t + 1:t + 1 + d], total[:, t + 1 + d:].reshape(k, d, d)
+
+
+def fit_svms(train: DataFrame, Cs: Sequence[float], label: str = "Survived", feats: str = "features", n: int | None = None,
+             max_passes: int = 300, tol: float = 9e-4) -> list[SvmModel]:
+    """For each C, the linear SVM minimising ½‖w‖² + C·Σ max(0, 1 − y(w·x + b)),
+    the intercept not penalised. The hinge max(0, v) is smoothed to
+    (v + √(v² + 4u²)) / 2, solved by Newton's method and sharpened by a smaller u.
+    The smoothed hinge is at most u too high, so a fit ends when u for every row and
+    what Newton's method may still gain are below ``tol`` of its loss. All fits that
+    are still open share each pass over the rows."""
+    ship_package(train.sparkSession)
     n = n or train.count()
-    svc = LinearSVC(
-        featuresCol="__vec", labelCol="__label", regParam=1.0 / (C * n), standardization=False,
-        fitIntercept=True, maxIter=200, tol=1e-7,
-    )
-    return svc.fit(_vectors(train, feats).withColumn("__label", F.col(label).cast("double")))
+    d = int(train.select(F.size(feats).alias("d")).first()["d"]) + 1
+    reg = np.eye(d)
+    reg[-1, -1] = 0.0
+    betas, steps, widths = np.zeros((len(Cs), d)), np.zeros((len(Cs), d)), np.ones(len(Cs))
+    fitted: list[SvmModel | None] = [None] * len(Cs)
+    for done in range(1, max_passes + 1):
+        left = [i for i, m in enumerate(fitted) if m is None]
+        losses, hinge, g, H = _hinge_sums(train, betas[left], steps[left], widths[left], label, feats)
+        for at, i in enumerate(left):
+            C = Cs[i]
+            if steps[i].any():
+                ends = betas[i] - STEP_SHARES[:, None] * steps[i]
+                loss = C * losses[at] + 0.5 * (ends[:, :-1] ** 2).sum(axis=1)
+                best = int(np.argmin(loss))
+                if loss[0] > loss[1] - 0.5 * (loss[1] - loss[best]):
+                    # Another share does much better than the whole step.
+                    betas[i], steps[i] = ends[best], 0.0
+                    if best == 1:
+                        widths[i] /= SHARPER
+                    continue
+            betas[i] = betas[i] - steps[i]
+            slope, curve = C * g[at] + reg @ betas[i], C * H[at] + reg
+            steps[i] = np.linalg.solve(curve + 1e-12 * np.trace(curve) * np.eye(d), slope)
+            open_decrease = float(slope @ steps[i])
+            least = C * hinge[at] + 0.5 * float(betas[i][:-1] @ betas[i][:-1])
+            if C * n * widths[i] + open_decrease <= tol * least or widths[i] < 1e-9:
+                fitted[i] = SvmModel(betas[i].copy(), done)
+            elif open_decrease < SETTLED * widths[i] * C * n:
+                # Close enough for this width: the next pass looks at a sharper hinge.
+                steps[i], widths[i] = 0.0, widths[i] / SHARPER
+        if all(fitted):
+            return fitted
+    raise RuntimeError(f"the support-vector classifier has not converged after {max_passes} passes")
+
+
+def fit_svm(train: DataFrame, C: float, label: str = "Survived", feats: str = "features", n: int | None = None) -> SvmModel:
+    """``fit_svms`` for a single C."""
+    return fit_svms(train, [C], label, feats, n)[0]
 
 
 def score_logistic(model: LogisticModel, rows: DataFrame, id_col: str = "PassengerId", feats: str = "features") -> DataFrame:
@@ -151,10 +251,9 @@ def score_logistic(model: LogisticModel, rows: DataFrame, id_col: str = "Passeng
     return rows.select(id_col, p1.alias("probability"), F.when(p1 > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
 
 
-def score_svm(model, rows: DataFrame, id_col: str = "PassengerId", feats: str = "features") -> DataFrame:
-    out = model.transform(_vectors(rows, feats))
-    s = vector_to_array(F.col("rawPrediction"))[1]
-    return out.select(id_col, s.alias("score"), F.when(s > 0, 1).otherwise(0).cast("int").alias("prediction"))
+def score_svm(model: SvmModel, rows: DataFrame, id_col: str = "PassengerId", feats: str = "features") -> DataFrame:
+    s = linear_margin(model.coefficients, model.intercept, feats)
+    return rows.select(id_col, s.alias("score"), F.when(s > 0, 1).otherwise(0).cast("int").alias("prediction"))
 
 
 def accuracy_by(pred: DataFrame, truth: DataFrame, id_col: str, label: str, by: Sequence[str]) -> DataFrame:

@@ -62,7 +62,7 @@ def knn_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 @encode.exact_names
 def logistic_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, _, _ = _standardized(spark, tables_dir)
-    train = _labelled(rows).persist()
+    train = classify.training_rows(_labelled(rows))
     model = classify.fit_logistic(train, LOGISTIC_C)
     return classify.score_logistic(model, _holdout(rows))
 
@@ -70,7 +70,7 @@ def logistic_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
 @encode.exact_names
 def svm_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, _, _ = _standardized(spark, tables_dir)
-    train = _labelled(rows).persist()
+    train = classify.training_rows(_labelled(rows))
     model = classify.fit_svm(train, SVM_C)
     return classify.score_svm(model, _holdout(rows))
 
@@ -78,19 +78,13 @@ def svm_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
 @encode.exact_names
 def regularization_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both linear models for every C, fitted on one cached training side.
-    All logistic fits share their passes over the rows. The SVM fits are
-    independent, so they are submitted as concurrent Spark jobs from a small
-    thread pool. One more pass scores all twelve models."""
-    from concurrent.futures import ThreadPoolExecutor
-
+    All fits of a model share their passes over the rows. One more pass scores
+    all twelve models."""
     rows, _, _ = _standardized(spark, tables_dir)
     split = _split(rows).persist()
-    train = split.where(F.col("split") == "train").persist()
-    n = train.count()
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        machines = pool.map(lambda C: classify.fit_svm(train, C, n=n), SWEEP_CS)
-        fitted = [("logistic", C, m.coef, m.intercept) for C, m in zip(SWEEP_CS, classify.fit_logistics(train, SWEEP_CS))]
-        fitted += [("svm", C, m.coefficients, m.intercept) for C, m in zip(SWEEP_CS, machines)]
+    train = classify.training_rows(split.where(F.col("split") == "train"))
+    fitted = [("logistic", C, m.coef, m.intercept) for C, m in zip(SWEEP_CS, classify.fit_logistics(train, SWEEP_CS))]
+    fitted += [("svm", C, m.coefficients, m.intercept) for C, m in zip(SWEEP_CS, classify.fit_svms(train, SWEEP_CS))]
     guesses = [
         F.struct(F.lit(name).alias("model"), F.lit(float(C)).alias("C"), (classify.linear_margin(w, b) > 0).cast("int").alias("prediction"))
         for name, C, w, b in fitted
@@ -137,11 +131,10 @@ def passenger_survival_classification(spark: SparkSession, tables_dir: str, fold
         neigh = classify.knn_neighbours(rows.where(F.col("split") == "train"), rows, KNN_K)
         pred = classify.knn_vote(neigh, KNN_K).withColumnRenamed("qid", "PassengerId")
         results.append((name, pred.join(sides, "PassengerId")))
-    train = scaled.where(F.col("split") == "train").persist()
-    n = train.count()
+    train = classify.training_rows(scaled.where(F.col("split") == "train"))
     lm = classify.fit_logistic(train, LOGISTIC_C)
     results.append(("logistic", classify.score_logistic(lm, scaled).join(sides, "PassengerId")))
-    sm = classify.fit_svm(train, SVM_C, n=n)
+    sm = classify.fit_svm(train, SVM_C)
     results.append(("svm", classify.score_svm(sm, scaled).join(sides, "PassengerId")))
     out = None
     for name, pred in results:

@@ -119,6 +119,16 @@ def test_svm_objective_is_near_the_minimum(spark):
     assert ours <= ref * 1.001
 
 
+def test_svm_fits_share_few_passes(spark):
+    X, y, df = _labelled(spark, n=300)
+    Cs = [0.01, 1.0, 100.0]
+    for C, m in zip(Cs, classify.fit_svms(df, Cs)):
+        w, b = _dual_cd_svm(X, y, C, epochs=300)
+        ours = classify.hinge_objective(m.coefficients.toArray(), m.intercept, X, y, C)
+        assert ours <= classify.hinge_objective(w, b, X, y, C) * 1.001
+        assert m.passes <= 80
+
+
 def test_adf_constants_agree():
     assert [round(kernels.adf_pvalue(b[0]), 3) for b in kernels.ADF_CRIT.values()] == [0.01, 0.05, 0.1]
 
