@@ -56,12 +56,11 @@ FIT_ROWS = 100_000
 
 def training_rows(rows: DataFrame, label: str = "Survived", feats: str = "features") -> DataFrame:
     """What a fit reads of ``rows``, kept in memory or on disk in equal partitions
-    of a bounded size, so no task holds up a pass."""
-    rows = rows.select(feats, label).persist()
+    of a bounded size, so no task holds up a pass. Features are only made once
+    rows are spread; counting needs none of them."""
     parts = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // FIT_ROWS))
-    spread = rows.repartition(parts).persist()
+    spread = rows.select(feats, label).repartition(parts).persist()
     spread.count()
-    rows.unpersist()
     return spread
 
 
@@ -258,8 +257,9 @@ def score_svm(model: SvmModel, rows: DataFrame, id_col: str = "PassengerId", fea
 
 def accuracy_by(pred: DataFrame, truth: DataFrame, id_col: str, label: str, by: Sequence[str]) -> DataFrame:
     """Per group: rows, share with prediction = label (NULL counts as wrong)
-    and its complement, the error rate (the mean squared error of 0/1)."""
-    j = pred.join(truth.select(id_col, label), id_col)
+    and its complement, the error rate (the mean squared error of 0/1). Columns
+    of ``by`` that the predictions lack are taken from ``truth``."""
+    j = pred.join(truth.select(id_col, label, *[c for c in by if c not in pred.columns]), id_col)
     hit = F.coalesce((F.col("prediction") == F.col(label)).cast("double"), F.lit(0.0))
     return j.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy")).withColumn(
         "error_rate", 1 - F.col("accuracy")

@@ -227,7 +227,7 @@ def knn_neighbours(
     def stored(df: DataFrame, name: str) -> DataFrame:
         # Read back, each round plans its own steps only, not how features are made.
         df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     rows = train.select(F.col(id_col).alias("id"), F.col(label).alias("y"), F.col(feats).alias("f"))
     copies = Window.partitionBy(F.xxhash64("f"), "f").orderBy("id")
@@ -241,8 +241,8 @@ def knn_neighbours(
         sample = [r["f"] for r in rows.where(hash_unit("id", SAMPLE_SEED) < wanted / n).select("f").collect()]
     cuts = Cuts(np.array(sample) if sample else np.zeros((0, 1)), max(1.0, len(sample) * cell_rows / n))
     placed = _in_parts(rows, cuts, "f")
-    queries = stored(query.select(F.col(id_col).alias("qid"), F.col(feats).alias("qf")), "queries")
-    asked = _in_parts(queries, cuts, "qf").withColumn("bound", F.lit(float("inf")))
+    queries = query.select(F.col(id_col).alias("qid"), F.col(feats).alias("qf"))
+    asked = stored(_in_parts(queries, cuts, "qf"), "queries").withColumn("bound", F.lit(float("inf")))
     first = stored(_search(placed, asked, k, cell_rows, cuts), "first")
     near = first.select("qid", "near")
     more = first.where(F.size("parts") > 0)

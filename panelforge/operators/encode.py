@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import wraps
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.session import ship_package
+
 
 def exact_names(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Build ``query(spark, ...)`` with column names told apart by case, as
@@ -67,13 +71,48 @@ def named(column: str):
 
 
 def fit_standardizer(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row: mean and population sd of each column (sd 0 is replaced by 1)."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = named(c).cast("double")
-        sd = F.stddev_pop(x)
-        aggs += [F.avg(x).alias(f"__mu{i}"), F.when((sd.isNull()) | (sd == 0), F.lit(1.0)).otherwise(sd).alias(f"__sd{i}")]
-    return df.agg(*aggs)
+    """One row: mean and population sd of each column (sd 0 is replaced by 1).
+
+    Each task sums up its rows as arrays, which costs far less for many columns
+    than one aggregation with two figures for each of them."""
+    ship_package(df.sparkSession)
+    k = len(cols)
+
+    def merged(parts):
+        """Counts, means and sums of squared deviations of several parts as one."""
+        n, mean, apart = np.zeros(k), np.zeros(k), np.zeros(k)
+        for more, middle, spread in parts:
+            total = n + more
+            share = np.divide(more, total, out=np.zeros(k), where=total > 0)
+            step = np.where(more > 0, middle - mean, 0.0)
+            apart = apart + spread + step * step * n * share
+            n, mean = total, mean + step * share
+        return n, mean, apart
+
+    def moments(batch):
+        found = np.zeros((3, k))
+        for i, column in enumerate(batch.columns):
+            x = column.drop_null().to_numpy(zero_copy_only=False)
+            if len(x):
+                middle = x.mean()
+                found[:, i] = len(x), middle, ((x - middle) ** 2).sum()
+        return found
+
+    def partial(batches):
+        yield pa.RecordBatch.from_pydict({"moments": pa.array([np.concatenate(merged(map(moments, batches)))])})
+
+    def combine(batches):
+        rows = (np.array(row).reshape(3, k) for batch in batches for row in batch.column(0).to_pylist())
+        n, mean, apart = merged(rows)
+        sd = np.sqrt(apart / np.maximum(n, 1))
+        out = {}
+        for i in range(k):
+            out[f"__mu{i}"] = pa.array([mean[i] if n[i] else None], "double")
+            out[f"__sd{i}"] = pa.array([1.0 if sd[i] == 0 else sd[i]], "double")
+        yield pa.RecordBatch.from_pydict(out)
+
+    parts = df.select(*[named(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).mapInArrow(partial, "moments array<double>")
+    return parts.repartition(1).mapInArrow(combine, ", ".join(f"__mu{i} double, __sd{i} double" for i in range(k)))
 
 
 def standardize(df: DataFrame, stats: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -6,6 +6,8 @@ Each query function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,6 @@ def knn_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = split.where(F.col("split") == "train")
     neigh = classify.knn_neighbours(train, split, max(SWEEP_KS))
     preds = classify.knn_votes_by_k(neigh, SWEEP_KS).withColumnRenamed("qid", "PassengerId")
-    preds = preds.join(split.select("PassengerId", "split"), "PassengerId")
     return classify.accuracy_by(preds, split, "PassengerId", "Survived", ["k", "split"]).select(
         F.col("k").cast("int").alias("k"), "split", "n", "accuracy"
     )
@@ -122,24 +123,21 @@ def passenger_survival_classification(spark: SparkSession, tables_dir: str, fold
     stats.write.mode("overwrite").parquet(f"{folder}/scaling")
     stats = spark.read.parquet(f"{folder}/scaling")
     split = encode.random_split(lab, "PassengerId", pz.TEST_SHARE, pz.SPLIT_SEED)
-    split.select("PassengerId", "split").write.mode("overwrite").parquet(f"{folder}/split")
+    # Stored with their features, rows need no join to know their side.
+    split.write.mode("overwrite").parquet(f"{folder}/split")
     sides = spark.read.parquet(f"{folder}/split")
-    raw = classify.features_array(lab.join(sides, "PassengerId"), feats).persist()
-    scaled = classify.features_array(encode.standardize(lab, stats, feats).join(sides, "PassengerId"), feats).persist()
+    kept = ["PassengerId", "Survived", "split", "features"]
+    raw = classify.features_array(sides, feats).select(*kept)
+    scaled = classify.features_array(encode.standardize(sides, stats, feats), feats).select(*kept)
     results = []
     for name, rows in (("knn_raw", raw), ("knn_scaled", scaled)):
         neigh = classify.knn_neighbours(rows.where(F.col("split") == "train"), rows, KNN_K)
         pred = classify.knn_vote(neigh, KNN_K).withColumnRenamed("qid", "PassengerId")
-        results.append((name, pred.join(sides, "PassengerId")))
+        results.append((name, pred))
     train = classify.training_rows(scaled.where(F.col("split") == "train"))
     lm = classify.fit_logistic(train, LOGISTIC_C)
-    results.append(("logistic", classify.score_logistic(lm, scaled).join(sides, "PassengerId")))
+    results.append(("logistic", classify.score_logistic(lm, scaled)))
     sm = classify.fit_svm(train, SVM_C)
-    results.append(("svm", classify.score_svm(sm, scaled).join(sides, "PassengerId")))
-    out = None
-    for name, pred in results:
-        m = classify.accuracy_by(pred, lab, "PassengerId", "Survived", ["split"]).select(
-            F.lit(name).alias("model"), "split", "n", "accuracy", "error_rate"
-        )
-        out = m if out is None else out.unionByName(m)
-    return out
+    results.append(("svm", classify.score_svm(sm, scaled)))
+    named = [pred.select("PassengerId", F.lit(name).alias("model"), "prediction") for name, pred in results]
+    return classify.accuracy_by(reduce(DataFrame.unionByName, named), sides, "PassengerId", "Survived", ["model", "split"])

@@ -121,19 +121,30 @@ def fill_deck(df: DataFrame, by_fare_class: DataFrame) -> DataFrame:
     )
 
 
-def fit_fills(labelled: DataFrame) -> tuple[PassengerFills, DataFrame]:
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fit_fills(labelled: DataFrame, folder: str = "") -> tuple[PassengerFills, DataFrame]:
     """Fit every statistic on the labelled rows, each seeing the earlier
     fills it depends on: titles and the age-band mode use the raw bands, the
     age mean uses the filled bands, the deck mode the raw fare bands. Each
-    statistics table is small and is checkpointed, so the fill joins that
-    follow read a stored table instead of nesting the fitting plan."""
+    statistics table is small and is stored under ``folder`` (or checkpointed
+    without one), so the fill joins that follow read a stored table instead of
+    nesting the fitting plan."""
+
+    def kept(stats: DataFrame, name: str) -> DataFrame:
+        return _stored(stats, f"{folder}/{name}") if folder else cut_lineage(stats)
+
     base = with_deck(with_titles(with_bands(labelled)))
     base = base.select("Sex", "Embarked", "Pclass", "Age", "Cat_age", "Cat_fare", "Title", "deck").persist()
-    emb = cut_lineage(impute.fit_mode(base, [], "Embarked"))
-    band = cut_lineage(impute.fit_mode(base, ["Title"], "Cat_age"))
+    emb = kept(impute.fit_mode(base, [], "Embarked"), "embarked_mode")
+    band = kept(impute.fit_mode(base, ["Title"], "Cat_age"), "band_by_title")
     banded = fill_band(base, band)
-    age = cut_lineage(impute.fit_mean(banded.where(F.col("Cat_age").isNotNull()), ["Cat_age"], "Age"))
-    deck = cut_lineage(impute.fit_mode(base, ["Cat_fare", "Pclass"], "deck", where=F.col("deck").isin(DONOR_DECKS)))
+    age = kept(impute.fit_mean(banded.where(F.col("Cat_age").isNotNull()), ["Cat_age"], "Age"), "age_by_band")
+    deck = impute.fit_mode(base, ["Cat_fare", "Pclass"], "deck", where=F.col("deck").isin(DONOR_DECKS))
+    deck = kept(deck, "deck_by_fare_class")
     fills = PassengerFills(emb, band, age, deck, {})
     fills.levels = encode.fit_levels(fill_embarked(base, emb), ["Sex", "Embarked", "Pclass", "Title"])
     base.unpersist()
@@ -177,15 +188,15 @@ class PreparedPassengers:
 
 def prepare(spark: SparkSession, tables_dir: str, store: bool = True) -> PreparedPassengers:
     """Fit the fills on ``passengers``, store them, and prepare both the
-    labelled and hold-out rows with the stored statistics."""
-    fills, labelled_filled = fit_fills(passengers(spark, tables_dir))
-    folder = ""
-    if store:
-        folder = fresh_folder(spark, "passenger-fills")
-        fills.save(folder)
-        fills = PassengerFills.load(spark, folder, fills.levels)
-    lab = model_rows(apply_fills(passengers(spark, tables_dir), fills), fills.levels)
-    hold = model_rows(apply_fills(holdout(spark, tables_dir), fills), fills.levels)
+    labelled and hold-out rows with the stored statistics. The filled rows are
+    stored as well, so titles and fills are worked out once for all later steps."""
+    folder = fresh_folder(spark, "passenger-fills") if store else ""
+    fills, _ = fit_fills(passengers(spark, tables_dir), folder)
+    filled = []
+    for name, rows in (("labelled", passengers(spark, tables_dir)), ("holdout", holdout(spark, tables_dir))):
+        done = apply_fills(rows, fills).drop("Name", "Ticket", "Cabin")
+        filled.append(model_rows(_stored(done, f"{folder}/{name}") if store else done, fills.levels))
+    lab, hold = filled
     return PreparedPassengers(lab.unionByName(hold), fills, folder)
 
 
@@ -246,7 +257,7 @@ def passenger_feature_preparation(spark: SparkSession, tables_dir: str) -> DataF
 def standardized(prep: PreparedPassengers) -> tuple[DataFrame, list[str]]:
     feats = feature_columns(prep.fills.levels)
     lab = prep.rows.where(F.col("Survived").isNotNull())
-    stats = encode.fit_standardizer(lab, feats)
+    stats = cut_lineage(encode.fit_standardizer(lab, feats))
     return encode.standardize(prep.rows, stats, feats), feats
 
 

@@ -4,9 +4,12 @@ and population sd 1, and the split is repeatable and about 70/30."""
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from panelforge.operators import encode
 from panelforge.plans import passengers as pz
+from panelforge.sources.tables import PASSENGER_SCHEMA
 
 
 def test_fills_keep_present_values(spark, odd):
@@ -48,3 +51,31 @@ def test_feature_preparation_has_no_nulls(spark, sf001):
     feats = [c for c in rows.columns if c not in ("PassengerId", "Survived")]
     assert rows.where(" OR ".join(f"`{c}` IS NULL" for c in feats)).count() == 0
     assert rows.where(F.col("Survived").isNull()).count() == pz.holdout(spark, sf001).count()
+
+
+def test_prepared_rows_read_stored_fills(spark, tmp_path):
+    """Later steps scan the filled rows instead of searching all names again."""
+    # Made-up passengers.
+    people = [
+        (1, 1, 1, "Vale, Miss. Ada", "female", 30.0, 0, 0, "A 1", 80.0, "C5", "S"),
+        (2, 0, 3, "Moor, Mr. Ben", "male", None, 1, 0, "A 2", 7.5, None, None),
+        (3, 0, 3, "Reed, Mr. Cal", "male", 41.0, 0, 2, "A 3", 9.0, None, "S"),
+    ]
+    rows = spark.createDataFrame(people, PASSENGER_SCHEMA)
+    rows.write.parquet(f"{tmp_path}/passengers.parquet")
+    rows.drop("Survived").write.parquet(f"{tmp_path}/passengers_holdout.parquet")
+    prep = pz.prepare(spark, str(tmp_path))
+    files = prep.rows.inputFiles()
+    assert files and all(prep.stats_folder in f for f in files)
+    got = prep.rows.where("Survived is not null").select("PassengerId", "Age", "Title_Mr", "Title_Miss")
+    assert sorted(map(tuple, got.collect())) == [(1, 30.0, 0, 1), (2, 35.5, 1, 0), (3, 41.0, 1, 0)]
+
+
+def test_scaling_statistics_equal_built_in_ones(spark):
+    rows = spark.range(1000).selectExpr(
+        "if(id % 7 = 0, null, id * 0.37 + 1e6) AS a", "cast(id % 3 = 0 AS int) AS `b.c`", "5 AS same", "cast(null AS double) AS none"
+    ).repartition(5)
+    got = encode.fit_standardizer(rows, rows.columns).first()
+    want = rows.selectExpr("avg(a)", "stddev_pop(a)", "avg(`b.c`)", "stddev_pop(`b.c`)").first()
+    assert list(got)[:4] == pytest.approx(list(want), rel=1e-12)
+    assert list(got)[4:] == [5.0, 1.0, None, 1.0]
